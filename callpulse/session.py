@@ -7,9 +7,12 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every callpulse job expects: UTC instants, AQE on, and Arrow for
-# the single vectorised decoding helper.
+# Settings every callpulse job expects: UTC instants, AQE on, Arrow for the
+# vectorised decoding helper, and no constraint propagation (the validation
+# rules form wide boolean expressions that make it slow to plan, while the
+# jobs gain nothing from inferred constraints).
 SESSION_SETTINGS = {
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

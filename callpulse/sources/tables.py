@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import apply_settings
+
 TABLES = (
     "queues",
     "queue_requests",
@@ -26,5 +28,6 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Lazy DataFrame over one table of the folder."""
+    """Lazy DataFrame over one table of the folder (session pinned to UTC)."""
+    apply_settings(spark)
     return spark.read.parquet(table_path(folder, name))

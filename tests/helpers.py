@@ -40,7 +40,8 @@ def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
+        return (f"{v.year:04d}-{v.month:02d}-{v.day:02d}T{v.hour:02d}:{v.minute:02d}:"
+                f"{v.second:02d}.{v.microsecond:06d}")
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, dict):
@@ -56,8 +57,22 @@ def _norm(v):
     return v
 
 
+def printable(df):
+    """Timestamps as ISO texts: Python cannot hold the year-1 instants Spark can."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            cols.append(F.date_format(f.name, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
+    return [tuple(_norm(x) for x in r) for r in printable(df).collect()]
 
 
 def rows_of_duck(con, sql: str, columns: list[str]) -> list[tuple]:
