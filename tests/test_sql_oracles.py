@@ -2,7 +2,7 @@
 
 import pytest
 
-from callpulse.plans import kpi
+from callpulse.plans import kpi, reads
 from tests.helpers import duck, same_rows
 
 CASES = [
@@ -14,6 +14,14 @@ CASES = [
     ("metrics_snapshot", kpi.run_metrics_snapshot, kpi.METRICS_SNAPSHOT_SQL),
     ("derive_sla_met", kpi.run_derive_sla_met, kpi.DERIVE_SLA_MET_SQL),
     ("queue_sla_compliance", kpi.run_queue_sla_compliance, kpi.QUEUE_SLA_COMPLIANCE_SQL),
+    ("latest_metrics", reads.run_latest_metrics, reads.LATEST_METRICS_SQL),
+    ("latest_queue_metrics", reads.run_latest_queue_metrics, reads.LATEST_QUEUE_METRICS_SQL),
+    ("status_distribution", reads.run_status_distribution, reads.STATUS_DISTRIBUTION_SQL),
+    ("agent_leaderboard", reads.run_agent_leaderboard, reads.AGENT_LEADERBOARD_SQL),
+    ("top_agents", reads.run_top_agents, reads.TOP_AGENTS_SQL),
+    ("recent_global_metrics", reads.run_recent_global_metrics, reads.RECENT_GLOBAL_METRICS_SQL),
+    ("queue_call_shares", reads.run_queue_call_shares, reads.QUEUE_CALL_SHARES_SQL),
+    ("health_bands", reads.run_health_bands, reads.HEALTH_BANDS_SQL),
 ]
 
 
