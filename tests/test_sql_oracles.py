@@ -2,7 +2,7 @@
 
 import pytest
 
-from callpulse.plans import kpi, reads
+from callpulse.plans import kpi, reads, realtime
 from tests.helpers import duck, same_rows
 
 CASES = [
@@ -22,6 +22,8 @@ CASES = [
     ("recent_global_metrics", reads.run_recent_global_metrics, reads.RECENT_GLOBAL_METRICS_SQL),
     ("queue_call_shares", reads.run_queue_call_shares, reads.QUEUE_CALL_SHARES_SQL),
     ("health_bands", reads.run_health_bands, reads.HEALTH_BANDS_SQL),
+    ("current_realtime", realtime.run_current_realtime, realtime.CURRENT_REALTIME_SQL),
+    ("realtime_trend", realtime.run_realtime_trend, realtime.REALTIME_TREND_SQL),
 ]
 
 
