@@ -39,6 +39,8 @@ QUEUE_KPI_NAMES = ["calls_count", "avg_wait_seconds", "sla_percent", "abandonmen
 # Statuses whose calls count as handled by an agent.
 HANDLED_STATUSES = ["completed", "transferred"]
 
+SENTIMENT_SUM_TYPE = "decimal(38,18)"
+
 PARTIALS = [
     "n", "sum_wait", "sum_talk", "sum_handle", "n_sla", "n_abandoned",
     "n_transferred", "n_fcr", "n_completed", "sum_rating", "n_rating",
@@ -66,14 +68,19 @@ def row_partials() -> list[Column]:
         _flag(F.col("status") == "completed").alias("n_completed"),
         F.coalesce(F.col("customer_rating").cast("long"), F.lit(0).cast("long")).alias("sum_rating"),
         _flag(F.col("customer_rating").isNotNull()).alias("n_rating"),
-        F.coalesce(F.col("sentiment_score"), F.lit(0.0)).alias("sum_sentiment"),
+        # Scores are summed as decimals: exact and independent of order, so a
+        # window's mean does not depend on how its calls were partitioned.
+        F.coalesce(F.col("sentiment_score").cast(SENTIMENT_SUM_TYPE),
+                   F.lit(0).cast(SENTIMENT_SUM_TYPE)).alias("sum_sentiment"),
         _flag(F.col("sentiment_score").isNotNull()).alias("n_sentiment"),
     ]
 
 
 def sum_partials(prefix: str = "") -> list[Column]:
     """Aggregate expressions summing partial columns (NULL-free: 0 on no rows)."""
-    return [F.coalesce(F.sum(F.col(prefix + p)), F.lit(0)).alias(p) for p in PARTIALS]
+    return [F.coalesce(F.sum(F.col(prefix + p)), F.lit(0).cast(SENTIMENT_SUM_TYPE if p == "sum_sentiment"
+                                                                else "long")).alias(p)
+            for p in PARTIALS]
 
 
 def _ratio(num: str, den: str, scale: float = 1.0) -> Column:

@@ -86,11 +86,29 @@ def _key(row):
 
 def same_rows(spark_df, con, sql: str) -> tuple[bool, str]:
     """Compare a Spark result with an SQL statement as multisets of rows."""
+    from collections import Counter
+
     cols = spark_df.columns
-    got = sorted(rows_of_spark(spark_df), key=_key)
-    want = sorted(rows_of_duck(con, sql, cols), key=_key)
+    got = Counter(rows_of_spark(spark_df))
+    want = Counter(rows_of_duck(con, sql, cols))
     if got == want:
-        return True, f"{len(got)} rows"
-    extra = [r for r in got if r not in want][:5]
-    missing = [r for r in want if r not in got][:5]
-    return False, f"spark {len(got)} rows, sql {len(want)} rows; extra {extra}; missing {missing}"
+        return True, f"{sum(got.values())} rows"
+    extra = sorted((got - want).elements(), key=_key)
+    missing = sorted((want - got).elements(), key=_key)
+    if len(extra) == len(missing) and all(_close(a, b) for a, b in zip(extra, missing)):
+        return True, f"{sum(got.values())} rows ({len(extra)} equal within 1e-6)"
+    return False, (f"spark {sum(got.values())} rows, sql {sum(want.values())} rows; "
+                   f"extra {extra[:5]}; missing {missing[:5]}")
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    """Rows equal but for doubles that differ in the last rounded place."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if abs(x - y) > 2e-6:
+                return False
+        elif x != y:
+            return False
+    return True

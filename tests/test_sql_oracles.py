@@ -2,7 +2,7 @@
 
 import pytest
 
-from callpulse.plans import kpi, reads, realtime
+from callpulse.plans import kpi, reads, realtime, series
 from tests.helpers import duck, same_rows
 
 CASES = [
@@ -24,6 +24,9 @@ CASES = [
     ("health_bands", reads.run_health_bands, reads.HEALTH_BANDS_SQL),
     ("current_realtime", realtime.run_current_realtime, realtime.CURRENT_REALTIME_SQL),
     ("realtime_trend", realtime.run_realtime_trend, realtime.REALTIME_TREND_SQL),
+    ("late_calls_by_day", series.run_late_calls_by_day, series.LATE_CALLS_BY_DAY_SQL),
+    ("kpi_series_restated", series.run_kpi_series_restated, series.KPI_SERIES_RESTATED_SQL),
+    ("kpi_series_as_seen", series.run_kpi_series_as_seen, series.KPI_SERIES_AS_SEEN_SQL),
 ]
 
 
