@@ -69,3 +69,19 @@ def job_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointer(spark: SparkSession):
+    """A function that materialises a DataFrame in the shared folder and cuts its lineage.
+
+    Used between rounds of iterative jobs, so a lost executor recomputes from
+    the last saved round rather than from the start.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+
+    def save(df):
+        return df.checkpoint(eager=True)
+
+    return save

@@ -2,7 +2,7 @@
 
 import pytest
 
-from callpulse.plans import kpi, reads, realtime, series
+from callpulse.plans import dimensions, kpi, reads, realtime, series, store
 from tests.helpers import duck, same_rows
 
 CASES = [
@@ -27,6 +27,9 @@ CASES = [
     ("late_calls_by_day", series.run_late_calls_by_day, series.LATE_CALLS_BY_DAY_SQL),
     ("kpi_series_restated", series.run_kpi_series_restated, series.KPI_SERIES_RESTATED_SQL),
     ("kpi_series_as_seen", series.run_kpi_series_as_seen, series.KPI_SERIES_AS_SEEN_SQL),
+    ("expire_metrics", store.run_expire_metrics, store.EXPIRE_METRICS_SQL),
+    ("active_agents", dimensions.run_active_agents, dimensions.ACTIVE_AGENTS_SQL),
+    ("active_queues", dimensions.run_active_queues, dimensions.ACTIVE_QUEUES_SQL),
 ]
 
 
