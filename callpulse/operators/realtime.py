@@ -258,7 +258,8 @@ def realtime_snapshot_series(events: DataFrame, time_scale: float = TIME_SCALE,
                              total_agents: int = TOTAL_AGENTS,
                              buffer_seconds: int = BUFFER_SECONDS,
                              agent_bucket_seconds: int = 3600,
-                             block_seconds: int = 86_400) -> DataFrame:
+                             block_seconds: int = 86_400,
+                             from_second: int | None = None) -> DataFrame:
     """The realtime record at every whole second of the arrival span.
 
     From the first whole second at or after the earliest arrival through the
@@ -266,12 +267,17 @@ def realtime_snapshot_series(events: DataFrame, time_scale: float = TIME_SCALE,
     are carried forward; agent states are counted from +1/-1 edges at the
     seconds where agents enter and leave a call or wrap-up, summed as running
     totals.  Both use block-wise passes (see :mod:`callpulse.functions.timeline`).
+
+    ``from_second`` (epoch seconds) starts the series later, for incremental
+    runs that pass earlier events only as context.
     """
     spark = events.sparkSession
     ev = events.withColumn("a_us", F.unix_micros("arrived_at"))
     bounds = ev.agg(_ceil_second(F.min("a_us")).alias("lo"), _ceil_second(F.max("a_us")).alias("hi"))
     lo, hi = bounds.first()
-    if lo is None:
+    if lo is not None and from_second is not None:
+        lo = max(lo, from_second)
+    if lo is None or lo > hi:
         return spark.createDataFrame([], REALTIME_SERIES_DDL)
     spine = spark.range(lo, hi + 1).withColumnRenamed("id", "second")
 
