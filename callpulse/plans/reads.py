@@ -146,3 +146,12 @@ SELECT updated_at,
        CASE WHEN avg_wait_sec > 20 THEN 'amber' ELSE 'green' END AS wait_band
 FROM live_snapshots
 """
+
+
+def run_dashboard_refresh(spark: SparkSession, folder: str,
+                          as_of: str = "2026-11-05T12:00:00Z") -> DataFrame:
+    """One full dashboard read cycle as a long-form panel table."""
+    from ..operators.dashboard import dashboard_refresh
+
+    return dashboard_refresh(_metrics(spark, folder), read_table(spark, folder, "agents"),
+                             read_table(spark, folder, "live_snapshots"), as_of)
