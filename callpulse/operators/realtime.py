@@ -281,12 +281,17 @@ def realtime_snapshot_series(events: DataFrame, time_scale: float = TIME_SCALE,
         return spark.createDataFrame([], REALTIME_SERIES_DDL)
     spine = spark.range(lo, hi + 1).withColumnRenamed("id", "second")
 
+    # Anything before the first second of the series is folded into it: the
+    # latest buffer figures so far, and the net of all earlier state edges.
+    first = F.lit(lo)
     figures = _buffer_figures_per_arrival(ev, buffer_seconds)
-    per_second = (figures.withColumn("second", _ceil_second(F.col("a_us")))
+    per_second = (figures.withColumn("second", F.greatest(_ceil_second(F.col("a_us")), first))
                   .groupBy("second").agg(F.max_by(F.struct("n", "sum_wait", "max_wait", "n_sla",
                                                            "n_abandoned"), F.col("a_us")).alias("f"))
                   .select("second", "f.*"))
-    deltas = _state_deltas(ev, time_scale, agent_bucket_seconds)
+    deltas = (_state_deltas(ev, time_scale, agent_bucket_seconds)
+              .withColumn("second", F.greatest(F.col("second"), first))
+              .groupBy("second").agg(F.sum("d_call").alias("d_call"), F.sum("d_wrap").alias("d_wrap")))
 
     timeline = (spine.join(deltas, "second", "left").join(per_second, "second", "left")
                 .fillna(0, ["d_call", "d_wrap"]))

@@ -80,8 +80,13 @@ def rows_of_duck(con, sql: str, columns: list[str]) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in res.fetchall()]
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+def row_order(row):
+    """A sort key for rows holding NULLs and mixed types, floats rounded for order."""
+    return tuple((x is None, str(type(x)), str(round(x, 4)) if isinstance(x, float) else str(x))
+                 for x in row)
+
+
+_key = row_order
 
 
 def same_rows(spark_df, con, sql: str) -> tuple[bool, str]:
