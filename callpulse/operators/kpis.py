@@ -15,8 +15,9 @@ pre-aggregate of the windowed calls.
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.kpi import (
@@ -24,6 +25,7 @@ from ..functions.kpi import (
     KPI_NAMES,
     PARTIALS,
     QUEUE_KPI_NAMES,
+    kpi_value_columns,
     row_partials,
     sum_partials,
     to_long,
@@ -96,55 +98,69 @@ def agent_call_counts(calls: DataFrame, as_of: str | datetime, window_minutes: i
     return _metric_shape(_stamp(rows, window_label(window_minutes), as_of))
 
 
-def snapshot_partials(calls: DataFrame, as_of: str | datetime,
-                      windows: tuple[int, ...] = SNAPSHOT_WINDOWS) -> DataFrame:
-    """Partial sums per (time_window, queue_id, status, agent_id) for all windows.
+def level_keys(window_labels: list[tuple[str, Column]], detail_label: str) -> Column:
+    """(time_window, level, key) tags of one call: every grouping it counts in.
 
-    One pass over the calls of the longest window: each call is tagged with
-    every window label it falls in and pre-aggregated map-side, so the
-    shuffle carries at most (windows x queues x statuses x agents) rows.
+    Levels: 'centre' (no key), 'queue' (queue_id), and for the detail window
+    'status' (status) and 'agent' (agent_id of a handled call).
     """
-    t = instant(as_of)
-    longest = max(windows)
-    scoped = calls_in_window(calls, t, longest)
-    labels = F.array_compact(F.array(*[
-        F.when(F.col("ended_at") >= ts_lit(t - minutes(w)), F.lit(window_label(w))) for w in windows
-    ]))
-    tagged = scoped.select(F.explode(labels).alias("time_window"), "queue_id", "status",
-                           "agent_id", *row_partials())
-    return tagged.groupBy("time_window", "queue_id", "status", "agent_id").agg(*sum_partials())
-
-
-def snapshot_from_partials(partials: DataFrame, as_of: str | datetime,
-                           windows: tuple[int, ...] = SNAPSHOT_WINDOWS,
-                           detail_window: int = 10) -> DataFrame:
-    """Long-form snapshot rows from :func:`snapshot_partials`."""
-    spark = partials.sparkSession
-    spine = spark.createDataFrame([(window_label(w),) for w in windows], "time_window string")
-    centre_sums = partials.groupBy("time_window").agg(*sum_partials())
-    centre = (spine.join(centre_sums, "time_window", "left")
-              .select("time_window", *[F.coalesce(F.col(p), F.lit(0)).alias(p) for p in PARTIALS]))
-    centre_rows = to_long(centre, ["time_window"], KPI_NAMES).withColumn(
-        "queue_id", F.lit(None).cast("string"))
-    queue_rows = to_long(partials.groupBy("time_window", "queue_id").agg(*sum_partials()),
-                         ["time_window", "queue_id"], QUEUE_KPI_NAMES)
-    detail = partials.filter(F.col("time_window") == window_label(detail_window))
-    status_rows = (detail.groupBy("time_window", "status").agg(F.sum("n").alias("value"))
-                   .select("time_window", F.concat(F.lit(STATUS_PREFIX), "status").alias("name"),
-                           "value", F.lit(None).cast("string").alias("queue_id")))
-    agent_rows = (detail.filter(F.col("agent_id").isNotNull() & F.col("status").isin(HANDLED_STATUSES))
-                  .groupBy("time_window", "agent_id").agg(F.sum("n").alias("value"))
-                  .select("time_window", F.concat(F.lit(AGENT_PREFIX), "agent_id").alias("name"),
-                          "value", F.lit(None).cast("string").alias("queue_id")))
-    rows = (centre_rows.unionByName(queue_rows).unionByName(status_rows).unionByName(agent_rows))
-    return _metric_shape(_stamp(rows, None, as_of))
+    handled_agent = F.when(F.col("status").isin(HANDLED_STATUSES), F.col("agent_id"))
+    tags = []
+    for label, member in window_labels:
+        def tag(level: str, key: Column | None) -> Column:
+            k = key if key is not None else F.lit(None).cast("string")
+            return F.when(member, F.struct(F.lit(label).alias("time_window"), F.lit(level).alias("level"),
+                                           k.alias("key")))
+        tags += [tag("centre", None), tag("queue", F.col("queue_id"))]
+        if label == detail_label:
+            tags += [tag("status", F.col("status")),
+                     F.when(handled_agent.isNotNull(), tag("agent", handled_agent))]
+    return F.array_compact(F.array(*tags))
+
+
+def long_rows(level: Column, key: Column) -> Column:
+    """The long (name, value) rows of one grouping row of summed partials."""
+    values = kpi_value_columns()
+
+    def pairs(names: list[str]) -> Column:
+        return F.array(*[F.struct(F.lit(n).alias("name"), values[n].alias("value")) for n in names])
+
+    count_row = F.array(F.struct(F.col("n").cast("double").alias("value")))
+    return (F.when(level == "centre", pairs(KPI_NAMES))
+            .when(level == "queue", pairs(QUEUE_KPI_NAMES))
+            .when(level == "status", F.transform(count_row, lambda r: F.struct(
+                F.concat(F.lit(STATUS_PREFIX), key).alias("name"), r["value"].alias("value"))))
+            .otherwise(F.transform(count_row, lambda r: F.struct(
+                F.concat(F.lit(AGENT_PREFIX), key).alias("name"), r["value"].alias("value")))))
 
 
 def metrics_snapshot(calls: DataFrame, as_of: str | datetime,
-                     windows: tuple[int, ...] = SNAPSHOT_WINDOWS) -> DataFrame:
+                     windows: tuple[int, ...] = SNAPSHOT_WINDOWS, detail_window: int = 10) -> DataFrame:
     """One KPI snapshot at T: centre and queue KPIs for each window, status and
-    agent counts for the 10-minute window, all stamped ``calculated_at = T``."""
-    return snapshot_from_partials(snapshot_partials(calls, as_of, windows), as_of, windows)
+    agent counts for the detail (10-minute) window, stamped ``calculated_at = T``.
+
+    One scan of the calls of the longest window: every call is tagged with
+    each grouping it counts in and reduced map-side, so a single shuffle
+    carries one row per (window, grouping, key) and partition.  Zero rows for
+    the centre of every window are added before a second, tiny reduction, so
+    empty windows still report their ten KPIs.
+    """
+    t = instant(as_of)
+    scoped = calls_in_window(calls, t, max(windows))
+    labels = [(window_label(w), F.col("ended_at") >= ts_lit(t - minutes(w))) for w in windows]
+    tagged = scoped.select(F.explode(level_keys(labels, window_label(detail_window))).alias("g"),
+                           *row_partials()).select("g.*", *PARTIALS)
+    grouped = tagged.groupBy("time_window", "level", "key").agg(*sum_partials())
+    spark = calls.sparkSession
+    zeros = spark.createDataFrame(
+        [(window_label(w), "centre", None, *([0] * (len(PARTIALS) - 2)), Decimal(0), 0) for w in windows],
+        grouped.schema)
+    complete = grouped.unionByName(zeros).groupBy("time_window", "level", "key").agg(*sum_partials())
+    rows = complete.select("time_window", "level", "key", F.explode(long_rows(F.col("level"), F.col("key"))).alias("r"))
+    return rows.select(
+        F.col("r.name").alias("name"), F.col("r.value").cast("double").alias("value"), "time_window",
+        F.when(F.col("level") == "queue", F.col("key")).cast("string").alias("queue_id"),
+        ts_lit(as_of).alias("calculated_at"))
 
 
 def derive_sla_met(calls: DataFrame, threshold=20) -> DataFrame:

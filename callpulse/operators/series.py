@@ -23,10 +23,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.kpi import HANDLED_STATUSES, KPI_NAMES, PARTIALS, QUEUE_KPI_NAMES, row_partials, to_long
+from ..functions.kpi import PARTIALS, row_partials
 from ..functions.timeline import running_totals
 from ..functions.timeutil import epoch_micros, floor_div, instant, window_label
-from .kpis import AGENT_PREFIX, STATUS_PREFIX
+from .kpis import level_keys, long_rows
 
 TICK_SECONDS = 120
 FIRST_TICK = "2026-11-02T00:02:00Z"
@@ -55,9 +55,10 @@ def _last_at_or_before(us: Column, first_us: int, step: int) -> Column:
 
 
 def _edges(calls: DataFrame, mode: str, first_us: int, n_ticks: int, step: int,
-           windows: tuple[int, ...]) -> DataFrame:
-    """+/- partial rows at the tick ranges where each call counts, per window."""
+           windows: tuple[int, ...], detail_window: int) -> DataFrame:
+    """Summed +/- partials per (time_window, level, key, idx) where calls enter and leave."""
     ended = F.unix_micros("ended_at")
+    labels = []
     ranges = []
     for w in windows:
         w_us = w * 60 * _US
@@ -68,18 +69,17 @@ def _edges(calls: DataFrame, mode: str, first_us: int, n_ticks: int, step: int,
         stop = _last_at_or_before(ended + F.lit(w_us), first_us, step)
         start = F.greatest(start, F.lit(0))
         stop = F.least(stop, F.lit(n_ticks - 1))
-        ranges.append(F.when(start <= stop, F.struct(F.lit(window_label(w)).alias("time_window"),
-                                                      start.alias("s"), stop.alias("e"))))
-    handled_agent = F.when(F.col("status").isin(HANDLED_STATUSES), F.col("agent_id"))
-    tagged = calls.select(F.explode(F.array_compact(F.array(*ranges))).alias("r"), "queue_id",
-                          "status", handled_agent.alias("agent_id"), *row_partials())
-    plus = tagged.select(F.col("r.time_window").alias("time_window"), F.col("r.s").alias("idx"),
-                         "queue_id", "status", "agent_id", *PARTIALS)
-    minus = tagged.filter(F.col("r.e") < n_ticks - 1).select(
-        F.col("r.time_window").alias("time_window"), (F.col("r.e") + 1).alias("idx"),
-        "queue_id", "status", "agent_id", *[(-F.col(p)).alias(p) for p in PARTIALS])
-    edges = plus.unionByName(minus)
-    return edges.groupBy("time_window", "idx", "queue_id", "status", "agent_id").agg(
+        labels.append((window_label(w), start <= stop))
+        ranges.append(F.struct(F.lit(window_label(w)).alias("w"), start.alias("s"), stop.alias("e")))
+    tagged = calls.select(F.explode(level_keys(labels, window_label(detail_window))).alias("g"),
+                          F.array(*ranges).alias("ranges"), *row_partials())
+    span = F.filter(F.col("ranges"), lambda r: r["w"] == F.col("g.time_window"))[0]
+    tagged = tagged.select("g.*", span["s"].alias("s"), span["e"].alias("e"), *PARTIALS)
+    plus = tagged.select("time_window", "level", "key", F.col("s").alias("idx"), *PARTIALS)
+    minus = tagged.filter(F.col("e") < n_ticks - 1).select(
+        "time_window", "level", "key", (F.col("e") + 1).alias("idx"),
+        *[(-F.col(p)).alias(p) for p in PARTIALS])
+    return plus.unionByName(minus).groupBy("time_window", "level", "key", "idx").agg(
         *[F.sum(p).alias(p) for p in PARTIALS])
 
 
@@ -93,13 +93,15 @@ def _expand(totals: DataFrame, keys: list[str], n_ticks: int) -> DataFrame:
 def kpi_series(calls: DataFrame, mode: str = "restated", first_tick: str | datetime = FIRST_TICK,
                last_tick: str | datetime = LAST_TICK, tick_seconds: int = TICK_SECONDS,
                windows: tuple[int, ...] = SERIES_WINDOWS, detail_window: int = DETAIL_WINDOW,
-               block_ticks: int = 720) -> DataFrame:
+               block_ticks: int = 720, checkpoint=lambda df: df) -> DataFrame:
     """Long-form snapshot rows at every tick from ``first_tick`` to ``last_tick``.
 
     ``mode`` is 'restated' (closed windows over all calls) or 'as_seen' (the
     live analyser's view at each tick).  Centre-wide rows exist at every tick
     for every window; queue rows where the queue had calls; status and agent
-    rows for the detail window only.
+    rows for the detail window only.  The calls are scanned once; the summed
+    edges (a table of ticks x keys, whatever the number of calls) are passed
+    through ``checkpoint`` because two branches read them.
     """
     if mode not in ("restated", "as_seen"):
         raise ValueError(f"unknown series mode {mode!r}")
@@ -110,41 +112,27 @@ def kpi_series(calls: DataFrame, mode: str = "restated", first_tick: str | datet
     cols = ["ended_at", "queue_id", "status", "agent_id", "wait_seconds", "talk_seconds",
             "hold_seconds", "wrap_up_seconds", "sla_met", "is_first_call_resolution",
             "customer_rating", "sentiment_score"] + (["created_at"] if mode == "as_seen" else [])
-    edges = _edges(calls.select(*cols), mode, first_us, n_ticks, step, windows)
+    edges = checkpoint(_edges(calls.select(*cols), mode, first_us, n_ticks, step, windows, detail_window))
+    keys = ["time_window", "level", "key"]
 
-    def summed(keys: list[str], rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys, "idx").agg(*[F.sum(p).alias(p) for p in PARTIALS])
-
-    labels = [window_label(w) for w in windows]
-    detail = window_label(detail_window)
     # Centre: every tick of every window, from a (window x tick) spine.
+    labels = [window_label(w) for w in windows]
     spine = spark.range(n_ticks).withColumnRenamed("id", "idx").select(
-        "idx", F.explode(F.array(*[F.lit(x) for x in labels])).alias("time_window"))
-    centre_edges = summed(["time_window"], edges)
-    centre = running_totals(spine.join(centre_edges, ["time_window", "idx"], "left").fillna(0, PARTIALS),
-                            "idx", PARTIALS, block_ticks, ["time_window"])
-    centre = centre.select("time_window", "idx", *[F.col(f"{p}_total").alias(p) for p in PARTIALS])
-    centre_rows = to_long(centre, ["time_window", "idx"], KPI_NAMES).withColumn(
-        "queue_id", F.lit(None).cast("string"))
-
-    def keyed(keys: list[str], rows: DataFrame) -> DataFrame:
-        totals = running_totals(summed(["time_window", *keys], rows), "idx", PARTIALS, block_ticks,
-                                ["time_window", *keys])
-        totals = totals.select("time_window", *keys, "idx",
-                               *[F.col(f"{p}_total").alias(p) for p in PARTIALS])
-        return _expand(totals, ["time_window", *keys], n_ticks)
-
-    queue_rows = to_long(keyed(["queue_id"], edges), ["time_window", "queue_id", "idx"], QUEUE_KPI_NAMES)
-    detail_edges = edges.filter(F.col("time_window") == detail)
-    status_rows = keyed(["status"], detail_edges).select(
-        "time_window", "idx", F.concat(F.lit(STATUS_PREFIX), "status").alias("name"),
-        F.col("n").cast("double").alias("value"), F.lit(None).cast("string").alias("queue_id"))
-    agent_rows = keyed(["agent_id"], detail_edges.filter(F.col("agent_id").isNotNull())).select(
-        "time_window", "idx", F.concat(F.lit(AGENT_PREFIX), "agent_id").alias("name"),
-        F.col("n").cast("double").alias("value"), F.lit(None).cast("string").alias("queue_id"))
-    rows = centre_rows.unionByName(queue_rows).unionByName(status_rows).unionByName(agent_rows)
+        "idx", F.explode(F.array(*[F.lit(x) for x in labels])).alias("time_window"),
+        F.lit("centre").alias("level"), F.lit(None).cast("string").alias("key"))
+    centre = (spine.join(edges.filter(F.col("level") == "centre").drop("key"),
+                         ["time_window", "level", "idx"], "left").fillna(0, PARTIALS))
+    centre = running_totals(centre, "idx", PARTIALS, block_ticks, ["time_window"])
+    # Other levels: rows only at ticks where the key has calls.
+    others = running_totals(edges.filter(F.col("level") != "centre"), "idx", PARTIALS, block_ticks, keys)
+    totals = [F.col(f"{p}_total").alias(p) for p in PARTIALS]
+    others = _expand(others.select(*keys, "idx", *totals), keys, n_ticks)
+    both = centre.select(*keys, "idx", *totals).unionByName(others)
+    rows = both.select("time_window", "level", "key", "idx",
+                       F.explode(long_rows(F.col("level"), F.col("key"))).alias("r"))
     return rows.select(
-        "name", F.col("value").cast("double").alias("value"), "time_window", "queue_id",
+        F.col("r.name").alias("name"), F.col("r.value").cast("double").alias("value"), "time_window",
+        F.when(F.col("level") == "queue", F.col("key")).cast("string").alias("queue_id"),
         F.timestamp_micros(F.lit(first_us) + F.col("idx") * F.lit(step)).alias("calculated_at"))
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import series
-from ..session import job_dir
+from ..session import checkpointer, job_dir
 from ..sources.store import read_metric_store, write_metric_store
 from ..sources.tables import read_table
 
 
 def _series(spark: SparkSession, folder: str, mode: str) -> DataFrame:
-    return series.kpi_series(read_table(spark, folder, "call_history"), mode)
+    return series.kpi_series(read_table(spark, folder, "call_history"), mode,
+                             checkpoint=checkpointer(spark))
 
 
 def run_kpi_series_restated(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

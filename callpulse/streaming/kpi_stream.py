@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.timeutil import UTC, epoch_micros, instant, ts_lit
 from ..operators import series
 from ..schemas import CALL_SCHEMA
-from ..session import job_dir
+from ..session import checkpointer, job_dir
 from ..sources.store import read_metric_store, write_metric_store
 from ..sources.streams import table_stream
 
@@ -49,6 +49,7 @@ def _last_tick_to(moment: datetime, first: datetime, step: timedelta) -> datetim
 def _series_batch(spark: SparkSession, out: str, first_tick: str, last_tick: str, tick_seconds: int):
     first, last = instant(first_tick), instant(last_tick)
     step = timedelta(seconds=tick_seconds)
+    save = checkpointer(spark)
     longest = timedelta(minutes=max(series.SERIES_WINDOWS))
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -58,8 +59,8 @@ def _series_batch(spark: SparkSession, out: str, first_tick: str, last_tick: str
          .partitionBy("batch_id").parquet(f"{out}/calls"))
         calls = spark.read.parquet(f"{out}/calls").filter(F.col("batch_id") <= batch_id)
         if batch_id == 0:
-            write_metric_store(series.kpi_series(calls, "restated", first, last, tick_seconds),
-                               f"{out}/store")
+            write_metric_store(series.kpi_series(calls, "restated", first, last, tick_seconds,
+                                                 checkpoint=save), f"{out}/store")
             return
         span = batch.agg(F.min(F.unix_micros("ended_at")), F.max(F.unix_micros("ended_at"))).first()
         if span[0] is None:
@@ -77,7 +78,7 @@ def _series_batch(spark: SparkSession, out: str, first_tick: str, last_tick: str
             return
         reach = calls.filter((F.col("ended_at") >= ts_lit(t0 - longest)) & (F.col("ended_at") < ts_lit(t1)))
         write_metric_store(series.kpi_series(reach, "restated", t0, _last_tick_to(t1, first, step),
-                                             tick_seconds), f"{out}/store")
+                                             tick_seconds, checkpoint=save), f"{out}/store")
 
     return update
 
