@@ -200,3 +200,22 @@ def queue_sla_compliance(calls: DataFrame, queues: DataFrame) -> DataFrame:
         (F.col("n_stored") * 100.0 / F.col("calls")).alias("sla_percent_stored"),
         (F.col("n_own") * 100.0 / F.col("calls")).alias("sla_percent_own"),
     )
+
+
+def agent_scorecard(calls: DataFrame, as_of: str | datetime, window_minutes: int = 10) -> DataFrame:
+    """Per agent over a trailing window: handled calls, mean talk time, service
+    level and mean rating of the handled calls.
+
+    These are the real figures behind the leaderboard columns the dashboard
+    shows as zeros.  Handled means completed or transferred with an agent.
+    """
+    handled = calls_in_window(calls, as_of, window_minutes).filter(
+        F.col("agent_id").isNotNull() & F.col("status").isin(HANDLED_STATUSES))
+    agg = handled.groupBy("agent_id").agg(
+        F.count(F.lit(1)).alias("calls_count"),
+        F.avg("talk_seconds").alias("avg_talk_time"),
+        (F.avg(F.when(F.col("sla_met"), 100.0).otherwise(0.0))).alias("sla_percent"),
+        F.coalesce(F.avg("customer_rating"), F.lit(0.0)).alias("avg_rating"))
+    return agg.select("agent_id", "calls_count", "avg_talk_time", "sla_percent", "avg_rating",
+                      F.lit(window_label(window_minutes)).alias("time_window"),
+                      ts_lit(as_of).alias("calculated_at"))

@@ -133,3 +133,20 @@ SELECT c.queue_id, q.sla_threshold_seconds AS threshold, COUNT(*) AS calls,
 FROM call_history c JOIN queues q ON c.queue_id = q.queue_id
 GROUP BY c.queue_id, q.sla_threshold_seconds
 """
+
+
+def run_agent_scorecard(spark: SparkSession, folder: str, as_of: str = KPI_AS_OF,
+                        window_minutes: int = 10) -> DataFrame:
+    return kpis.agent_scorecard(read_table(spark, folder, "call_history"), as_of, window_minutes)
+
+
+AGENT_SCORECARD_SQL = """
+SELECT agent_id, COUNT(*) AS calls_count, AVG(talk_seconds) AS avg_talk_time,
+       AVG(CASE WHEN sla_met THEN 100.0 ELSE 0.0 END) AS sla_percent,
+       COALESCE(AVG(customer_rating), 0) AS avg_rating, '10m' AS time_window,
+       TIMESTAMPTZ '2026-11-09 00:00:00+00' AS calculated_at
+FROM call_history
+WHERE ended_at >= TIMESTAMPTZ '2026-11-09 00:00:00+00' - INTERVAL 10 MINUTE
+  AND agent_id IS NOT NULL AND status IN ('completed', 'transferred')
+GROUP BY agent_id
+"""

@@ -14,6 +14,7 @@ CASES = [
     ("metrics_snapshot", kpi.run_metrics_snapshot, kpi.METRICS_SNAPSHOT_SQL),
     ("derive_sla_met", kpi.run_derive_sla_met, kpi.DERIVE_SLA_MET_SQL),
     ("queue_sla_compliance", kpi.run_queue_sla_compliance, kpi.QUEUE_SLA_COMPLIANCE_SQL),
+    ("agent_scorecard", kpi.run_agent_scorecard, kpi.AGENT_SCORECARD_SQL),
     ("latest_metrics", reads.run_latest_metrics, reads.LATEST_METRICS_SQL),
     ("latest_queue_metrics", reads.run_latest_queue_metrics, reads.LATEST_QUEUE_METRICS_SQL),
     ("status_distribution", reads.run_status_distribution, reads.STATUS_DISTRIBUTION_SQL),
