@@ -39,7 +39,10 @@ QUEUE_KPI_NAMES = ["calls_count", "avg_wait_seconds", "sla_percent", "abandonmen
 # Statuses whose calls count as handled by an agent.
 HANDLED_STATUSES = ["completed", "transferred"]
 
-SENTIMENT_SUM_TYPE = "decimal(38,18)"
+# Sentiment scores are summed as whole nano-units (score x 1e9, rounded): long
+# sums are exact and independent of order and partitioning, and fast to
+# merge, while a mean differs from the double mean by under 1e-9.
+SENTIMENT_SCALE = 1_000_000_000
 
 PARTIALS = [
     "n", "sum_wait", "sum_talk", "sum_handle", "n_sla", "n_abandoned",
@@ -68,19 +71,15 @@ def row_partials() -> list[Column]:
         _flag(F.col("status") == "completed").alias("n_completed"),
         F.coalesce(F.col("customer_rating").cast("long"), F.lit(0).cast("long")).alias("sum_rating"),
         _flag(F.col("customer_rating").isNotNull()).alias("n_rating"),
-        # Scores are summed as decimals: exact and independent of order, so a
-        # window's mean does not depend on how its calls were partitioned.
-        F.coalesce(F.col("sentiment_score").cast(SENTIMENT_SUM_TYPE),
-                   F.lit(0).cast(SENTIMENT_SUM_TYPE)).alias("sum_sentiment"),
+        F.coalesce(F.round(F.col("sentiment_score") * F.lit(float(SENTIMENT_SCALE))).cast("long"),
+                   F.lit(0).cast("long")).alias("sum_sentiment"),
         _flag(F.col("sentiment_score").isNotNull()).alias("n_sentiment"),
     ]
 
 
 def sum_partials(prefix: str = "") -> list[Column]:
     """Aggregate expressions summing partial columns (NULL-free: 0 on no rows)."""
-    return [F.coalesce(F.sum(F.col(prefix + p)), F.lit(0).cast(SENTIMENT_SUM_TYPE if p == "sum_sentiment"
-                                                                else "long")).alias(p)
-            for p in PARTIALS]
+    return [F.coalesce(F.sum(F.col(prefix + p)), F.lit(0).cast("long")).alias(p) for p in PARTIALS]
 
 
 def _ratio(num: str, den: str, scale: float = 1.0) -> Column:
@@ -102,7 +101,7 @@ def kpi_value_columns() -> dict[str, Column]:
         "transfer_rate": _ratio("n_transferred", "n", 100.0),
         "fcr_rate": _ratio("n_fcr", "n_completed", 100.0),
         "avg_customer_rating": _ratio("sum_rating", "n_rating"),
-        "avg_sentiment": _ratio("sum_sentiment", "n_sentiment"),
+        "avg_sentiment": _ratio("sum_sentiment", "n_sentiment", 1.0 / SENTIMENT_SCALE),
     }
 
 

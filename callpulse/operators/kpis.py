@@ -15,7 +15,6 @@ pre-aggregate of the windowed calls.
 from __future__ import annotations
 
 from datetime import datetime
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -153,7 +152,7 @@ def metrics_snapshot(calls: DataFrame, as_of: str | datetime,
     grouped = tagged.groupBy("time_window", "level", "key").agg(*sum_partials())
     spark = calls.sparkSession
     zeros = spark.createDataFrame(
-        [(window_label(w), "centre", None, *([0] * (len(PARTIALS) - 2)), Decimal(0), 0) for w in windows],
+        [(window_label(w), "centre", None, *([0] * len(PARTIALS))) for w in windows],
         grouped.schema)
     complete = grouped.unionByName(zeros).groupBy("time_window", "level", "key").agg(*sum_partials())
     rows = complete.select("time_window", "level", "key", F.explode(long_rows(F.col("level"), F.col("key"))).alias("r"))

@@ -23,10 +23,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.kpi import PARTIALS, row_partials
+from ..functions.kpi import HANDLED_STATUSES, PARTIALS, row_partials
 from ..functions.timeline import running_totals
 from ..functions.timeutil import epoch_micros, floor_div, instant, window_label
-from .kpis import level_keys, long_rows
+from .kpis import long_rows
 
 TICK_SECONDS = 120
 FIRST_TICK = "2026-11-02T00:02:00Z"
@@ -56,31 +56,45 @@ def _last_at_or_before(us: Column, first_us: int, step: int) -> Column:
 
 def _edges(calls: DataFrame, mode: str, first_us: int, n_ticks: int, step: int,
            windows: tuple[int, ...], detail_window: int) -> DataFrame:
-    """Summed +/- partials per (time_window, level, key, idx) where calls enter and leave."""
+    """Summed +/- partials per (time_window, level, key, idx) where calls enter and leave.
+
+    Each call emits, in one generator pass, an entry edge at the first tick it
+    counts at and an exit edge after the last, for every grouping it belongs
+    to; partials are signed and reduced map-side.
+    """
     ended = F.unix_micros("ended_at")
-    labels = []
-    ranges = []
+    detail = window_label(detail_window)
+    # Tick ranges first, as plain columns, so the generator below stays small.
+    bounds = []
     for w in windows:
-        w_us = w * 60 * _US
         if mode == "restated":
             start = _first_after(ended, first_us, step)
         else:
             start = _first_at_or_after(F.unix_micros("created_at"), first_us, step)
-        stop = _last_at_or_before(ended + F.lit(w_us), first_us, step)
-        start = F.greatest(start, F.lit(0))
-        stop = F.least(stop, F.lit(n_ticks - 1))
-        labels.append((window_label(w), start <= stop))
-        ranges.append(F.struct(F.lit(window_label(w)).alias("w"), start.alias("s"), stop.alias("e")))
-    tagged = calls.select(F.explode(level_keys(labels, window_label(detail_window))).alias("g"),
-                          F.array(*ranges).alias("ranges"), *row_partials())
-    span = F.filter(F.col("ranges"), lambda r: r["w"] == F.col("g.time_window"))[0]
-    tagged = tagged.select("g.*", span["s"].alias("s"), span["e"].alias("e"), *PARTIALS)
-    plus = tagged.select("time_window", "level", "key", F.col("s").alias("idx"), *PARTIALS)
-    minus = tagged.filter(F.col("e") < n_ticks - 1).select(
-        "time_window", "level", "key", (F.col("e") + 1).alias("idx"),
-        *[(-F.col(p)).alias(p) for p in PARTIALS])
-    return plus.unionByName(minus).groupBy("time_window", "level", "key", "idx").agg(
-        *[F.sum(p).alias(p) for p in PARTIALS])
+        stop = _last_at_or_before(ended + F.lit(w * 60 * _US), first_us, step)
+        bounds += [F.greatest(start, F.lit(0)).alias(f"_s{w}"),
+                   F.least(stop, F.lit(n_ticks - 1)).alias(f"_e{w}")]
+    calls = calls.select("*", F.when(F.col("status").isin(HANDLED_STATUSES), F.col("agent_id"))
+                         .alias("_agent"), *bounds)
+    edges = []
+    for w in windows:
+        label = window_label(w)
+        start, stop = F.col(f"_s{w}"), F.col(f"_e{w}")
+        levels = [("centre", F.lit(None).cast("string"), F.lit(True)),
+                  ("queue", F.col("queue_id"), F.lit(True))]
+        if label == detail:
+            levels += [("status", F.col("status"), F.lit(True)),
+                       ("agent", F.col("_agent"), F.col("_agent").isNotNull())]
+        for level, key, keep in levels:
+            def edge(idx: Column, sign: int) -> Column:
+                return F.struct(F.lit(label).alias("time_window"), F.lit(level).alias("level"),
+                                key.alias("key"), idx.alias("idx"), F.lit(sign).alias("sign"))
+            edges.append(F.when(keep & (start <= stop), edge(start, 1)))
+            edges.append(F.when(keep & (start <= stop) & (stop < n_ticks - 1), edge(stop + 1, -1)))
+    tagged = calls.select(F.explode(F.array_compact(F.array(*edges))).alias("g"), *row_partials())
+    signed = tagged.select("g.time_window", "g.level", "g.key", "g.idx",
+                           *[(F.col(p) * F.col("g.sign")).alias(p) for p in PARTIALS])
+    return signed.groupBy("time_window", "level", "key", "idx").agg(*[F.sum(p).alias(p) for p in PARTIALS])
 
 
 def _expand(totals: DataFrame, keys: list[str], n_ticks: int) -> DataFrame:
