@@ -29,6 +29,7 @@ from ..functions.kpi import (
     sum_partials,
     to_long,
 )
+from ..functions.literals import constant_rows
 from ..functions.sizing import broadcast_if_small
 from ..functions.timeutil import instant, minutes, ts_lit, window_label
 
@@ -151,9 +152,10 @@ def metrics_snapshot(calls: DataFrame, as_of: str | datetime,
                            *row_partials()).select("g.*", *PARTIALS)
     grouped = tagged.groupBy("time_window", "level", "key").agg(*sum_partials())
     spark = calls.sparkSession
-    zeros = spark.createDataFrame(
-        [(window_label(w), "centre", None, *([0] * len(PARTIALS))) for w in windows],
-        grouped.schema)
+    zeros = constant_rows(spark, [
+        [F.lit(window_label(w)).alias("time_window"), F.lit("centre").alias("level"),
+         F.lit(None).cast("string").alias("key"), *[F.lit(0).cast("long").alias(p) for p in PARTIALS]]
+        for w in windows])
     complete = grouped.unionByName(zeros).groupBy("time_window", "level", "key").agg(*sum_partials())
     rows = complete.select("time_window", "level", "key", F.explode(long_rows(F.col("level"), F.col("key"))).alias("r"))
     return rows.select(

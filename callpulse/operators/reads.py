@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.display import fixed, round_half_away, whole
 from ..functions.kpi import KPI_NAMES
+from ..functions.literals import constant_rows
 from ..functions.sizing import broadcast_if_small
 from .kpis import AGENT_PREFIX, STATUS_PREFIX
 
@@ -110,10 +111,9 @@ def nest_latest_metrics(metrics: DataFrame) -> DataFrame:
               .join(latest.groupBy("time_window").agg(F.max("calculated_at").alias("calculated_at")),
                     "time_window"))
     spark = metrics.sparkSession
-    zeros = spark.createDataFrame(
-        [(w, {n: 0.0 for n in KPI_NAMES}) for w in SNAPSHOT_LABELS],
-        "time_window string, values map<string,double>").withColumn(
-        "calculated_at", F.current_timestamp())
+    zero_map = F.create_map(*[x for n in KPI_NAMES for x in (F.lit(n), F.lit(0.0))])
+    zeros = constant_rows(spark, [[F.lit(w).alias("time_window"), zero_map.alias("values")]
+                                  for w in SNAPSHOT_LABELS]).withColumn("calculated_at", F.current_timestamp())
     present = latest.select(F.lit(1).alias("_k")).limit(1)
     defaults = zeros.withColumn("_k", F.lit(1)).join(present, "_k", "left_anti").drop("_k")
     return nested.select("time_window", "values", "calculated_at").unionByName(defaults)
@@ -224,8 +224,8 @@ def label_metrics(metrics: DataFrame) -> DataFrame:
 def kpi_report(metrics: DataFrame) -> DataFrame:
     """The ten KPIs as rows with formatted 2m and 10m values side by side ('-' if missing)."""
     spark = metrics.sparkSession
-    spine = spark.createDataFrame([(i + 1, n) for i, n in enumerate(KPI_NAMES)],
-                                  "position int, name string")
+    spine = constant_rows(spark, [[F.lit(i + 1).cast("int").alias("position"), F.lit(n).alias("name")]
+                                  for i, n in enumerate(KPI_NAMES)])
     latest = (latest_metrics(metrics).filter(F.col("name").isin(KPI_NAMES)
                                              & F.col("time_window").isin(SNAPSHOT_LABELS))
               .groupBy("name", "time_window").agg(F.max("value").alias("value")))
