@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import realtime
+from ..session import checkpointer
 from ..sources.tables import read_table
 
 # Default evaluation time of the realtime jobs: the middle of the stored week.
@@ -12,7 +13,8 @@ REALTIME_AS_OF = "2026-11-05T12:00:00Z"
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return realtime.realtime_events(read_table(spark, folder, "call_messages"))
+    """Decodable events, saved once: the realtime operators read them several times."""
+    return checkpointer(spark)(realtime.realtime_events(read_table(spark, folder, "call_messages")))
 
 
 def run_recent_calls(spark: SparkSession, folder: str, as_of: str = REALTIME_AS_OF) -> DataFrame:
