@@ -155,3 +155,51 @@ def run_dashboard_refresh(spark: SparkSession, folder: str,
 
     return dashboard_refresh(_metrics(spark, folder), read_table(spark, folder, "agents"),
                              read_table(spark, folder, "live_snapshots"), as_of)
+
+
+STATUS_SHARES_SQL = """
+SELECT status, count, SUM(count) OVER () AS total,
+       CASE WHEN SUM(count) OVER () <> 0 THEN count * 100.0 / SUM(count) OVER () ELSE 0 END
+         AS share_percent
+FROM (""" + STATUS_DISTRIBUTION_SQL + """)
+"""
+
+QUEUE_HEALTH_SQL = """
+SELECT time_window, queue_id, sla AS sla_percent, ab AS abandonment_rate,
+       CASE WHEN sla >= 80 THEN 'green' WHEN sla >= 60 THEN 'amber' ELSE 'red' END AS service_band,
+       CASE WHEN ab <= 5 THEN 'green' WHEN ab <= 10 THEN 'amber' ELSE 'red' END AS abandonment_band
+FROM (SELECT time_window, queue_id,
+             COALESCE(MAX(value) FILTER (WHERE name = 'sla_percent'), 0) AS sla,
+             COALESCE(MAX(value) FILTER (WHERE name = 'abandonment_rate'), 0) AS ab
+      FROM (""" + LATEST_QUEUE_METRICS_SQL + """) GROUP BY time_window, queue_id)
+"""
+
+SNAPSHOT_INTEGRITY_SQL = """
+WITH kpi(name) AS (VALUES ('calls_count'), ('avg_wait_seconds'), ('avg_talk_seconds'),
+  ('avg_handle_time'), ('sla_percent'), ('abandonment_rate'), ('transfer_rate'), ('fcr_rate'),
+  ('avg_customer_rating'), ('avg_sentiment')),
+per_snapshot AS (
+  SELECT m.calculated_at,
+         COUNT(*) FILTER (WHERE m.queue_id IS NULL AND m.name IN (SELECT name FROM kpi)) AS centre_rows,
+         COUNT(DISTINCT (m.time_window, m.name)) FILTER (WHERE m.queue_id IS NULL
+           AND m.name IN (SELECT name FROM kpi)) AS centre_keys,
+         COUNT(DISTINCT m.queue_id) FILTER (WHERE m.queue_id IS NOT NULL
+           AND m.queue_id NOT IN (SELECT queue_id FROM queues)) AS queue_gaps,
+         COUNT(*) FILTER (WHERE m.queue_id IS NULL AND starts_with(m.name, 'agent_calls_')
+           AND substr(m.name, 13) NOT IN (SELECT agent_id FROM agents)) AS unknown_agents
+  FROM metric_history m GROUP BY m.calculated_at
+), per_window AS (
+  SELECT calculated_at, time_window,
+         COALESCE(SUM(value) FILTER (WHERE queue_id IS NULL AND name = 'calls_count'), 0) AS centre,
+         COALESCE(SUM(value) FILTER (WHERE queue_id IS NOT NULL AND name = 'calls_count'), 0) AS queues,
+         COALESCE(SUM(value) FILTER (WHERE queue_id IS NULL AND starts_with(name, 'status_')), 0)
+           AS statuses
+  FROM metric_history GROUP BY calculated_at, time_window
+)
+SELECT p.calculated_at, p.centre_rows, p.centre_rows = 20 AND p.centre_keys = 20 AS complete,
+       p.queue_gaps, p.unknown_agents,
+       BOOL_AND(abs(w.queues - w.centre) < 1e-9
+                AND (w.time_window <> '10m' OR abs(w.statuses - w.centre) < 1e-9)) AS counts_match
+FROM per_snapshot p JOIN per_window w USING (calculated_at)
+GROUP BY p.calculated_at, p.centre_rows, p.centre_keys, p.queue_gaps, p.unknown_agents
+"""

@@ -99,3 +99,16 @@ FROM calls_at WHERE time_window = '10m' AND agent_id IS NOT NULL
 KPI_SERIES_AS_SEEN_SQL = KPI_SERIES_RESTATED_SQL.replace(
     "c.ended_at >= ticks.t - win.w * INTERVAL 1 MINUTE AND c.ended_at < ticks.t",
     "c.ended_at >= ticks.t - win.w * INTERVAL 1 MINUTE AND c.created_at <= ticks.t")
+
+KPI_REVISIONS_SQL = """
+SELECT COALESCE(a.calculated_at, r.calculated_at) AS calculated_at,
+       COALESCE(a.time_window, r.time_window) AS time_window,
+       CASE WHEN a.calculated_at IS NOT NULL THEN a.queue_id ELSE r.queue_id END AS queue_id,
+       COALESCE(a.name, r.name) AS name, a.value AS as_seen, r.value AS restated,
+       r.value - a.value AS delta
+FROM (""" + KPI_SERIES_AS_SEEN_SQL + """) a
+FULL OUTER JOIN (""" + KPI_SERIES_RESTATED_SQL + """) r
+  ON a.calculated_at = r.calculated_at AND a.time_window = r.time_window
+ AND a.queue_id IS NOT DISTINCT FROM r.queue_id AND a.name = r.name
+WHERE a.value IS NULL OR r.value IS NULL OR abs(r.value - a.value) > 1e-9
+"""

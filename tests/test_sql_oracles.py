@@ -23,6 +23,10 @@ CASES = [
     ("recent_global_metrics", reads.run_recent_global_metrics, reads.RECENT_GLOBAL_METRICS_SQL),
     ("queue_call_shares", reads.run_queue_call_shares, reads.QUEUE_CALL_SHARES_SQL),
     ("health_bands", reads.run_health_bands, reads.HEALTH_BANDS_SQL),
+    ("status_shares", reads.run_status_shares, reads.STATUS_SHARES_SQL),
+    ("queue_health", reads.run_queue_health, reads.QUEUE_HEALTH_SQL),
+    ("snapshot_integrity", reads.run_snapshot_integrity, reads.SNAPSHOT_INTEGRITY_SQL),
+    ("kpi_revisions", series.run_kpi_revisions, series.KPI_REVISIONS_SQL),
     ("current_realtime", realtime.run_current_realtime, realtime.CURRENT_REALTIME_SQL),
     ("realtime_trend", realtime.run_realtime_trend, realtime.REALTIME_TREND_SQL),
     ("late_calls_by_day", series.run_late_calls_by_day, series.LATE_CALLS_BY_DAY_SQL),
