@@ -272,3 +272,18 @@ def decode_batches(batches: DataFrame) -> DataFrame:
 def accepted_batch_events(decoded_batches: DataFrame) -> DataFrame:
     """Events of accepted bodies (every element decodes), with batch_id and position."""
     return decoded_batches.filter(F.col("body_ok") & F.col("position").isNotNull())
+
+
+def rejected_bodies(decoded_batches: DataFrame) -> DataFrame:
+    """(batch_id, received_at, reason, failing_positions) of every refused body.
+
+    reason is 'not_an_array' for a body that is not a readable JSON array, else
+    'bad_element' with the positions of the elements that do not decode.
+    """
+    refused = decoded_batches.filter(~F.col("body_ok"))
+    return refused.groupBy("batch_id", "received_at").agg(
+        F.array_sort(F.collect_list(F.when(~F.col("element_ok"), F.col("position")))).alias("failing_positions"),
+        F.max(F.col("position").isNull().cast("int")).alias("_whole")).select(
+        "batch_id", "received_at",
+        F.when(F.col("_whole") == 1, F.lit("not_an_array")).otherwise(F.lit("bad_element")).alias("reason"),
+        "failing_positions")

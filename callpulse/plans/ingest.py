@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators import encode, ingest
 from ..schemas import EVENT_COLUMNS
-from ..session import checkpointer
+from ..session import checkpointer, job_dir
+from ..sources.streams import write_call_events
 from ..sources.tables import read_table
 
 
@@ -90,10 +91,24 @@ def run_encode_call_events(spark: SparkSession, folder: str) -> DataFrame:
     return encode.encode_call_events(read_table(spark, folder, "call_history"))
 
 
-def run_publish_call_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Producer path for single events: every decodable message, re-encoded."""
+def run_publish_call_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Producer path for single events: every decodable message, re-encoded and
+    published to a folder standing in for the event topic; returns what was published."""
     decoded = ingest.decode_messages(read_table(spark, folder, "call_messages"))
-    return encode.encode_decoded(decoded.filter(F.col("decoded")), ["seq"])
+    encoded = encode.encode_decoded(decoded.filter(F.col("decoded")), ["seq"])
+    path = out or job_dir(spark, "published-events")
+    write_call_events(encoded, path, ["seq"])
+    return spark.read.parquet(path).select("seq", "key", "value")
+
+
+def publish_counts(spark: SparkSession, folder: str, published: DataFrame) -> DataFrame:
+    """Received (distinct messages) and published event counts of a producer run."""
+    received = read_table(spark, folder, "call_messages").select("seq").distinct().select(
+        F.lit(True).alias("is_received"))
+    sent = published.select(F.lit(False).alias("is_received"))
+    return received.unionByName(sent).agg(
+        F.count_if(F.col("is_received")).alias("received"),
+        F.count_if(~F.col("is_received")).alias("published"))
 
 
 def run_decode_event_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,11 +117,20 @@ def run_decode_event_batches(spark: SparkSession, folder: str) -> DataFrame:
                           "status", "ended_at")
 
 
-def run_publish_event_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Producer path for batch bodies: events of accepted bodies, re-encoded."""
+def run_publish_event_batches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Producer path for batch bodies: the events of accepted bodies, re-encoded and
+    published to a folder standing in for the event topic; returns what was published."""
     events = ingest.accepted_batch_events(
         ingest.decode_batches(read_table(spark, folder, "event_batches")))
-    return encode.encode_decoded(events, ["batch_id", "position"])
+    path = out or job_dir(spark, "published-batches")
+    write_call_events(encode.encode_decoded(events, ["batch_id", "position"]), path,
+                      ["batch_id", "position"])
+    return spark.read.parquet(path).select("batch_id", "position", "key", "value")
+
+
+def run_rejected_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch bodies the producer refuses, with the positions of failing elements."""
+    return ingest.rejected_bodies(ingest.decode_batches(read_table(spark, folder, "event_batches")))
 
 
 def run_history_from_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,3 +44,23 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
         F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("arrived_at"),
         F.col("partition").alias("source_partition"))
+
+
+def write_call_events(encoded: DataFrame, path: str, extra: list[str] | None = None) -> None:
+    """Publish encoded events (key, value and any ``extra`` columns) to a folder table.
+
+    The folder stands in for the event topic: one Parquet row per message,
+    written by one job commit, so a failed publish leaves nothing behind.
+    """
+    cols = list(extra or []) + ["key", "value"]
+    encoded.select(*cols).write.mode("append").parquet(path)
+
+
+def publish_to_kafka(encoded: DataFrame, servers: str, topic: str) -> None:
+    """Publish encoded events to a broker topic, acknowledged by all replicas.
+
+    Needs the Spark Kafka connector on the classpath.
+    """
+    (encoded.select("key", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).option("kafka.acks", "all")
+     .option("topic", topic).save())
