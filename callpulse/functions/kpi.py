@@ -5,7 +5,7 @@ the partial columns below (map-side, per group), the partials are summed over
 any grouping or window, and only then turned into KPI values.  Averages are
 never averaged.
 
-The formulas follow the analyser of the original service on purpose:
+The formulas are the centre's established definitions, kept as they are:
 
 * ``avg_handle_time`` averages wait + talk + hold + wrap-up, wait included;
 * ``fcr_rate`` divides first-call resolutions of *any* status by completed

@@ -109,7 +109,7 @@ def check_references(calls: DataFrame, agents: DataFrame, queues: DataFrame) ->
 
 
 def classify_messages(messages: DataFrame, agents: DataFrame, queues: DataFrame) -> DataFrame:
-    """Every distinct message with its verdict at each stage.
+    """Every distinct message with its outcome at each stage.
 
     Columns: seq, arrived_at, payload, decoded, the normalised call fields
     (NULL when not decoded), reasons, valid, queue_ok, agent_ok and

@@ -168,7 +168,7 @@ def derive_sla_met(calls: DataFrame, threshold=20) -> DataFrame:
     """Recompute the service-level flag and compare it with the stored one.
 
     ``threshold`` is seconds, or a Column (e.g. a queue's own threshold).
-    Negative waits qualify, as in the original rule.
+    Negative waits qualify, as the service-level rule states.
     """
     limit = threshold if not isinstance(threshold, (int, float)) else F.lit(threshold)
     derived = F.col("status").isin(HANDLED_STATUSES) & (F.col("wait_seconds") <= limit)

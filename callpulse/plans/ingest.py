@@ -12,25 +12,25 @@ from ..sources.streams import write_call_events
 from ..sources.tables import read_table
 
 
-VERDICT_COLUMNS = ["seq", "arrived_at", "call_id", "decoded", "reasons", "valid", "queue_ok",
+OUTCOME_COLUMNS = ["seq", "arrived_at", "call_id", "decoded", "reasons", "valid", "queue_ok",
                    "agent_ok", "passing"]
 
 
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct message with its verdicts at each stage."""
+    """Every distinct message with its outcome at each stage."""
     return ingest.classify_messages(read_table(spark, folder, "call_messages"),
                                     read_table(spark, folder, "agents"),
                                     read_table(spark, folder, "queues"))
 
 
-def _verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict columns of every message, saved once in the shared folder.
+def _outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome columns of every message, saved once in the shared folder.
 
-    The ingest reports read the verdicts twice (to pick the stored copies and
-    to count or classify the rest); saving the narrow verdict columns means
+    The ingest reports read the outcomes twice (to pick the stored copies and
+    to count or classify the rest); saving the narrow outcome columns means
     each payload is decoded once.
     """
-    return checkpointer(spark)(_classified(spark, folder).select(*VERDICT_COLUMNS))
+    return checkpointer(spark)(_classified(spark, folder).select(*OUTCOME_COLUMNS))
 
 
 def run_decode_call_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,13 +71,13 @@ def run_new_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
-    classified = _verdicts(spark, folder)
+    classified = _outcomes(spark, folder)
     chosen = ingest.dedupe_calls(classified, read_table(spark, folder, "call_history"))
     return ingest.ingest_counts(classified, chosen)
 
 
 def run_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
-    classified = _verdicts(spark, folder)
+    classified = _outcomes(spark, folder)
     chosen = ingest.dedupe_calls(classified, read_table(spark, folder, "call_history"))
     return ingest.reject_summary(classified, chosen)
 

@@ -1,4 +1,4 @@
-"""Batch bodies: verdicts per body and element, and what gets published and stored."""
+"""Batch bodies: outcomes per body and element, and what gets published and stored."""
 
 from pyspark.sql import functions as F
 
@@ -15,7 +15,7 @@ def _bodies(spark, rows):
         "received_at", F.current_timestamp())
 
 
-def test_body_verdicts(spark):
+def test_body_outcomes(spark):
     bodies = _bodies(spark, [
         (1, "[%s, %s]" % (EVENT % "a", EVENT % "b")),
         (2, "[%s, {\"wait_seconds\": 1.5}]" % (EVENT % "c")),

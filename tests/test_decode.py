@@ -81,13 +81,13 @@ def test_pipeline_on_dirty_rows(spark):
     queues = spark.createDataFrame([("support",)], "queue_id string")
     stored = spark.createDataFrame([("c-9",)], "call_id string")
     classified = ingest.classify_messages(messages, agents, queues)
-    verdicts = {r.seq: r for r in printable(classified).collect()}
-    assert sorted(verdicts) == [1, 3, 4, 5, 6, 7, 8, 9]
-    assert verdicts[3].reasons == ["call_type"] and not verdicts[3].passing
-    assert verdicts[4].reasons == ["customer_rating"]
-    assert verdicts[6].queue_ok is False
-    assert verdicts[7].decoded is False
-    assert verdicts[8].agent_id is None and verdicts[8].agent_ok is True
+    outcomes = {r.seq: r for r in printable(classified).collect()}
+    assert sorted(outcomes) == [1, 3, 4, 5, 6, 7, 8, 9]
+    assert outcomes[3].reasons == ["call_type"] and not outcomes[3].passing
+    assert outcomes[4].reasons == ["customer_rating"]
+    assert outcomes[6].queue_ok is False
+    assert outcomes[7].decoded is False
+    assert outcomes[8].agent_id is None and outcomes[8].agent_ok is True
     chosen = {r.call_id: (r.seq, r.copies) for r in ingest.dedupe_calls(classified, stored).collect()}
     assert chosen == {"c-1": (1, 2), "c-3": (5, 1), "c-5": (8, 1)}
     summary = {(r.stage, r.reason): r.messages

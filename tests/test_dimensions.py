@@ -9,7 +9,7 @@ from tests.helpers import data_dir
 
 
 def sequential_upsert(agents: pd.DataFrame, updates: pd.DataFrame):
-    """Apply updates one at a time, the obvious way, as the reference for the job."""
+    """Apply updates one at a time, the obvious way, as the expected result."""
     current = {r.agent_id: dict(r._asdict()) for r in agents.itertuples(index=False)}
     rejected = []
     for u in updates.sort_values(["received_at", "update_id"]).itertuples(index=False):
