@@ -17,6 +17,8 @@ if the batch is retried.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,3 +92,35 @@ def run_realtime_snapshot_job(spark: SparkSession, folder: str, out: str | None
     source = table_stream(spark, folder, "call_messages", MESSAGE_SCHEMA)
     realtime_stream(spark, source, base, f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/log").select(*REALTIME_COLUMNS)
+
+
+def _tick_batch(spark: SparkSession, out: str, buffer_seconds: int):
+    def tick(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.agg(F.max(F.unix_seconds("timestamp"))).first()[0]
+        if latest is None:
+            return
+        now = datetime.fromtimestamp(latest, timezone.utc)
+        try:
+            events = spark.read.parquet(f"{out}/events").select(*EVENT_COLUMNS).dropDuplicates(["seq"])
+        except Exception as err:
+            if not _missing(err):
+                raise
+            return
+        record = realtime.realtime_snapshot(events, now, buffer_seconds=buffer_seconds)
+        record.write.mode("overwrite").parquet(f"{out}/current/tick")
+
+    return tick
+
+
+def realtime_ticker(spark: SparkSession, out: str, checkpoint: str,
+                    buffer_seconds: int = realtime.BUFFER_SECONDS):
+    """Refresh the current realtime record every second, also while no event arrives.
+
+    Driven by Spark's ``rate`` source (one row per second): each tick
+    evaluates the record at the tick's time over the events the publisher has
+    landed in ``out``, so agent states move on and readers' 30-second expiry
+    keeps working on an idle stream.  Returns the StreamingQuery.
+    """
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return (ticks.writeStream.foreachBatch(_tick_batch(spark, out, buffer_seconds))
+            .option("checkpointLocation", checkpoint).trigger(processingTime="1 second").start())

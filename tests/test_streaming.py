@@ -97,3 +97,16 @@ def test_kpi_stream_equals_restated(spark, split_dir):
     assert len(got) == len(want)
     for a, b in zip(got, want):
         assert a[0] == b[0] and a[2:] == b[2:] and abs(a[1] - b[1]) < 1e-6
+
+
+def test_ticker_refreshes_the_current_record(spark, split_dir):
+    out = tempfile.mkdtemp(prefix="callpulse-tick-")
+    source = table_stream(spark, split_dir, "call_messages", MESSAGE_SCHEMA)
+    realtime_job.realtime_stream(spark, source, out, f"{out}/ck").awaitTermination()
+    ticker = realtime_job.realtime_ticker(spark, out, f"{out}/tick-ck")
+    try:
+        ticker.awaitTermination(8)
+    finally:
+        ticker.stop()
+    current = spark.read.parquet(f"{out}/current/tick").collect()
+    assert len(current) == 1 and current[0].agents_available == 20
