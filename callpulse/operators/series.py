@@ -182,3 +182,24 @@ def late_calls_by_day(calls: DataFrame, tick_seconds: int = TICK_SECONDS) -> Dat
             .agg(F.count(F.lit(1)).alias("calls"),
                  F.count(F.when(created > t2, 1)).alias("late_2m"),
                  F.count(F.when(created > t10, 1)).alias("late_10m")))
+
+
+def storage_delay_by_day(calls: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """Per (ended_at date, queue): calls and the delay from call end to storage.
+
+    Delays are whole seconds (floor of created_at - ended_at).  A quantile q is
+    the smallest delay d with at least ceil(q x calls) calls stored within d:
+    exact at one-second resolution, from a histogram of (day, queue, delay)
+    counts, so no group's raw rows are ever gathered in one place.
+    """
+    delay = floor_div(F.unix_micros("created_at") - F.unix_micros("ended_at"), _US)
+    hist = (calls.select(F.to_date("ended_at").alias("day"), "queue_id", delay.alias("delay"))
+            .groupBy("day", "queue_id", "delay").agg(F.count(F.lit(1)).alias("k")))
+    group = Window.partitionBy("day", "queue_id")
+    upto = group.orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.select("day", "queue_id", "delay", F.sum("k").over(upto).alias("cum"),
+                         F.sum("k").over(group).alias("calls"))
+    picks = [F.min(F.when(F.col("cum") >= F.ceil(F.col("calls") * F.lit(q)), F.col("delay")))
+             .alias(f"p{int(round(q * 100))}_delay_seconds") for q in quantiles]
+    return ranked.groupBy("day", "queue_id").agg(F.first("calls").alias("calls"), *picks,
+                                                 F.max("delay").alias("max_delay_seconds"))

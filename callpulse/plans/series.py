@@ -112,3 +112,28 @@ FULL OUTER JOIN (""" + KPI_SERIES_RESTATED_SQL + """) r
  AND a.queue_id IS NOT DISTINCT FROM r.queue_id AND a.name = r.name
 WHERE a.value IS NULL OR r.value IS NULL OR abs(r.value - a.value) > 1e-9
 """
+
+
+def run_storage_delay_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return series.storage_delay_by_day(read_table(spark, folder, "call_history"))
+
+
+STORAGE_DELAY_BY_DAY_SQL = """
+WITH h AS (
+  SELECT CAST(ended_at AS DATE) AS day, queue_id,
+         CAST(floor((epoch_us(created_at) - epoch_us(ended_at)) / 1000000) AS BIGINT) AS delay,
+         COUNT(*) AS k
+  FROM call_history GROUP BY ALL
+), r AS (
+  SELECT day, queue_id, delay,
+         SUM(k) OVER (PARTITION BY day, queue_id ORDER BY delay) AS cum,
+         SUM(k) OVER (PARTITION BY day, queue_id) AS calls
+  FROM h
+)
+SELECT day, queue_id, MAX(calls) AS calls,
+       MIN(delay) FILTER (WHERE cum >= ceil(calls * 0.5)) AS p50_delay_seconds,
+       MIN(delay) FILTER (WHERE cum >= ceil(calls * 0.9)) AS p90_delay_seconds,
+       MIN(delay) FILTER (WHERE cum >= ceil(calls * 0.99)) AS p99_delay_seconds,
+       MAX(delay) AS max_delay_seconds
+FROM r GROUP BY day, queue_id
+"""

@@ -30,6 +30,7 @@ CASES = [
     ("current_realtime", realtime.run_current_realtime, realtime.CURRENT_REALTIME_SQL),
     ("realtime_trend", realtime.run_realtime_trend, realtime.REALTIME_TREND_SQL),
     ("late_calls_by_day", series.run_late_calls_by_day, series.LATE_CALLS_BY_DAY_SQL),
+    ("storage_delay_by_day", series.run_storage_delay_by_day, series.STORAGE_DELAY_BY_DAY_SQL),
     ("kpi_series_restated", series.run_kpi_series_restated, series.KPI_SERIES_RESTATED_SQL),
     ("kpi_series_as_seen", series.run_kpi_series_as_seen, series.KPI_SERIES_AS_SEEN_SQL),
     ("expire_metrics", store.run_expire_metrics, store.EXPIRE_METRICS_SQL),
