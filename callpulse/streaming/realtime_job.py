@@ -69,7 +69,9 @@ def _publish_batch(spark: SparkSession, out: str, buffer_seconds: int):
         (records.select(tag, *REALTIME_COLUMNS)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{out}/log"))
-        newest = records.orderBy(F.col("updated_at").desc()).limit(1)
+        # The newest record is read back from the written log, not recomputed.
+        written = spark.read.parquet(f"{out}/log").filter(F.col("batch_id") == batch_id)
+        newest = written.orderBy(F.col("updated_at").desc()).limit(1).select(*REALTIME_COLUMNS)
         newest.write.mode("overwrite").parquet(f"{out}/current/batch={batch_id}")
 
     return publish
