@@ -54,9 +54,9 @@ def _last_at_or_before(us: Column, first_us: int, step: int) -> Column:
     return floor_div(us - F.lit(first_us), step)
 
 
-def _edges(calls: DataFrame, mode: str, first_us: int, n_ticks: int, step: int,
+def _edges(calls: DataFrame, modes: tuple[str, ...], first_us: int, n_ticks: int, step: int,
            windows: tuple[int, ...], detail_window: int) -> DataFrame:
-    """Summed +/- partials per (time_window, level, key, idx) where calls enter and leave.
+    """Summed +/- partials per (mode, time_window, level, key, idx) where calls enter and leave.
 
     Each call emits, in one generator pass, an entry edge at the first tick it
     counts at and an exit edge after the last, for every grouping it belongs
@@ -66,35 +66,39 @@ def _edges(calls: DataFrame, mode: str, first_us: int, n_ticks: int, step: int,
     detail = window_label(detail_window)
     # Tick ranges first, as plain columns, so the generator below stays small.
     bounds = []
-    for w in windows:
-        if mode == "restated":
-            start = _first_after(ended, first_us, step)
-        else:
-            start = _first_at_or_after(F.unix_micros("created_at"), first_us, step)
-        stop = _last_at_or_before(ended + F.lit(w * 60 * _US), first_us, step)
-        bounds += [F.greatest(start, F.lit(0)).alias(f"_s{w}"),
-                   F.least(stop, F.lit(n_ticks - 1)).alias(f"_e{w}")]
+    for mode in modes:
+        for w in windows:
+            if mode == "restated":
+                start = _first_after(ended, first_us, step)
+            else:
+                start = _first_at_or_after(F.unix_micros("created_at"), first_us, step)
+            stop = _last_at_or_before(ended + F.lit(w * 60 * _US), first_us, step)
+            bounds += [F.greatest(start, F.lit(0)).alias(f"_s_{mode}_{w}"),
+                       F.least(stop, F.lit(n_ticks - 1)).alias(f"_e_{mode}_{w}")]
     calls = calls.select("*", F.when(F.col("status").isin(HANDLED_STATUSES), F.col("agent_id"))
                          .alias("_agent"), *bounds)
     edges = []
-    for w in windows:
-        label = window_label(w)
-        start, stop = F.col(f"_s{w}"), F.col(f"_e{w}")
-        levels = [("centre", F.lit(None).cast("string"), F.lit(True)),
-                  ("queue", F.col("queue_id"), F.lit(True))]
-        if label == detail:
-            levels += [("status", F.col("status"), F.lit(True)),
-                       ("agent", F.col("_agent"), F.col("_agent").isNotNull())]
-        for level, key, keep in levels:
-            def edge(idx: Column, sign: int) -> Column:
-                return F.struct(F.lit(label).alias("time_window"), F.lit(level).alias("level"),
-                                key.alias("key"), idx.alias("idx"), F.lit(sign).alias("sign"))
-            edges.append(F.when(keep & (start <= stop), edge(start, 1)))
-            edges.append(F.when(keep & (start <= stop) & (stop < n_ticks - 1), edge(stop + 1, -1)))
+    for mode in modes:
+        for w in windows:
+            label = window_label(w)
+            start, stop = F.col(f"_s_{mode}_{w}"), F.col(f"_e_{mode}_{w}")
+            levels = [("centre", F.lit(None).cast("string"), F.lit(True)),
+                      ("queue", F.col("queue_id"), F.lit(True))]
+            if label == detail:
+                levels += [("status", F.col("status"), F.lit(True)),
+                           ("agent", F.col("_agent"), F.col("_agent").isNotNull())]
+            for level, key, keep in levels:
+                def edge(idx: Column, sign: int) -> Column:
+                    return F.struct(F.lit(mode).alias("mode"), F.lit(label).alias("time_window"),
+                                    F.lit(level).alias("level"), key.alias("key"), idx.alias("idx"),
+                                    F.lit(sign).alias("sign"))
+                edges.append(F.when(keep & (start <= stop), edge(start, 1)))
+                edges.append(F.when(keep & (start <= stop) & (stop < n_ticks - 1), edge(stop + 1, -1)))
     tagged = calls.select(F.explode(F.array_compact(F.array(*edges))).alias("g"), *row_partials())
-    signed = tagged.select("g.time_window", "g.level", "g.key", "g.idx",
+    signed = tagged.select("g.mode", "g.time_window", "g.level", "g.key", "g.idx",
                            *[(F.col(p) * F.col("g.sign")).alias(p) for p in PARTIALS])
-    return signed.groupBy("time_window", "level", "key", "idx").agg(*[F.sum(p).alias(p) for p in PARTIALS])
+    return signed.groupBy("mode", "time_window", "level", "key", "idx").agg(
+        *[F.sum(p).alias(p) for p in PARTIALS])
 
 
 def _expand(totals: DataFrame, keys: list[str], n_ticks: int) -> DataFrame:
@@ -113,41 +117,65 @@ def kpi_series(calls: DataFrame, mode: str = "restated", first_tick: str | datet
     ``mode`` is 'restated' (closed windows over all calls) or 'as_seen' (the
     live analyser's view at each tick).  Centre-wide rows exist at every tick
     for every window; queue rows where the queue had calls; status and agent
-    rows for the detail window only.  The calls are scanned once; the summed
-    edges (a table of ticks x keys, whatever the number of calls) are passed
-    through ``checkpoint`` because two branches read them.
+    rows for the detail window only.
     """
-    if mode not in ("restated", "as_seen"):
-        raise ValueError(f"unknown series mode {mode!r}")
+    return series_by_mode(calls, (mode,), first_tick, last_tick, tick_seconds, windows,
+                          detail_window, block_ticks, checkpoint).drop("mode")
+
+
+def series_by_mode(calls: DataFrame, modes: tuple[str, ...] = ("restated",),
+                   first_tick: str | datetime = FIRST_TICK, last_tick: str | datetime = LAST_TICK,
+                   tick_seconds: int = TICK_SECONDS, windows: tuple[int, ...] = SERIES_WINDOWS,
+                   detail_window: int = DETAIL_WINDOW, block_ticks: int = 720,
+                   checkpoint=lambda df: df) -> DataFrame:
+    """The series of every mode in ``modes`` at once, with a ``mode`` column.
+
+    The calls are scanned once for all modes; the summed edges (a table of
+    ticks x keys, whatever the number of calls) are passed through
+    ``checkpoint`` because several branches read them.
+    """
+    for mode in modes:
+        if mode not in ("restated", "as_seen"):
+            raise ValueError(f"unknown series mode {mode!r}")
     spark = calls.sparkSession
     first_us = epoch_micros(first_tick)
     step = tick_seconds * _US
     n_ticks = tick_count(first_tick, last_tick, tick_seconds)
     cols = ["ended_at", "queue_id", "status", "agent_id", "wait_seconds", "talk_seconds",
             "hold_seconds", "wrap_up_seconds", "sla_met", "is_first_call_resolution",
-            "customer_rating", "sentiment_score"] + (["created_at"] if mode == "as_seen" else [])
-    edges = checkpoint(_edges(calls.select(*cols), mode, first_us, n_ticks, step, windows, detail_window))
-    keys = ["time_window", "level", "key"]
+            "customer_rating", "sentiment_score"] + (["created_at"] if "as_seen" in modes else [])
+    edges = checkpoint(_edges(calls.select(*cols), tuple(modes), first_us, n_ticks, step, windows,
+                              detail_window))
+    keys = ["mode", "time_window", "level", "key"]
 
-    # Centre: every tick of every window, from a (window x tick) spine.
-    labels = [window_label(w) for w in windows]
+    # Centre: every tick of every window and mode, from a spine.
+    combos = [(m, window_label(w)) for m in modes for w in windows]
     spine = spark.range(n_ticks).withColumnRenamed("id", "idx").select(
-        "idx", F.explode(F.array(*[F.lit(x) for x in labels])).alias("time_window"),
+        "idx", F.inline(F.array(*[F.struct(F.lit(m).alias("mode"), F.lit(x).alias("time_window"))
+                                  for m, x in combos])),
         F.lit("centre").alias("level"), F.lit(None).cast("string").alias("key"))
     centre = (spine.join(edges.filter(F.col("level") == "centre").drop("key"),
-                         ["time_window", "level", "idx"], "left").fillna(0, PARTIALS))
-    centre = running_totals(centre, "idx", PARTIALS, block_ticks, ["time_window"])
+                         ["mode", "time_window", "level", "idx"], "left").fillna(0, PARTIALS))
+    centre = running_totals(centre, "idx", PARTIALS, block_ticks, ["mode", "time_window"])
     # Other levels: rows only at ticks where the key has calls.
     others = running_totals(edges.filter(F.col("level") != "centre"), "idx", PARTIALS, block_ticks, keys)
     totals = [F.col(f"{p}_total").alias(p) for p in PARTIALS]
     others = _expand(others.select(*keys, "idx", *totals), keys, n_ticks)
     both = centre.select(*keys, "idx", *totals).unionByName(others)
-    rows = both.select("time_window", "level", "key", "idx",
+    rows = both.select("mode", "time_window", "level", "key", "idx",
                        F.explode(long_rows(F.col("level"), F.col("key"))).alias("r"))
     return rows.select(
         F.col("r.name").alias("name"), F.col("r.value").cast("double").alias("value"), "time_window",
         F.when(F.col("level") == "queue", F.col("key")).cast("string").alias("queue_id"),
-        F.timestamp_micros(F.lit(first_us) + F.col("idx") * F.lit(step)).alias("calculated_at"))
+        F.timestamp_micros(F.lit(first_us) + F.col("idx") * F.lit(step)).alias("calculated_at"),
+        "mode")
+
+
+def revisions_of_calls(calls: DataFrame, checkpoint=lambda df: df, **series_args) -> DataFrame:
+    """:func:`kpi_revisions` of the two series of ``calls``, from one scan of the calls."""
+    both = series_by_mode(calls, ("as_seen", "restated"), checkpoint=checkpoint, **series_args)
+    return kpi_revisions(both.filter(F.col("mode") == "as_seen").drop("mode"),
+                         both.filter(F.col("mode") == "restated").drop("mode"))
 
 
 def kpi_revisions(as_seen: DataFrame, restated: DataFrame, tolerance: float = 1e-9) -> DataFrame:

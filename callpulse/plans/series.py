@@ -30,7 +30,8 @@ def run_kpi_series_as_seen(spark: SparkSession, folder: str, store: str | None =
 
 
 def run_kpi_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    return series.kpi_revisions(_series(spark, folder, "as_seen"), _series(spark, folder, "restated"))
+    return series.revisions_of_calls(read_table(spark, folder, "call_history"),
+                                     checkpoint=checkpointer(spark))
 
 
 def run_late_calls_by_day(spark: SparkSession, folder: str) -> DataFrame:
