@@ -38,3 +38,15 @@ def test_body_outcomes(spark):
     assert sorted((r.batch_id, r.position) for r in published) == [(1, 0), (1, 1), (6, 0)]
     keys = {(r.batch_id, r.position): r.key for r in published}
     assert keys[(1, 0)] == "a" and len(keys[(6, 0)]) == 36  # an empty id gets a random UUID key
+
+
+def test_rejected_bodies(spark):
+    bodies = _bodies(spark, [
+        (1, "[%s]" % (EVENT % "a")),
+        (2, "[%s, 7, {\"sla_met\": 1}]" % (EVENT % "b")),
+        (3, "{}"),
+        (4, "[]"),
+    ])
+    refused = {r.batch_id: (r.reason, r.failing_positions)
+               for r in ingest.rejected_bodies(ingest.decode_batches(bodies)).collect()}
+    assert refused == {2: ("bad_element", [1, 2]), 3: ("not_an_array", [])}
