@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UTC = timezone.utc
-YEAR_ONE = datetime(1, 1, 1, tzinfo=UTC)
 
 
 def instant(value: str | datetime) -> datetime:
@@ -25,11 +24,6 @@ def ts_lit(value: str | datetime) -> Column:
     return F.lit(instant(value)).cast("timestamp")
 
 
-def micros(col: Column | str) -> Column:
-    """Microseconds since the epoch of a timestamp column."""
-    return F.unix_micros(F.col(col) if isinstance(col, str) else col)
-
-
 def epoch_micros(value: str | datetime) -> int:
     delta = instant(value) - datetime(1970, 1, 1, tzinfo=UTC)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
