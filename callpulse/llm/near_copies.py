@@ -160,8 +160,9 @@ def _similar_links(nodes: np.ndarray, sets: list[np.ndarray], half: np.ndarray,
     keep = often[columns]
     rows, columns = rows[keep], numbers[columns[keep]]
     overlap = np.zeros((len(sets), len(sets)), np.float32)
-    step = max(1, (1 << 24) // len(sets))
-    for low in range(0, int(often.sum()), step):
+    width = int(often.sum())
+    step = min(width, max(1, (1 << 24) // len(sets))) or 1
+    for low in range(0, width, step):
         table = np.zeros((len(sets), step), np.float32)
         part = (columns >= low) & (columns < low + step)
         table[rows[part], columns[part] - low] = 1
