@@ -96,9 +96,10 @@ def _normalised(sentence: Column) -> Column:
 def _identifiers(text: Column) -> Column:
     """Known sentences of a text, in order; lines and sentence ends part sentences."""
     known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
-    # Licence texts are wrapped: a line that goes on in lower case belongs to the one before.
-    joined = F.regexp_replace(text, r"[ \t]*\r?\n[ \t/*#;]*(?=[a-z(\"])", " ")
-    sentences = F.split(joined, r"[\r\n]+|(?<=[.!?:;])\s+")
+    # Licence texts are wrapped: a long line without an end goes on in the next, unless that starts a notice.
+    joined = F.regexp_replace(
+        text, r"(?<=[^\n]{50}[\w,])[ \t]*\r?\n[ \t/*#;]*(?=[\w(\"])(?!This|Licensed|Released|Distributed|SPDX|All rights)", " ")
+    sentences = F.split(joined, r"[\r\n]+|(?<=[.!?;])\s+|(?<=(?:conditions|met):)\s+")
     return F.filter(F.transform(sentences, lambda s: F.try_element_at(known, _normalised(s))), lambda s: s.isNotNull())
 
 

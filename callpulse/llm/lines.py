@@ -2,7 +2,7 @@
 
 Lines are compared as sets of five-character shingles.  MinHash signatures, cut
 into bands, bring similar lines together; each is compared exactly with the
-band's chosen line, a different one in every band; distributed union-find joins
+one or two lines chosen for its bands; distributed union-find joins
 the links.  One line of each component stays, the first in the corpus.
 """
 
@@ -74,10 +74,18 @@ def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Texts of wanted lines (``line``, ``doc_id``, ``number``): ``line`` and ``text``."""
     lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("number", "line")).alias("lines"))
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(lists, "doc_id")
-    split = F.split(F.lower("text"), "\n", -1)
-    rows = found.select(F.explode(F.transform("lines", lambda x: F.struct(
-        x["line"].alias("line"), F.get(split, x["number"]).alias("text")))).alias("row")).select("row.*")
-    return rows.where("text is not null").groupBy("line").agg(F.max("text").alias("text"))
+    schema = pa.schema([("line", pa.int64()), ("text", pa.string())])
+
+    def pick(batches):
+        for batch in batches:
+            rows = []
+            for text, places in zip(*(column.to_pylist() for column in batch.columns)):
+                split = (text or "").lower().split("\n")
+                rows.extend((p["line"], split[p["number"]]) for p in places if p["number"] < len(split))
+            yield from list_batches(iter(rows), schema)
+
+    rows = found.select("text", "lines").mapInArrow(pick, "line long, text string")
+    return rows.groupBy("line").agg(F.max("text").alias("text"))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 20) -> DataFrame:
@@ -108,9 +116,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 20) -> D
     place = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "version", "number")
     distinct = saved(lines.groupBy("line").agg(F.min(place).alias("first"), F.first("keys").alias("keys")), "distinct")
 
-    # In each band the line with the least hash, salted by the band, speaks for the others.
+    # In each band the line with the least hash speaks for the others; every other band uses other hashes.
     banded = distinct.select("line", F.posexplode("keys").alias("band", "key")).select(
-        "key", F.struct(F.xxhash64("line", "band").alias("order"), "line").alias("member"))
+        "key", F.struct(F.xxhash64("line", F.col("band") % 2).alias("order"), "line").alias("member"))
     pairs = saved(banded.selectExpr("member.line as a", "(min(member) over (partition by key)).line as b")
                   .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                   "pairs")
