@@ -222,13 +222,15 @@ def label_metrics(metrics: DataFrame) -> DataFrame:
 
 
 def kpi_report(metrics: DataFrame) -> DataFrame:
-    """The ten KPIs as rows with formatted 2m and 10m values side by side ('-' if missing)."""
+    """The ten KPIs as rows with formatted 2m and 10m values side by side.
+
+    A value that the latest snapshot lacks shows as '-'; an empty store shows zeros.
+    """
     spark = metrics.sparkSession
     spine = constant_rows(spark, [[F.lit(i + 1).cast("int").alias("position"), F.lit(n).alias("name")]
                                   for i, n in enumerate(KPI_NAMES)])
-    latest = (latest_metrics(metrics).filter(F.col("name").isin(KPI_NAMES)
-                                             & F.col("time_window").isin(SNAPSHOT_LABELS))
-              .groupBy("name", "time_window").agg(F.max("value").alias("value")))
+    latest = (nest_latest_metrics(metrics).select("time_window", F.explode("values").alias("name", "value"))
+              .filter(F.col("name").isin(KPI_NAMES) & F.col("time_window").isin(SNAPSHOT_LABELS)))
     texts = latest.select("name", "time_window",
                           metric_number(metric_kind(F.col("name")), F.col("value")).alias("number"))
     wide = texts.groupBy("name").pivot("time_window", SNAPSHOT_LABELS).agg(F.first("number"))

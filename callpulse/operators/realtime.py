@@ -53,6 +53,11 @@ def recent_calls(events: DataFrame, as_of: str | datetime,
         "seq", "arrived_at", "status", "wait_seconds", "talk_seconds", "sla_met", "agent_id")
 
 
+def _exact_sum(waits: Column) -> Column:
+    """Sum of 64-bit waits, which may need more than 64 bits."""
+    return F.sum(waits.cast("decimal(20,0)"))
+
+
 def _trunc_div(a: Column, b: Column) -> Column:
     """Integer division truncating toward zero, for b > 0 (as long)."""
     magnitude = (F.abs(a) - F.pmod(F.abs(a), b)) / b
@@ -75,7 +80,7 @@ def _service_columns(n: Column, sum_wait: Column, max_wait: Column, n_sla: Colum
 def _buffer_aggregates() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum("wait_seconds"), F.lit(0)).alias("sum_wait"),
+        F.coalesce(_exact_sum(F.col("wait_seconds")), F.lit(0)).alias("sum_wait"),
         F.max("wait_seconds").alias("max_wait"),
         F.count(F.when(F.col("sla_met"), 1)).alias("n_sla"),
         F.count(F.when(F.col("status") == "abandoned", 1)).alias("n_abandoned"),
@@ -163,7 +168,7 @@ def realtime_snapshot(events: DataFrame, as_of: str | datetime, time_scale: floa
         F.count(F.when(F.col("state") == "in_call", 1)).alias("c"),
         F.count(F.when(F.col("state") == "wrap_up", 1)).alias("w"),
         F.count(F.when(is_buffer, 1)).alias("n"),
-        F.coalesce(F.sum(F.when(is_buffer, F.col("wait_seconds"))), F.lit(0)).alias("sum_wait"),
+        F.coalesce(_exact_sum(F.when(is_buffer, F.col("wait_seconds"))), F.lit(0)).alias("sum_wait"),
         F.max(F.when(is_buffer, F.col("wait_seconds"))).alias("max_wait"),
         F.count(F.when(is_buffer & F.col("sla_met"), 1)).alias("n_sla"),
         F.count(F.when(is_buffer & (F.col("status") == "abandoned"), 1)).alias("n_abandoned"))
@@ -195,7 +200,7 @@ def _buffer_figures_per_arrival(ev: DataFrame, buffer_seconds: int) -> DataFrame
     figures = own.unionByName(halo).select(
         "a_us", "_own",
         F.count(F.lit(1)).over(frame).alias("n"),
-        F.sum("wait_seconds").over(frame).alias("sum_wait"),
+        _exact_sum(F.col("wait_seconds")).over(frame).alias("sum_wait"),
         F.max("wait_seconds").over(frame).alias("max_wait"),
         F.count(F.when(F.col("sla_met"), 1)).over(frame).alias("n_sla"),
         F.count(F.when(F.col("status") == "abandoned", 1)).over(frame).alias("n_abandoned"))
@@ -229,8 +234,9 @@ def _ceil_second(us: Column) -> Column:
 
 def _state_deltas(ev: DataFrame, time_scale: float, bucket_seconds: int) -> DataFrame:
     """(second, d_call, d_wrap): +1/-1 where agents enter and leave each state."""
-    agents = _next_arrival_per_agent(
-        ev.filter((F.col("agent_id") != "") & ~F.col("status").isin(FREE_STATUSES)), bucket_seconds)
+    # Any later event ends a state, also one that leaves the agent free.
+    agents = _next_arrival_per_agent(ev.filter(F.col("agent_id") != ""), bucket_seconds).filter(
+        ~F.col("status").isin(FREE_STATUSES))
     start = F.col("a_us").cast("double")
     talk_end = start + F.col("talk_seconds").cast("double") * F.lit(_US / float(time_scale))
     busy_end = start + (F.col("talk_seconds") + F.col("wrap_up_seconds")).cast("double") * F.lit(

@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import dimensions
 from ..session import checkpointer, job_dir
 from ..sources.tables import read_table
+from ..sources.versions import write_version
 
 
 def run_seed_queues(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Seed the queue table from the requests and write the result."""
     seeded = dimensions.seed_queues(read_table(spark, folder, "queues"),
                                     read_table(spark, folder, "queue_requests"))
-    path = out or job_dir(spark, "queues")
-    seeded.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_version(seeded, out or job_dir(spark, "queues"))
 
 
 def run_upsert_agents(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -23,13 +22,10 @@ def run_upsert_agents(spark: SparkSession, folder: str, out: str | None = None)
     result = dimensions.upsert_agents(read_table(spark, folder, "agents"),
                                       read_table(spark, folder, "agent_updates"),
                                       checkpoint=checkpointer(spark))
-    path = out or job_dir(spark, "agents")
-    result.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
-    clashes = dimensions.duplicate_emails(written).limit(1).count()
-    if clashes:
-        raise ValueError("agent directory holds an email twice after the upsert")
-    return written
+    result = checkpointer(spark)(result)
+    if not dimensions.duplicate_emails(result).isEmpty():
+        raise ValueError("agent directory would hold an email twice after the upsert")
+    return write_version(result, out or job_dir(spark, "agents"))
 
 
 def run_agent_update_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,29 +8,36 @@ from ..operators import kpis, store
 from ..plans.kpi import KPI_AS_OF
 from ..session import job_dir
 from ..sources.tables import read_table
+from ..sources.versions import read_version, write_version
+
+
+def _stored_metrics(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    stored = read_version(spark, path)
+    return read_table(spark, folder, "metric_history") if stored is None else stored
 
 
 def run_expire_metrics(spark: SparkSession, folder: str, as_of: str = KPI_AS_OF,
                        out: str | None = None) -> DataFrame:
-    """Write the metric store without the rows older than the retention period."""
-    kept = store.expire_metrics(read_table(spark, folder, "metric_history"), as_of)
+    """Write the metric store without the rows older than the retention period.
+
+    ``out`` is a store that earlier runs have written; the first run starts
+    from ``metric_history``.
+    """
     path = out or job_dir(spark, "metric-store")
-    kept.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_version(store.expire_metrics(_stored_metrics(spark, folder, path), as_of), path)
 
 
 def run_kpi_snapshot_job(spark: SparkSession, folder: str, as_of: str = KPI_AS_OF,
                          out: str | None = None) -> DataFrame:
     """One analyser run at T: snapshot, add to the store all or nothing, expire.
 
-    The new store is written by one Spark job and becomes visible only when
-    the job commits, so readers never see half a snapshot.
+    Runs with the same ``out`` extend one store; the first one starts from
+    ``metric_history``.  The new store is written by one Spark job and becomes
+    visible only when the job commits, so readers never see half a snapshot.
     """
     snapshot = kpis.metrics_snapshot(read_table(spark, folder, "call_history"), as_of)
-    new_store = store.add_snapshot(read_table(spark, folder, "metric_history"), snapshot, as_of)
     path = out or job_dir(spark, "metric-store")
-    new_store.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_version(store.add_snapshot(_stored_metrics(spark, folder, path), snapshot, as_of), path)
 
 
 EXPIRE_METRICS_SQL = """

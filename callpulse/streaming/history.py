@@ -20,19 +20,10 @@ from pyspark.sql import functions as F
 
 from ..functions.sizing import BROADCAST_ROW_LIMIT
 from ..operators import ingest
-from ..schemas import CALL_COLUMNS, MESSAGE_SCHEMA
+from ..schemas import CALL_COLUMNS, CALL_SCHEMA, MESSAGE_SCHEMA
 from ..session import job_dir
 from ..sources.streams import table_stream
-from ..sources.tables import read_table
-
-
-def _read_or_empty(spark: SparkSession, path: str, columns: list[str], ddl: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select(*columns)
-    except Exception as missing:
-        if "PATH_NOT_FOUND" not in str(missing) and "Path does not exist" not in str(missing):
-            raise
-        return spark.createDataFrame([], ddl)
+from ..sources.tables import read_table, read_written
 
 
 def _ingest_batch(spark: SparkSession, folder: str, out: str):
@@ -45,8 +36,7 @@ def _ingest_batch(spark: SparkSession, folder: str, out: str):
         try:
             # Calls stored by earlier batches; this batch's own earlier attempt
             # (if any) is excluded, and its partition is replaced below.
-            appended = _read_or_empty(spark, f"{out}/calls", ["call_id", "batch_id"],
-                                      "call_id string, batch_id long")
+            appended = read_written(spark, f"{out}/calls", "call_id string, batch_id long")
             stored = base_history.unionByName(
                 appended.filter(F.col("batch_id") < batch_id).select("call_id"))
             small = classified.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
@@ -81,4 +71,4 @@ def run_ingest_call_history(spark: SparkSession, folder: str, out: str | None =
     base = out or job_dir(spark, "history-ingest")
     source = table_stream(spark, folder, "call_messages", MESSAGE_SCHEMA)
     ingest_call_stream(spark, folder, source, base, f"{base}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/calls").select(*CALL_COLUMNS)
+    return read_written(spark, f"{base}/calls", CALL_SCHEMA).select(*CALL_COLUMNS)

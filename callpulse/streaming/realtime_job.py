@@ -8,7 +8,7 @@ seconds old).  The state that the per-second records need - the recent-call
 buffer and each agent's last event - is rebuilt from the landed events, so a
 restart resumes from the checkpoint with nothing held only in memory.
 
-Only a bounded slice of history is read per batch: the events that can
+The records of a batch are computed from a small part of history: the events that can
 still be in the buffer (arrived within 5 minutes of the last arrival already
 covered) plus one last event per agent, which is all the agent states need.
 Every output of a batch goes to that batch's partition and is replaced whole
@@ -26,6 +26,7 @@ from ..operators import realtime
 from ..schemas import MESSAGE_SCHEMA, REALTIME_COLUMNS
 from ..session import job_dir
 from ..sources.streams import table_stream
+from ..sources.tables import read_written
 
 EVENT_COLUMNS = ["seq", "arrived_at", "agent_id", "status", "wait_seconds", "talk_seconds",
                  "wrap_up_seconds", "sla_met"]
@@ -35,21 +36,19 @@ def _missing(err: Exception) -> bool:
     return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
 
 
+LOG_DDL = f"{realtime.REALTIME_SERIES_DDL}, batch_id bigint"
+
+
 def _publish_batch(spark: SparkSession, out: str, buffer_seconds: int):
     def publish(batch: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).cast("long").alias("batch_id")
-        (realtime.realtime_events(batch).select(tag, *EVENT_COLUMNS)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        arrived = realtime.realtime_events(batch).select(*EVENT_COLUMNS, tag)
+        (arrived.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{out}/events"))
-        events = (spark.read.parquet(f"{out}/events").filter(F.col("batch_id") <= batch_id)
+        events = (read_written(spark, f"{out}/events", arrived.schema).filter(F.col("batch_id") <= batch_id)
                   .select(*EVENT_COLUMNS).dropDuplicates(["seq"]))
-        try:
-            published = spark.read.parquet(f"{out}/log").filter(F.col("batch_id") < batch_id)
-            last_second = published.agg(F.max(F.unix_seconds("updated_at"))).first()[0]
-        except Exception as err:
-            if not _missing(err):
-                raise
-            last_second = None
+        published = read_written(spark, f"{out}/log", LOG_DDL).filter(F.col("batch_id") < batch_id)
+        last_second = published.agg(F.max(F.unix_seconds("updated_at"))).first()[0]
         if last_second is None:
             scope = events
             start = None
@@ -70,7 +69,7 @@ def _publish_batch(spark: SparkSession, out: str, buffer_seconds: int):
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{out}/log"))
         # The newest record is read back from the written log, not recomputed.
-        written = spark.read.parquet(f"{out}/log").filter(F.col("batch_id") == batch_id)
+        written = read_written(spark, f"{out}/log", LOG_DDL).filter(F.col("batch_id") == batch_id)
         newest = written.orderBy(F.col("updated_at").desc()).limit(1).select(*REALTIME_COLUMNS)
         newest.write.mode("overwrite").parquet(f"{out}/current/batch={batch_id}")
 
@@ -93,7 +92,7 @@ def run_realtime_snapshot_job(spark: SparkSession, folder: str, out: str | None
     base = out or job_dir(spark, "realtime")
     source = table_stream(spark, folder, "call_messages", MESSAGE_SCHEMA)
     realtime_stream(spark, source, base, f"{base}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/log").select(*REALTIME_COLUMNS)
+    return read_written(spark, f"{base}/log", LOG_DDL).select(*REALTIME_COLUMNS)
 
 
 def _tick_batch(spark: SparkSession, out: str, buffer_seconds: int):

@@ -94,3 +94,16 @@ def test_pipeline_on_dirty_rows(spark):
                for r in ingest.reject_summary(classified, ingest.dedupe_calls(classified, stored)).collect()}
     assert summary == {("validate", "call_type"): 1, ("validate", "customer_rating"): 1,
                        ("reference", "queue"): 1, ("decode", ""): 1, ("duplicate", ""): 1}
+
+
+def test_odd_values_among_undecodable_rows(spark):
+    # Made-up payloads: half a surrogate pair, a number beyond any float, and whole numbers at the limits.
+    payloads = ['{"call_id": "\\ud800x"}', '{"sentiment_score": ' + "9" * 321 + "}", '{"wait_seconds": 9007199254740993}',
+                '{"wait_seconds": 9223372036854775807}', "junk"]
+    rows = [(k, "key", text, None, 0) for k, text in enumerate(payloads)]
+    messages = spark.createDataFrame(rows, "seq long, msg_key string, payload string, arrived_at timestamp, source_partition int")
+    found = {r.seq: r for r in ingest.decode_messages(messages).select(
+        "seq", "decoded", "call_id", "wait_seconds").collect()}
+    assert [found[k].decoded for k in range(5)] == [True, False, True, True, False]
+    assert found[0].call_id == "�x"
+    assert (found[2].wait_seconds, found[3].wait_seconds) == (9007199254740993, 2**63 - 1)

@@ -18,7 +18,8 @@ def test_empty_store_defaults(spark):
     assert all(r.values == {n: 0.0 for n in KPI_NAMES} for r in nested)
     report = reads.kpi_report(empty).collect()
     assert [r.name for r in sorted(report, key=lambda r: r.position)] == KPI_NAMES
-    assert all(r.value_2m == "-" and r.value_10m == "-" for r in report)
+    shown = {r.name: (r.value_2m, r.value_10m) for r in report}
+    assert shown["calls_count"] == ("0", "0") and shown["avg_sentiment"] == ("0.00", "0.00")
     assert reads.nest_queue_metrics(empty).count() == 0
 
 

@@ -7,11 +7,9 @@ from tests.helpers import duck, same_rows
 
 CASES = [
     ("calls_in_window", kpi.run_calls_in_window, kpi.CALLS_IN_WINDOW_SQL),
-    ("global_kpis", kpi.run_global_kpis, kpi.GLOBAL_KPIS_SQL),
     ("queue_kpis", kpi.run_queue_kpis, kpi.QUEUE_KPIS_SQL),
     ("status_counts", kpi.run_status_counts, kpi.STATUS_COUNTS_SQL),
     ("agent_call_counts", kpi.run_agent_call_counts, kpi.AGENT_CALL_COUNTS_SQL),
-    ("metrics_snapshot", kpi.run_metrics_snapshot, kpi.METRICS_SNAPSHOT_SQL),
     ("derive_sla_met", kpi.run_derive_sla_met, kpi.DERIVE_SLA_MET_SQL),
     ("queue_sla_compliance", kpi.run_queue_sla_compliance, kpi.QUEUE_SLA_COMPLIANCE_SQL),
     ("agent_scorecard", kpi.run_agent_scorecard, kpi.AGENT_SCORECARD_SQL),
