@@ -8,6 +8,8 @@ the links.  One line of each component stays, the first in the corpus.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -63,9 +65,16 @@ def signatures(text: str, min_chars: int) -> list[tuple[int, int, np.ndarray]]:
     return list(zip(chosen.tolist(), numbers, signed(np.ascontiguousarray(keys.T))))
 
 
+@lru_cache(4096)
+def _shingle_set(line: str) -> np.ndarray:
+    return np.unique(_shingles(_codes(line)))
+
+
 def similar(one: str, other: str, percent: int) -> bool:
     """Whether the shingle sets of two lines overlap in ``percent`` of their union."""
-    one, other = np.unique(_shingles(_codes(one))), np.unique(_shingles(_codes(other)))
+    one, other = _shingle_set(one), _shingle_set(other)
+    if 100 * min(len(one), len(other)) < percent * max(len(one), len(other)):
+        return False
     both = len(np.intersect1d(one, other, assume_unique=True))
     return 100 * both >= percent * (len(one) + len(other) - both)
 
