@@ -17,6 +17,7 @@ TABLES = (
     "agents",
     "agent_updates",
     "call_history",
+    "call_arrivals",
     "call_messages",
     "event_batches",
     "metric_history",

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("queues", "queue_requests", "agents", "agent_updates", "call_history",
+TABLES = ("queues", "queue_requests", "agents", "agent_updates", "call_history", "call_arrivals",
           "call_messages", "event_batches", "metric_history", "live_snapshots")
 
 

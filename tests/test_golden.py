@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from callpulse.operators import kpis, realtime
+from callpulse.operators import history_reports, kpis, realtime
 from callpulse.operators.encode import encode_call_events
 from callpulse.operators.ingest import decode_messages
 
@@ -76,3 +76,13 @@ def test_realtime_record(spark, calls):
     assert (record.avg_wait_sec, record.longest_wait_sec, record.calls_per_minute) == (25, 46, 0)
     assert record.service_level == pytest.approx(50) and record.abandonment_rate == pytest.approx(25)
     assert decode_messages(messages).filter("decoded").count() == 6
+
+
+def test_daily_report_totals(calls):
+    rows = {(str(r.day), r.queue_id): r for r in history_reports.daily_service_report(calls).collect()}
+    total = rows[("None", None)]
+    assert set(rows) == {(day, queue) for day in ("2024-01-01", "None")
+                         for queue in ("support", "sales", "billing", "vip", None)}
+    assert (total.calls_count, rows[("2024-01-01", "support")].calls_count) == (6, 2)
+    assert total.avg_wait_seconds == pytest.approx(19) and total.fcr_rate == pytest.approx(100)
+    assert history_reports.daily_service_report(calls.limit(0)).count() == 0

@@ -2,7 +2,7 @@
 
 import pytest
 
-from callpulse.plans import dimensions, kpi, reads, realtime, series, store
+from callpulse.plans import dimensions, history_reports, kpi, reads, realtime, series, store
 from tests.helpers import duck, same_rows
 
 CASES = [
@@ -32,6 +32,9 @@ CASES = [
     ("kpi_series_restated", series.run_kpi_series_restated, series.KPI_SERIES_RESTATED_SQL),
     ("kpi_series_as_seen", series.run_kpi_series_as_seen, series.KPI_SERIES_AS_SEEN_SQL),
     ("expire_metrics", store.run_expire_metrics, store.EXPIRE_METRICS_SQL),
+    ("queue_wait_distribution", history_reports.run_queue_wait_distribution,
+     history_reports.QUEUE_WAIT_DISTRIBUTION_SQL),
+    ("ingest_latency", history_reports.run_ingest_latency, history_reports.INGEST_LATENCY_SQL),
     ("active_agents", dimensions.run_active_agents, dimensions.ACTIVE_AGENTS_SQL),
     ("active_queues", dimensions.run_active_queues, dimensions.ACTIVE_QUEUES_SQL),
 ]
