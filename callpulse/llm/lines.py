@@ -1,32 +1,41 @@
 """Lines that nearly repeat another line of the corpus.
 
 Lines are compared as sets of five-character shingles.  MinHash signatures, cut
-into bands, bring similar lines together; each is compared exactly with the
-one or two lines chosen for its bands; distributed union-find joins
+into bands, bring similar lines together; the sets of lines that share a band
+are compared exactly, large groups in blocks; distributed union-find joins
 the links.  One line of each component stays, the first in the corpus.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .groups import candidate_groups, dealt_blocks, similar_links
 from .storage import saved
 from .text import list_batches, mix, signed
 
 SHINGLE = 5
-BANDS = 8
-ROWS = 3
 
-_rng = np.random.default_rng(5)
-_SCALES = _rng.integers(1, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
-_SHIFTS = _rng.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
+# A signature holds the least hash in each of 64 parts of the hash space, and bands use the first 40.
+PARTS = 64
+BANDS = 10
+ROWS = 4
+
+# Of the parities of two signatures about a tenth differ at similarity 0.8.
+MAX_SIGN_BITS = 18
+
+# Characters hashed at once, so that the working arrays stay in the processor's cache.
+CHUNK_CHARS = 1 << 16
+GROUP_BLOCK = 1000
+
+_EMPTY = np.uint32(2**32 - 1)
 
 
 def _codes(text: str) -> np.ndarray:
@@ -35,75 +44,134 @@ def _codes(text: str) -> np.ndarray:
 
 def _shingles(codes: np.ndarray) -> np.ndarray:
     """Hash of each run of five characters."""
-    joined = codes[: len(codes) - SHINGLE + 1].astype(np.uint64)
+    count = max(0, len(codes) - SHINGLE + 1)
+    joined = codes[:count].astype(np.uint64)
     for k in range(1, SHINGLE):
-        joined = joined * np.uint64(0x100000001B3) + codes[k : len(codes) - SHINGLE + 1 + k]
+        joined = joined * np.uint64(0x100000001B3) + codes[k : count + k]
     return mix(joined)
 
 
-def signatures(text: str, min_chars: int) -> list[tuple[int, int, np.ndarray]]:
-    """Number, hash and band keys of each line with at least ``min_chars`` characters."""
-    text = text.lower()
-    lines = text.split("\n")
-    sizes = np.array([len(line) for line in lines])
-    chosen = np.flatnonzero(sizes >= min_chars)
-    if not len(chosen):
-        return []
-    starts = (np.cumsum(sizes + 1) - sizes - 1)[chosen]
-    counts = sizes[chosen] - SHINGLE + 1
-    firsts = np.cumsum(counts) - counts
-    places = np.arange(counts.sum()) + np.repeat(starts - firsts, counts)
-    hashes = (_shingles(_codes(text))[places] >> np.uint64(32)).astype(np.uint32)
-    keys = np.empty((BANDS, len(chosen)), np.uint64)
-    for band in range(BANDS):
-        key = np.full(len(chosen), band, np.uint64)
-        for row in range(band * ROWS, band * ROWS + ROWS):
-            least = np.minimum.reduceat(hashes * _SCALES[row] + _SHIFTS[row], firsts)
-            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + least)
-        keys[band] = key
-    numbers = [xxhash.xxh3_64_intdigest(lines[k].encode()) - 2**63 for k in chosen]
-    return list(zip(chosen.tolist(), numbers, signed(np.ascontiguousarray(keys.T))))
-
-
-@lru_cache(4096)
-def _shingle_set(line: str) -> np.ndarray:
-    return np.unique(_shingles(_codes(line)))
-
-
-def similar(one: str, other: str, percent: int) -> bool:
-    """Whether the shingle sets of two lines overlap in ``percent`` of their union."""
-    one, other = _shingle_set(one), _shingle_set(other)
-    if 100 * min(len(one), len(other)) < percent * max(len(one), len(other)):
-        return False
-    both = len(np.intersect1d(one, other, assume_unique=True))
-    return 100 * both >= percent * (len(one) + len(other) - both)
-
-
-def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Texts of wanted lines (``line``, ``doc_id``, ``number``): ``line`` and ``text``."""
-    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("number", "line")).alias("lines"))
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(lists, "doc_id")
-    schema = pa.schema([("line", pa.int64()), ("text", pa.string())])
+def signatures(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys and parities of the signatures of lines, each of ``SHINGLE`` characters or more."""
+    inside = np.zeros(len(codes) + 1, np.int32)
+    inside[starts] = 1
+    line = np.cumsum(inside[:-1]) - 1
+    inside[ends - SHINGLE + 1] -= 1
+    places = np.flatnonzero(np.cumsum(inside[:-1]))
+    hashes = _shingles(codes)[places]
+    parts = np.full(len(starts) * PARTS, _EMPTY)
+    np.minimum.at(parts, line[places] * PARTS + (hashes >> np.uint64(58)).view(np.int64), hashes.astype(np.uint32))
+    parts = parts.reshape(-1, PARTS)
+    filled = parts != _EMPTY
+    parity = np.packbits((parts & np.uint32(1)).astype(bool) & filled, axis=1).view(np.int64).reshape(-1)
+
+    # An empty part takes the value of the next filled one.
+    after = np.where(np.hstack((filled, filled)), np.arange(2 * PARTS), 2 * PARTS)
+    after = np.minimum.accumulate(after[:, ::-1], axis=1)[:, ::-1][:, :PARTS] % PARTS
+    rows = np.take_along_axis(parts, after, axis=1)[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS).astype(np.uint64)
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
+    for row in range(ROWS):
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, row])
+    return signed(keys), parity
+
+
+def _chunks(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
+    """Texts in lower case, some at a time, each time with the number of the first."""
+    first, size, kept = 0, 0, []
+    for number, text in enumerate(texts):
+        kept.append((text or "").lower())
+        size += len(kept[-1])
+        if size >= CHUNK_CHARS:
+            yield first, kept
+            first, size, kept = number + 1, 0, []
+    if kept:
+        yield first, kept
+
+
+def _read_lines(batch: pa.RecordBatch, min_chars: int) -> pa.RecordBatch:
+    """Lines of the texts of a batch (``doc_id``, ``version``, ``text``), with band keys and parities."""
+    texts, numbers, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], []
+    keys, parities = [np.zeros((0, BANDS), np.int64)], [np.zeros(0, np.int64)]
+    for first, chunk in _chunks(batch.column(2).to_pylist()):
+        joined = "\n".join(chunk)
+        codes = _codes(joined)
+        ends = np.append(np.flatnonzero(codes == 10), len(codes))
+        starts = np.append(0, ends[:-1] + 1)
+        lines_before = np.cumsum([0] + [text.count("\n") + 1 for text in chunk])
+        chosen = np.flatnonzero(ends - starts >= max(min_chars, SHINGLE))
+        if not len(chosen):
+            continue
+        owner = np.searchsorted(lines_before, chosen, "right") - 1
+        texts.append(owner + first)
+        numbers.append((chosen - lines_before[owner]).astype(np.int32))
+        starts, ends = starts[chosen], ends[chosen]
+        hashes.extend(line_hash(joined[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
+        key, parity = signatures(codes, starts, ends)
+        keys.append(key)
+        parities.append(parity)
+    owners = pa.array(np.concatenate(texts))
+    offsets = pa.array(np.arange(len(owners) + 1, dtype=np.int32) * BANDS)
+    return pa.RecordBatch.from_arrays(
+        [batch.column(0).take(owners), batch.column(1).take(owners), pa.array(np.concatenate(numbers)),
+         pa.array(hashes, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys).reshape(-1))),
+         pa.array(np.concatenate(parities))], names=["doc_id", "version", "number", "line", "keys", "sign"])
+
+
+def line_hash(line: str) -> int:
+    return xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) - 2**63
+
+
+def _line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Texts of wanted lines (``node``, ``doc_id``, ``version``, ``number``): ``node`` and ``line_text``."""
+    lists = wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("number", "node")).alias("lines"))
+    found = texts.join(lists.withColumnsRenamed({"doc_id": "_id", "version": "_version"}),
+                       F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")))
+    schema = pa.schema([("node", pa.int64()), ("line_text", pa.string())])
 
     def pick(batches):
         for batch in batches:
             rows = []
             for text, places in zip(*(column.to_pylist() for column in batch.columns)):
-                split = (text or "").lower().split("\n")
-                rows.extend((p["line"], split[p["number"]]) for p in places if p["number"] < len(split))
+                split = text.lower().split("\n")
+                rows.extend((p["node"], split[p["number"]]) for p in places)
             yield from list_batches(iter(rows), schema)
 
-    rows = found.select("text", "lines").mapInArrow(pick, "line long, text string")
-    return rows.groupBy("line").agg(F.max("text").alias("text"))
+    # Repeated rows bring their lines again.
+    return found.select("text", "lines").mapInArrow(pick, "node long, line_text string").dropDuplicates(["node"])
+
+
+def _links(texts: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """Links that join all similar lines: candidates by bands, then exact comparison within their groups."""
+    groups = candidate_groups(
+        distinct.select(F.explode("keys").alias("key"), F.col("line").alias("node")),
+        distinct.select(F.col("line").alias("node"), "sign"),
+        lambda x, y: F.bit_count(x.sign.bitwiseXOR(y.sign)) <= MAX_SIGN_BITS)
+    wanted = groups.select("node").distinct().join(distinct.select(F.col("line").alias("node"), "first.*"), "node")
+    members = dealt_blocks(groups, GROUP_BLOCK).join(_line_texts(texts, wanted), "node")
+    members = members.groupBy("leader", "low", "high").agg(F.collect_list(F.struct(
+        "node", (F.col("block") != F.col("low")).alias("half"), "line_text")).alias("members")).where("size(members) > 1")
+
+    def compare(batches):
+        schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+        for batch in batches:
+            yield from list_batches((link for group in batch.column(0) for link in links_of(group.values)), schema)
+
+    def links_of(group: pa.StructArray) -> list[tuple[int, int]]:
+        nodes, half, lines = group.flatten()
+        sets = [np.unique(_shingles(_codes(line))) for line in lines.to_pylist()]
+        return similar_links(nodes.to_numpy(), sets, half.to_numpy(zero_copy_only=False), percent)
+
+    return members.select("members").mapInArrow(compare, "a long, b long")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 20) -> DataFrame:
     """Lines of every text that repeat an earlier line, exactly or nearly.
 
     ``docs`` needs ``doc_id`` and ``text``.  Lines are compared without case;
-    shorter ones than ``min_chars`` characters are layout and always stay.  Two
-    lines are linked when their shingle sets overlap in ``percent`` per cent of
-    the union.  The first line of a component, by ``doc_id`` and place, stays.
+    shorter ones than ``min_chars`` characters are layout and always stay, as do
+    those without a whole shingle.  Two lines are linked when their shingle sets
+    overlap in ``percent`` per cent of the union.  The first line of a component,
+    by ``doc_id`` and place, stays.
 
     Returns ``doc_id``, ``n_lines`` (lines compared), ``n_repeated`` and
     ``repeated``, the numbers of the repeated lines, counted from zero, in
@@ -111,47 +179,28 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 20) -> D
     short texts have no lines to compare.  A null ``doc_id`` comes after all
     others.  Other columns are ignored.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("number", pa.int32()),
-                        ("line", pa.int64()), ("keys", pa.list_(pa.int64()))])
-
-    def read(batches):
-        for batch in batches:
-            columns = [column.to_pylist() for column in batch.columns]
-            yield from list_batches(((doc_id, version, *found) for doc_id, version, text in zip(*columns)
-                                     for found in signatures(text or "", min_chars)), schema, 5000)
-
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
-    lines = saved(texts.mapInArrow(read, "doc_id long, version long, number int, line long, keys array<long>"), "lines")
+    texts = texts.where("text is not null")
+    lines = saved(texts.mapInArrow(
+        lambda batches: (_read_lines(batch, min_chars) for batch in batches),
+        "doc_id long, version long, number int, line long, keys array<long>, sign long"), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "version", "number")
-    distinct = saved(lines.groupBy("line").agg(F.min(place).alias("first"), F.first("keys").alias("keys")), "distinct")
-
-    # In each band the line with the least hash speaks for the others; every other band uses other hashes.
-    banded = distinct.select("line", F.posexplode("keys").alias("band", "key")).select(
-        "key", F.struct(F.xxhash64("line", F.col("band") % 2).alias("order"), "line").alias("member"))
-    pairs = saved(banded.selectExpr("member.line as a", "(min(member) over (partition by key)).line as b")
-                  .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-                  "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(distinct, "line")
-    wanted = saved(_line_texts(docs, wanted.select("line", "first.doc_id", "first.number")), "texts")
-
-    def verify(batches):
-        for batch in batches:
-            one, other = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            good = pa.array([similar(x, y, percent) for x, y in zip(one, other)], pa.bool_())
-            yield batch.select([0, 1]).filter(good)
-
-    links = (pairs.join(wanted.withColumnsRenamed({"line": "a", "text": "one"}), "a")
-             .join(wanted.withColumnsRenamed({"line": "b", "text": "other"}), "b")
-             .select("a", "b", "one", "other").mapInArrow(verify, "a long, b long"))
-    roots = connected_components(links).withColumnRenamed("node", "line")
-    rooted = distinct.select("line", "first").join(roots, "line", "left").withColumn("root", F.coalesce("root", "line"))
-    first = F.min("first").over(Window.partitionBy("root"))
-    keepers = rooted.select("line", first.alias("first"))
-    judged = lines.select("doc_id", "version", "number", "line").distinct().join(keepers, "line").withColumn(
-        "again", ~place.eqNullSafe(F.col("first")))
+    distinct = saved(lines.groupBy("line").agg(
+        F.min(place).alias("first"), F.first("keys").alias("keys"), F.first("sign").alias("sign"),
+        F.count("*").alias("times")), "distinct")
+    roots = connected_components(_links(texts, distinct, percent)).withColumnRenamed("node", "line")
+
+    # Only lines that occur again or have links can go; all others need no keeper.
+    linked = roots.union(roots.select("root", "root").distinct()).join(distinct.select("line", "first"), "line")
+    keepers = linked.select("line", "root").join(linked.groupBy("root").agg(F.min("first").alias("keeper")), "root")
+    marks = (distinct.select("line", "first", "times").join(keepers.select("line", "keeper"), "line", "left")
+             .where("times > 1 or keeper is not null").select("line", F.coalesce("keeper", "first").alias("keeper")))
+    judged = lines.select("line", "doc_id", "version", "number").join(marks, "line", "left").withColumn(
+        "again", F.col("keeper").isNotNull() & ~place.eqNullSafe(F.col("keeper")))
     found = judged.groupBy("doc_id", "version").agg(
-        F.count("*").alias("n_lines"), F.array_sort(F.collect_list(F.when(F.col("again"), F.col("number")))).alias("repeated"))
-    return found.select("doc_id", "version", "n_lines", F.size("repeated").cast("long").alias("n_repeated"), "repeated")
+        F.collect_set("number").alias("numbers"), F.collect_set(F.when(F.col("again"), F.col("number"))).alias("repeated"))
+    return found.select("doc_id", "version", F.size("numbers").cast("long").alias("n_lines"),
+                        F.size("repeated").cast("long").alias("n_repeated"), F.array_sort("repeated").alias("repeated"))
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 20) -> DataFrame:

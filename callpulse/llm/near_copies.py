@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .groups import candidate_groups, dealt_blocks, similar_links
 from .storage import saved
 from .text import (LOWER_ASCII, as_bytes, byte_column, list_batches, mix, shingle_set, signed, word_hashes)
 
 SKETCH_CELLS = 1 << 20
 SKETCH_BLOCK = 1 << 14
-SMALL_BUCKET = 64
 GROUP_BLOCK = 1500
 
 # Of the 64 sign bits of two sets, those that differ are at most about a
@@ -129,62 +129,11 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _groups(profiles: DataFrame, percent: int) -> DataFrame:
     """Pairs (leader, node): sets that may be similar have a leader in common."""
-    keys = profiles.where("node is not null").select(F.explode("keys").alias("key"), "node")
-    shared = keys.selectExpr(
-        "key", "node", "min(node) over (partition by key) as leader", "max(node) over (partition by key) as last",
-        "count(*) over (partition by key) as members").where("leader != last")
-    shared = saved(shared.select("key", "node", "leader", "members"), "shared")
-    info = profiles.where("node is not null").groupBy("node").agg(F.first("size").alias("size"),
-                                                                 F.first("sign").alias("sign"))
-    member = F.struct("node", "size", "sign")
-    small = (shared.where(F.col("members") <= SMALL_BUCKET).join(info, "node")
-             .groupBy("key").agg(F.min("leader").alias("leader"), F.collect_set(member).alias("bucket")))
-
-    def similar(x, y):
-        return ((x.node != y.node) & (100 * F.least(x.size, y.size) >= percent * F.greatest(x.size, y.size))
-                & (F.bit_count(x.sign.bitwiseXOR(y.sign)) <= MAX_SIGN_BITS))
-
-    small = small.select("leader", F.explode(F.filter(
-        "bucket", lambda x: F.exists("bucket", lambda y: similar(x, y)))).alias("member")).select("leader", "member.node")
-    large = shared.where(F.col("members") > SMALL_BUCKET).select("leader", "node")
-    return saved(small.union(large).distinct(), "groups")
-
-
-def _similar_links(nodes: np.ndarray, sets: list[np.ndarray], half: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that join the similar sets of one group; ``half`` tells which block a set is from."""
-    sizes = np.array([len(s) for s in sets])
-    _, columns = np.unique(np.concatenate(sets), return_inverse=True)
-    often = np.bincount(columns) > 1
-    numbers = np.cumsum(often) - 1
-    rows = np.repeat(np.arange(len(sets)), sizes)
-    keep = often[columns]
-    rows, columns = rows[keep], numbers[columns[keep]]
-    overlap = np.zeros((len(sets), len(sets)), np.float32)
-    width = int(often.sum())
-    step = min(width, max(1, (1 << 24) // len(sets))) or 1
-    for low in range(0, width, step):
-        table = np.zeros((len(sets), step), np.float32)
-        part = (columns >= low) & (columns < low + step)
-        table[rows[part], columns[part] - low] = 1
-        overlap += table @ table.T
-    union = sizes[:, None] + sizes[None, :] - overlap
-    linked = 100 * overlap.astype(np.int64) >= percent * union.astype(np.int64)
-    if half.any() and not half.all():
-        linked &= half[:, None] != half[None, :]
-    left = np.ones(len(sets), bool)
-    links = []
-    for start in range(len(sets)):
-        if not left[start]:
-            continue
-        left[start] = False
-        edge = [start]
-        while edge:
-            at = edge.pop()
-            found = np.flatnonzero(linked[at] & left)
-            left[found] = False
-            edge.extend(found)
-            links.extend((int(nodes[at]), int(nodes[other])) for other in found)
-    return links
+    known = profiles.where("node is not null")
+    info = known.groupBy("node").agg(F.first("size").alias("size"), F.first("sign").alias("sign"))
+    return candidate_groups(known.select(F.explode("keys").alias("key"), "node"), info, lambda x, y: (
+        (100 * F.least(x.size, y.size) >= percent * F.greatest(x.size, y.size))
+        & (F.bit_count(x.sign.bitwiseXOR(y.sign)) <= MAX_SIGN_BITS)))
 
 
 def _links(docs: DataFrame, profiles: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
@@ -201,20 +150,16 @@ def _links(docs: DataFrame, profiles: DataFrame, groups: DataFrame, words: int,
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = chosen.join(texts, "doc_id").select("node", "text").mapInArrow(load, "node long, shingles binary")
-    blocks = groups.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_BLOCK).cast("int").alias("blocks"))
-    dealt = groups.join(blocks, "leader").withColumn("block", F.expr("pmod(hash(node), blocks)"))
-    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
-        "leader", "node", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         if len(group) < 2:
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
         half = (group["block"] != group["low"]).to_numpy()
-        links = _similar_links(group["node"].to_numpy(), sets, half, percent)
+        links = similar_links(group["node"].to_numpy(), sets, half, percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return (dealt.join(sets, "node").groupBy("leader", "low", "high")
+    return (dealt_blocks(groups, GROUP_BLOCK).join(sets, "node").groupBy("leader", "low", "high")
             .applyInPandas(compare, "a long, b long"))
 
 

@@ -120,6 +120,37 @@ def test_repeated_lines_keep_the_first(spark):
     assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}[2] == "short"
 
 
+def test_repeated_lines_match_all_pairs(spark, monkeypatch):
+    chooser = random.Random(11)
+    made = []
+    for _ in range(40):
+        line = made_text(chooser.random(), chooser.randint(4, 20))
+        for _ in range(chooser.randint(1, 8)):
+            made.append(line)
+            words = line.split()
+            words[chooser.randrange(len(words))] = chooser.choice(WORDS)
+            line = " ".join(words)
+    chooser.shuffle(made)
+    rows = [(k, "\n".join(made[k * 5 : k * 5 + 5])) for k in range(-(-len(made) // 5))]
+    sets = [{line[k : k + 5] for k in range(len(line) - 4)} for line in made]
+    label = list(range(len(made)))
+    for _ in range(12):
+        for i, one in enumerate(sets):
+            for j, other in enumerate(sets):
+                if 100 * len(one & other) >= 80 * len(one | other):
+                    label[i] = label[j] = min(label[i], label[j])
+    expected = {k: [i - k * 5 for i in range(k * 5, min(k * 5 + 5, len(made))) if label[i] != i] for k, _ in rows}
+    assert sum(map(len, expected.values())) > 50
+    # Repeated rows, equal ids with other texts and null ids change nothing of the others.
+    rows += [rows[0], (0, None), (None, "a line of a document that has no number at all"),
+             (None, "a line of a document that has no number at all.")]
+    for block in (lines.GROUP_BLOCK, 2):
+        monkeypatch.setattr(lines, "GROUP_BLOCK", block)
+        found = lines.repeated_lines(frame(spark, rows)).collect()
+        assert {r.doc_id: r.repeated for r in found if r.doc_id is not None} == expected
+        assert sorted(r.n_repeated for r in found if r.doc_id is None) == [0, 1]
+
+
 def test_article_text_without_template(spark):
     shell = ("<html><head><title>t</title></head><body><nav>menu</nav><div class='x1'>Site-wide offer &amp; more</div>{}"
              "<footer>end</footer></body></html>")
