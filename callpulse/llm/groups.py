@@ -46,6 +46,10 @@ def dealt_blocks(groups: DataFrame, size: int) -> DataFrame:
 
 def similar_links(nodes: np.ndarray, sets: list[np.ndarray], half: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that join the similar sets of one group; ``half`` tells which block a set is from."""
+    if len(sets) == 2:
+        both = len(np.intersect1d(*sets, assume_unique=True))
+        union = len(sets[0]) + len(sets[1]) - both
+        return [(int(nodes[0]), int(nodes[1]))] if 100 * both >= percent * union else []
     sizes = np.array([len(s) for s in sets])
     _, columns = np.unique(np.concatenate(sets), return_inverse=True)
     often = np.bincount(columns) > 1

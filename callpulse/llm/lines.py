@@ -29,7 +29,7 @@ BANDS = 10
 ROWS = 4
 
 # Of the parities of two signatures about a tenth differ at similarity 0.8.
-MAX_SIGN_BITS = 18
+MAX_SIGN_BITS = 16
 
 # Characters hashed at once, so that the working arrays stay in the processor's cache.
 CHUNK_CHARS = 1 << 16
