@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.decode import RAW_EVENT_TYPE, decode_body_raw, decode_event_column, typed_fields
+from ..functions.decode import RAW_EVENT_TYPE, decode_body_raw, decode_event_raw, typed_fields
 from ..functions.sizing import broadcast_if_small
 from ..schemas import INT_FIELDS
 
@@ -46,25 +46,28 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """(seq, arrived_at, payload, decoded, 21 event fields) per distinct seq."""
-    ev = decode_event_column(F.col("payload"))
     return (distinct_messages(messages.select("seq", "arrived_at", "payload"))
-            .select("seq", "arrived_at", "payload", ev.alias("ev"))
-            .select("seq", "arrived_at", "payload", "ev.*"))
+            .select("seq", "arrived_at", "payload", decode_event_raw(F.col("payload")).alias("raw"))
+            .select("seq", "arrived_at", "payload", F.col("raw.decoded").alias("decoded"),
+                    *typed_fields(F.col("raw"))))
 
 
-def normalize_calls(decoded: DataFrame) -> DataFrame:
-    """Stored call shape of decoded events: ``queue_id``, empty optional strings NULL."""
+def _stored_shape(decoded: DataFrame) -> list[Column]:
+    """The columns of decoded events under their stored names, empty optional strings as NULL."""
     cols = []
     for name in decoded.columns:
-        if name == "decoded":
-            continue
         if name == "queue":
             cols.append(F.col("queue").alias("queue_id"))
         elif name in EMPTY_AS_NULL:
             cols.append(F.nullif(F.col(name), F.lit("")).alias(name))
         else:
             cols.append(F.col(name))
-    return decoded.filter(F.col("decoded")).select(*cols)
+    return cols
+
+
+def normalize_calls(decoded: DataFrame) -> DataFrame:
+    """Stored call shape of decoded events: ``queue_id``, empty optional strings NULL."""
+    return decoded.filter(F.col("decoded")).select(*_stored_shape(decoded)).drop("decoded")
 
 
 def _outside_int32(col: Column) -> Column:
@@ -116,11 +119,10 @@ def classify_messages(messages: DataFrame, agents: DataFrame, queues: DataFrame)
     ``passing`` (decoded, valid and referenced).
     """
     decoded = decode_messages(messages)
-    checked = check_references(validate_calls(normalize_calls(decoded)), agents, queues)
-    undecoded = decoded.filter(~F.col("decoded")).select("seq", "arrived_at", "payload")
-    out = checked.withColumn("decoded", F.lit(True)).unionByName(
-        undecoded.withColumn("decoded", F.lit(False)), allowMissingColumns=True)
-    return out.withColumn(
+    checked = check_references(validate_calls(decoded.select(*_stored_shape(decoded))), agents, queues)
+    judged = checked.withColumns({name: F.when(F.col("decoded"), F.col(name))
+                                  for name in ("reasons", "valid", "queue_ok", "agent_ok")})
+    return judged.withColumn(
         "passing", F.coalesce(F.col("decoded") & F.col("valid") & F.col("queue_ok")
                               & F.col("agent_ok"), F.lit(False)))
 

@@ -39,6 +39,30 @@ def realtime_events(messages: DataFrame) -> DataFrame:
         "wrap_up_seconds", "sla_met")
 
 
+def buffer_events(messages: DataFrame, as_of: str | datetime,
+                  buffer_seconds: int = BUFFER_SECONDS) -> DataFrame:
+    """The events that the buffer at T can hold, without decoding all that came before.
+
+    The buffer ends at the latest decodable event, so the span looked at starts
+    with two buffer lengths before the latest message and doubles until it holds
+    the whole buffer before such an event.
+    """
+    seen = messages.filter(F.col("arrived_at") <= ts_lit(as_of))
+    first, last = seen.agg(F.unix_micros(F.min("arrived_at")), F.unix_micros(F.max("arrived_at"))).first()
+    if last is None:
+        return realtime_events(seen)
+    span = 2 * buffer_seconds * _US
+    while True:
+        start = last - span
+        events = realtime_events(seen.filter(F.col("arrived_at") > F.timestamp_micros(F.lit(start))))
+        if start < first:
+            return events
+        latest = events.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
+        if latest is not None and latest - buffer_seconds * _US >= start:
+            return events
+        span *= 2
+
+
 def _arrived_by(events: DataFrame, as_of) -> DataFrame:
     return events.filter(F.col("arrived_at") <= ts_lit(as_of))
 
@@ -151,16 +175,20 @@ def agent_occupancy(events: DataFrame, as_of: str | datetime, time_scale: float
 
 def realtime_snapshot(events: DataFrame, as_of: str | datetime, time_scale: float = TIME_SCALE,
                       total_agents: int = TOTAL_AGENTS,
-                      buffer_seconds: int = BUFFER_SECONDS) -> DataFrame:
+                      buffer_seconds: int = BUFFER_SECONDS,
+                      recent: DataFrame | None = None) -> DataFrame:
     """The realtime record at T: occupancy and buffer figures in one row.
 
+    ``recent`` may hold just the events of :func:`buffer_events`, from which
+    the buffer figures are then taken.
+
     The agent states and the buffer rows are tagged and reduced by a single
     global aggregate, so the one-row result needs no join.
     """
     states = agent_states(events, as_of, time_scale).select(
         F.col("state"), F.lit(None).cast("long").alias("wait_seconds"),
         F.lit(None).cast("boolean").alias("sla_met"), F.lit(None).cast("string").alias("status"))
-    buffer = recent_calls(events, as_of, buffer_seconds).select(
+    buffer = recent_calls(events if recent is None else recent, as_of, buffer_seconds).select(
         F.lit(None).cast("string").alias("state"), "wait_seconds", "sla_met", "status")
     both = states.unionByName(buffer)
     is_buffer = F.col("state").isNull()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.timeutil import ts_lit
 from ..operators import realtime
 from ..session import checkpointer
 from ..sources.tables import read_table
@@ -12,40 +13,48 @@ from ..sources.tables import read_table
 REALTIME_AS_OF = "2026-11-05T12:00:00Z"
 
 
-def _events(spark: SparkSession, folder: str) -> DataFrame:
-    """Decodable events, saved once: the realtime operators read them several times."""
-    return checkpointer(spark)(realtime.realtime_events(read_table(spark, folder, "call_messages")))
+def _recent(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
+    """Events of the last minutes before ``as_of``: all that the buffer can hold."""
+    return realtime.buffer_events(read_table(spark, folder, "call_messages"), as_of)
+
+
+def _events(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
+    """Decodable events up to ``as_of``; later messages are neither read nor decoded."""
+    messages = read_table(spark, folder, "call_messages")
+    return realtime.realtime_events(messages.filter(messages["arrived_at"] <= ts_lit(as_of)))
 
 
 def run_recent_calls(spark: SparkSession, folder: str, as_of: str = REALTIME_AS_OF) -> DataFrame:
-    return realtime.recent_calls(_events(spark, folder), as_of)
+    return realtime.recent_calls(_recent(spark, folder, as_of), as_of)
 
 
 def run_realtime_service_metrics(spark: SparkSession, folder: str,
                                  as_of: str = REALTIME_AS_OF) -> DataFrame:
-    return realtime.realtime_service_metrics(_events(spark, folder), as_of)
+    return realtime.realtime_service_metrics(_recent(spark, folder, as_of), as_of)
 
 
 def run_agent_last_event(spark: SparkSession, folder: str, as_of: str = REALTIME_AS_OF) -> DataFrame:
-    return realtime.agent_last_event(_events(spark, folder), as_of)
+    return realtime.agent_last_event(_events(spark, folder, as_of), as_of)
 
 
 def run_agent_states(spark: SparkSession, folder: str, as_of: str = REALTIME_AS_OF,
                      time_scale: float = realtime.TIME_SCALE) -> DataFrame:
-    return realtime.agent_states(_events(spark, folder), as_of, time_scale)
+    return realtime.agent_states(_events(spark, folder, as_of), as_of, time_scale)
 
 
 def run_agent_occupancy(spark: SparkSession, folder: str, as_of: str = REALTIME_AS_OF,
                         total_agents: int = realtime.TOTAL_AGENTS) -> DataFrame:
-    return realtime.agent_occupancy(_events(spark, folder), as_of, total_agents=total_agents)
+    return realtime.agent_occupancy(_events(spark, folder, as_of), as_of, total_agents=total_agents)
 
 
 def run_realtime_snapshot(spark: SparkSession, folder: str, as_of: str = REALTIME_AS_OF) -> DataFrame:
-    return realtime.realtime_snapshot(_events(spark, folder), as_of)
+    return realtime.realtime_snapshot(_events(spark, folder, as_of), as_of, recent=_recent(spark, folder, as_of))
 
 
 def run_realtime_snapshot_series(spark: SparkSession, folder: str) -> DataFrame:
-    return realtime.realtime_snapshot_series(_events(spark, folder))
+    # The series reads the events several times, so they are decoded into a saved table.
+    events = checkpointer(spark)(realtime.realtime_events(read_table(spark, folder, "call_messages")))
+    return realtime.realtime_snapshot_series(events)
 
 
 def run_current_realtime(spark: SparkSession, folder: str, as_of: str = REALTIME_AS_OF,

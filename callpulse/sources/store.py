@@ -19,7 +19,8 @@ PARTITION_COLUMN = "calculated_date"
 def write_metric_store(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write long-form metric rows, partitioned by the date of ``calculated_at``."""
     out = rows.withColumn(PARTITION_COLUMN, F.to_date("calculated_at"))
-    (out.repartition(PARTITION_COLUMN).write.mode(mode)
+    # A rebalanced day is split into several tasks and files when it is large.
+    (out.hint("rebalance", PARTITION_COLUMN).write.mode(mode)
      .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN).parquet(path))
 
 

@@ -31,15 +31,16 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: StructType
 def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """The call-event topic of a broker as (seq, msg_key, payload, arrived_at, source_partition).
 
-    Needs the Spark Kafka connector on the classpath; ``offset`` within a
-    partition stands in for the arrival sequence.
+    Needs the Spark Kafka connector on the classpath.  ``seq`` is unique and
+    follows the offsets, then the partitions: events of one key, which share a
+    partition, are in order of arrival, and no partition takes precedence.
     """
     from pyspark.sql import functions as F
 
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).option("startingOffsets", "earliest").load())
     return raw.select(
-        (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
+        (F.col("offset") * F.lit(1 << 16) + F.col("partition")).alias("seq"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("arrived_at"),

@@ -29,3 +29,20 @@ def test_series_has_no_python(spark, small_dir):
     from callpulse.sources.tables import read_table
     plan = _plan(kpi_series(read_table(spark, small_dir, "call_history"), "as_seen"))
     assert "Python" not in plan
+
+
+def test_messages_are_decoded_once(spark, small_dir):
+    from callpulse.operators import ingest
+    from callpulse.sources.tables import read_table
+    messages, agents, queues = (read_table(spark, small_dir, name) for name in ("call_messages", "agents", "queues"))
+    decoded = ingest.decode_messages(messages)
+    batches = ingest.decode_batches(read_table(spark, small_dir, "event_batches"))
+    for job in (ingest.validate_calls(ingest.normalize_calls(decoded)), ingest.classify_messages(messages, agents, queues),
+                ingest.accepted_batch_events(batches)):
+        assert job._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_realtime_time_filter_is_pushed_to_the_scan(spark, small_dir):
+    from callpulse.plans import realtime
+    plan = _plan(realtime.run_agent_states(spark, small_dir))
+    assert "LessThanOrEqual(arrived_at" in plan

@@ -42,3 +42,14 @@ def test_buffer_evicts_only_on_arrival(spark):
     assert realtime.agent_occupancy(events, "2026-11-05T11:50:02Z").first().agents_in_call == 1
     assert realtime.agent_occupancy(events, "2026-11-05T11:50:03Z").first().agents_wrap_up == 1
     assert realtime.agent_occupancy(events, "2026-11-05T11:50:04Z").first().agents_available == 20
+
+
+def test_buffer_reaches_back_over_undecodable_messages(spark):
+    # Made-up messages: one event, then an hour of text that is no event.
+    rows = [(1, "{}", 0), (2, "{}", 200)] + [(k, "not an event", 60 * k) for k in range(5, 65)]
+    messages = spark.createDataFrame(rows, "seq long, payload string, second long").selectExpr(
+        "seq", "payload", "timestamp_seconds(1793880000 + second) as arrived_at")
+    as_of = "2026-11-06T00:00:00Z"
+    everything = realtime.recent_calls(realtime.realtime_events(messages), as_of).select("seq").collect()
+    found = realtime.recent_calls(realtime.buffer_events(messages, as_of), as_of).select("seq").collect()
+    assert sorted(found) == sorted(everything) and len(found) == 2
