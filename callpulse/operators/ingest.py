@@ -197,9 +197,10 @@ def new_calls(classified: DataFrame, stored_calls: DataFrame,
                         batch_fits_broadcast)
 
 
-def reject_stage(classified: DataFrame, chosen_seqs: DataFrame) -> DataFrame:
-    """(seq, stage, reason) for every message that was not stored."""
-    not_chosen = classified.join(chosen_seqs.select("seq"), "seq", "left_anti")
+def reject_stage(classified: DataFrame, chosen: DataFrame, keys: tuple[str, ...] = ("seq",),
+                 arrival: str = "arrived_at") -> DataFrame:
+    """(keys, arrival, stage, reason) for every message that was not stored."""
+    not_chosen = classified.join(chosen.select(*keys), list(keys), "left_anti")
     stage = (F.when(~F.col("decoded"), F.lit("decode"))
              .when(~F.col("valid"), F.lit("validate"))
              .when(~(F.col("queue_ok") & F.col("agent_ok")), F.lit("reference"))
@@ -207,7 +208,7 @@ def reject_stage(classified: DataFrame, chosen_seqs: DataFrame) -> DataFrame:
     reason = (F.when(stage == "validate", F.element_at("reasons", 1))
               .when(stage == "reference", F.when(~F.col("queue_ok"), F.lit("queue")).otherwise(F.lit("agent")))
               .otherwise(F.lit("")))
-    return not_chosen.select("seq", "arrived_at", stage.alias("stage"), reason.alias("reason"))
+    return not_chosen.select(*keys, arrival, stage.alias("stage"), reason.alias("reason"))
 
 
 def reject_summary(classified: DataFrame, chosen_seqs: DataFrame) -> DataFrame:

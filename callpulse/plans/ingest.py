@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from ..operators import encode, ingest
 from ..schemas import EVENT_COLUMNS
 from ..session import checkpointer, job_dir
 from ..sources.streams import write_call_events
-from ..sources.tables import read_table
+from ..sources.tables import read_table, read_written
 
 
 OUTCOME_COLUMNS = ["seq", "arrived_at", "call_id", "decoded", "reasons", "valid", "queue_ok",
@@ -91,24 +93,28 @@ def run_encode_call_events(spark: SparkSession, folder: str) -> DataFrame:
     return encode.encode_call_events(read_table(spark, folder, "call_history"))
 
 
-def run_publish_call_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def run_publish_call_events(spark: SparkSession, folder: str, out: str | None = None,
+                            report: str | None = None) -> DataFrame:
     """Producer path for single events: every decodable message, re-encoded and
-    published to a folder standing in for the event topic; returns what was published."""
+    published to a folder standing in for the event topic; returns what was published.
+
+    The numbers of messages received and events published go to ``<report>/counts``.
+    """
     decoded = ingest.decode_messages(read_table(spark, folder, "call_messages"))
     encoded = encode.encode_decoded(decoded.filter(F.col("decoded")), ["seq"])
-    path = out or job_dir(spark, "published-events")
-    write_call_events(encoded, path, ["seq"])
-    return spark.read.parquet(path).select("seq", "key", "value")
+    published = checkpointer(spark)(encoded.select("seq", "key", "value"))
+    write_call_events(published, out or job_dir(spark, "published-events"), ["seq"])
+    received = read_table(spark, folder, "call_messages").select("seq").distinct()
+    _write_counts(report or job_dir(spark, "publish-report"), received=received, published=published)
+    return published
 
 
-def publish_counts(spark: SparkSession, folder: str, published: DataFrame) -> DataFrame:
-    """Received (distinct messages) and published event counts of a producer run."""
-    received = read_table(spark, folder, "call_messages").select("seq").distinct().select(
-        F.lit(True).alias("is_received"))
-    sent = published.select(F.lit(False).alias("is_received"))
-    return received.unionByName(sent).agg(
-        F.count_if(F.col("is_received")).alias("received"),
-        F.count_if(~F.col("is_received")).alias("published"))
+def _write_counts(report: str, **tables: DataFrame) -> None:
+    """One row with the number of rows of each table, appended to ``<report>/counts``."""
+    tagged = [table.select(F.lit(name).alias("name")) for name, table in tables.items()]
+    counted = reduce(DataFrame.unionByName, tagged).agg(
+        *[F.count_if(F.col("name") == name).alias(name) for name in tables])
+    counted.write.mode("append").parquet(f"{report}/counts")
 
 
 def run_decode_event_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,15 +123,26 @@ def run_decode_event_batches(spark: SparkSession, folder: str) -> DataFrame:
                           "status", "ended_at")
 
 
-def run_publish_event_batches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def run_publish_event_batches(spark: SparkSession, folder: str, out: str | None = None,
+                              report: str | None = None) -> DataFrame:
     """Producer path for batch bodies: the events of accepted bodies, re-encoded and
-    published to a folder standing in for the event topic; returns what was published."""
-    events = ingest.accepted_batch_events(
-        ingest.decode_batches(read_table(spark, folder, "event_batches")))
-    path = out or job_dir(spark, "published-batches")
-    write_call_events(encode.encode_decoded(events, ["batch_id", "position"]), path,
-                      ["batch_id", "position"])
-    return spark.read.parquet(path).select("batch_id", "position", "key", "value")
+    published to a folder standing in for the event topic; returns what was published.
+
+    Refused bodies go to ``<report>/rejected_bodies`` with their reasons, the
+    numbers of bodies received and refused and of events published to
+    ``<report>/counts``; all other bodies were accepted.
+    """
+    report = report or job_dir(spark, "publish-report")
+    decoded = checkpointer(spark)(ingest.decode_batches(read_table(spark, folder, "event_batches")))
+    keys = ["batch_id", "position"]
+    published = checkpointer(spark)(
+        encode.encode_decoded(ingest.accepted_batch_events(decoded), keys).select(*keys, "key", "value"))
+    write_call_events(published, out or job_dir(spark, "published-batches"), keys)
+    refused = ingest.rejected_bodies(decoded)
+    refused.write.mode("append").parquet(f"{report}/rejected_bodies")
+    received = read_table(spark, folder, "event_batches").select("batch_id", "received_at").distinct()
+    _write_counts(report, received=received, refused=refused, published=published)
+    return published
 
 
 def run_rejected_bodies(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,17 +150,27 @@ def run_rejected_bodies(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.rejected_bodies(ingest.decode_batches(read_table(spark, folder, "event_batches")))
 
 
-def run_history_from_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Calls the batch endpoint's accepted bodies add to the history."""
-    events = ingest.accepted_batch_events(
-        ingest.decode_batches(read_table(spark, folder, "event_batches")))
-    checked = ingest.check_references(
-        ingest.validate_calls(ingest.normalize_calls(events.withColumn("decoded", F.lit(True)))),
-        read_table(spark, folder, "agents"), read_table(spark, folder, "queues"))
-    passing = checked.withColumn("passing", F.col("valid") & F.col("queue_ok") & F.col("agent_ok"))
-    chosen = ingest.dedupe_calls(
-        passing, read_table(spark, folder, "call_history"), ["batch_id", "position"],
-        ["batch_id", "position", *[c for c in ingest.NORMALISED_COLUMNS if c != "call_id"]])
-    stored = ingest.to_stored_calls(chosen)
+def run_history_from_batches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Calls the batch endpoint's accepted bodies add to the history.
+
+    They are appended to ``<out>/calls``; events that were not stored go to
+    ``<out>/rejected_events`` and refused bodies to ``<out>/rejected_bodies``,
+    with their reasons.  Calls in the history or in ``out`` are not added again.
+    """
+    out = out or job_dir(spark, "history-from-batches")
+    decoded = checkpointer(spark)(ingest.decode_batches(read_table(spark, folder, "event_batches")))
+    events = ingest.accepted_batch_events(decoded).withColumn("decoded", F.lit(True))
+    checked = ingest.check_references(ingest.validate_calls(ingest.normalize_calls(events)),
+                                      read_table(spark, folder, "agents"), read_table(spark, folder, "queues"))
+    judged = checked.withColumns({"decoded": F.lit(True), "passing": F.col("valid") & F.col("queue_ok") & F.col("agent_ok")})
+    keys = ("batch_id", "position")
+    known = read_table(spark, folder, "call_history").select("call_id").union(
+        read_written(spark, f"{out}/calls", "call_id string"))
+    chosen = checkpointer(spark)(ingest.dedupe_calls(
+        judged, known, list(keys), [*keys, *[c for c in ingest.NORMALISED_COLUMNS if c != "call_id"]]))
+    stored = checkpointer(spark)(ingest.to_stored_calls(chosen))
+    stored.write.mode("append").parquet(f"{out}/calls")
+    ingest.reject_stage(judged, chosen, keys, "received_at").write.mode("append").parquet(f"{out}/rejected_events")
+    ingest.rejected_bodies(decoded).write.mode("append").parquet(f"{out}/rejected_bodies")
     return stored.select("call_id", "agent_id", "queue_id", "status", "ended_at", "wait_seconds",
                          "talk_seconds", "sla_met", "created_at")

@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from callpulse.operators import encode, ingest
+from callpulse.plans import ingest as jobs
+from callpulse.sources.tables import read_table
 from tests.helpers import printable
 
 # Bodies below are made up for the test.
@@ -50,3 +52,26 @@ def test_rejected_bodies(spark):
     refused = {r.batch_id: (r.reason, r.failing_positions)
                for r in ingest.rejected_bodies(ingest.decode_batches(bodies)).collect()}
     assert refused == {2: ("bad_element", [1, 2]), 3: ("not_an_array", [])}
+
+
+def test_jobs_report_what_they_publish_and_store(spark, small_dir, tmp_path):
+    bodies = ingest.decode_batches(read_table(spark, small_dir, "event_batches"))
+    refused = {r.batch_id for r in ingest.rejected_bodies(bodies).collect()}
+    received = read_table(spark, small_dir, "event_batches").select("batch_id").distinct().count()
+
+    published = jobs.run_publish_event_batches(spark, small_dir, f"{tmp_path}/a", f"{tmp_path}/b")
+    counts = spark.read.parquet(f"{tmp_path}/b/counts").first()
+    assert counts.asDict() == {"received": received, "refused": len(refused), "published": published.count()}
+    assert {r.batch_id for r in spark.read.parquet(f"{tmp_path}/b/rejected_bodies").collect()} == refused
+    assert spark.read.parquet(f"{tmp_path}/a").count() == counts.published == ingest.accepted_batch_events(bodies).count()
+
+    added = jobs.run_history_from_batches(spark, small_dir, f"{tmp_path}/c").count()
+    rejected = spark.read.parquet(f"{tmp_path}/c/rejected_events")
+    assert added > 0 and added + rejected.count() == counts.published
+    assert jobs.run_history_from_batches(spark, small_dir, f"{tmp_path}/c").count() == 0
+    assert spark.read.parquet(f"{tmp_path}/c/calls").count() == added
+
+    events = jobs.run_publish_call_events(spark, small_dir, f"{tmp_path}/d", f"{tmp_path}/e")
+    messages = read_table(spark, small_dir, "call_messages").select("seq").distinct().count()
+    assert spark.read.parquet(f"{tmp_path}/e/counts").first().asDict() == {
+        "received": messages, "published": events.count()}
