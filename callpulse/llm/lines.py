@@ -3,11 +3,13 @@
 Lines are compared as sets of five-character shingles.  MinHash signatures, cut
 into bands, bring similar lines together; the sets of lines that share a band
 are compared exactly, large groups in blocks; distributed union-find joins
-the links.  One line of each component stays, the first in the corpus.
+the links.  Lines too short for a shingle are compared as they are.  One line of
+each component stays, the first in the corpus.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +38,7 @@ CHUNK_CHARS = 1 << 16
 GROUP_BLOCK = 1000
 
 _EMPTY = np.uint32(2**32 - 1)
+_WORD = re.compile(r"[^\W_]")
 
 
 def _codes(text: str) -> np.ndarray:
@@ -88,17 +91,20 @@ def _chunks(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
         yield first, kept
 
 
-def _read_lines(batch: pa.RecordBatch, min_chars: int) -> pa.RecordBatch:
-    """Lines of the texts of a batch (``doc_id``, ``version``, ``text``), with band keys and parities."""
+def _read_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Lines with words of the texts of a batch (``doc_id``, ``version``, ``text``), with band keys and parities.
+
+    A line without a whole shingle has no keys.
+    """
     texts, numbers, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], []
-    keys, parities = [np.zeros((0, BANDS), np.int64)], [np.zeros(0, np.int64)]
+    keys, parities, counts = [np.zeros((0, BANDS), np.int64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int32)]
     for first, chunk in _chunks(batch.column(2).to_pylist()):
         joined = "\n".join(chunk)
         codes = _codes(joined)
         ends = np.append(np.flatnonzero(codes == 10), len(codes))
         starts = np.append(0, ends[:-1] + 1)
         lines_before = np.cumsum([0] + [text.count("\n") + 1 for text in chunk])
-        chosen = np.flatnonzero(ends - starts >= max(min_chars, SHINGLE))
+        chosen = np.flatnonzero([bool(_WORD.search(joined, a, b)) for a, b in zip(starts.tolist(), ends.tolist())])
         if not len(chosen):
             continue
         owner = np.searchsorted(lines_before, chosen, "right") - 1
@@ -106,11 +112,14 @@ def _read_lines(batch: pa.RecordBatch, min_chars: int) -> pa.RecordBatch:
         numbers.append((chosen - lines_before[owner]).astype(np.int32))
         starts, ends = starts[chosen], ends[chosen]
         hashes.extend(line_hash(joined[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
-        key, parity = signatures(codes, starts, ends)
+        whole = ends - starts >= SHINGLE
+        key, parity = signatures(codes, starts[whole], ends[whole])
         keys.append(key)
-        parities.append(parity)
+        parities.append(np.zeros(len(chosen), np.int64))
+        parities[-1][whole] = parity
+        counts.append(whole * np.int32(BANDS))
     owners = pa.array(np.concatenate(texts))
-    offsets = pa.array(np.arange(len(owners) + 1, dtype=np.int32) * BANDS)
+    offsets = pa.array(np.cumsum(np.concatenate(counts), dtype=np.int32))
     return pa.RecordBatch.from_arrays(
         [batch.column(0).take(owners), batch.column(1).take(owners), pa.array(np.concatenate(numbers)),
          pa.array(hashes, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys).reshape(-1))),
@@ -164,25 +173,25 @@ def _links(texts: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     return members.select("members").mapInArrow(compare, "a long, b long")
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Lines of every text that repeat an earlier line, exactly or nearly.
 
     ``docs`` needs ``doc_id`` and ``text``.  Lines are compared without case;
-    shorter ones than ``min_chars`` characters are layout and always stay, as do
-    those without a whole shingle.  Two lines are linked when their shingle sets
-    overlap in ``percent`` per cent of the union.  The first line of a component,
-    by ``doc_id`` and place, stays.
+    those without a letter or digit are layout and always stay.  Two lines are
+    linked when their shingle sets overlap in ``percent`` per cent of the union,
+    and lines without a whole shingle when they are equal.  The first line of a
+    component, by ``doc_id`` and place, stays.
 
     Returns ``doc_id``, ``n_lines`` (lines compared), ``n_repeated`` and
     ``repeated``, the numbers of the repeated lines, counted from zero, in
-    order; one row for each distinct ``doc_id`` and text.  Null, empty and
-    short texts have no lines to compare.  A null ``doc_id`` comes after all
+    order; one row for each distinct ``doc_id`` and text.  Null and empty texts
+    and those without words have no lines to compare.  A null ``doc_id`` comes after all
     others.  Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
     texts = texts.where("text is not null")
     lines = saved(texts.mapInArrow(
-        lambda batches: (_read_lines(batch, min_chars) for batch in batches),
+        lambda batches: (_read_lines(batch) for batch in batches),
         "doc_id long, version long, number int, line long, keys array<long>, sign long"), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "version", "number")
     distinct = saved(lines.groupBy("line").agg(
@@ -203,16 +212,17 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 20) -> D
                         F.size("repeated").cast("long").alias("n_repeated"), F.array_sort("repeated").alias("repeated"))
 
 
-def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 20) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Documents without the lines that :func:`repeated_lines` finds, in the columns of ``docs``.
 
     A document that has no words left, or had none, is dropped.  Repeated rows
     stay repeated: they are one document to this operator.
     """
-    found = repeated_lines(docs, percent, min_chars).where("n_repeated > 0")
+    # Lines without words are no reason to keep a document.
+    found = repeated_lines(docs, percent).where("n_repeated < n_lines")
     found = found.select(F.struct(F.col("doc_id"), "version").alias("_row"), F.col("repeated").alias("_repeated"))
     row = F.struct(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["text"]).alias("version"))
-    marked = docs.join(found, row.eqNullSafe(found["_row"]), "left")
+    marked = docs.join(found, row.eqNullSafe(found["_row"]))
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, k: ~F.array_contains("_repeated", k)), "\n")
-    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(kept)
-    return marked.withColumn("text", text).where(F.col("text").rlike(r"\S")).select(*docs.columns)
+    text = F.when(F.size("_repeated") == 0, F.col("text")).otherwise(kept)
+    return marked.withColumn("text", text).select(*docs.columns)

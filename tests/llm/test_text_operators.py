@@ -116,8 +116,17 @@ def test_repeated_lines_keep_the_first(spark):
     docs = frame(spark, [(1, f"{line}\nshort\nAnother line that nothing else in here resembles."),
                          (2, f"short\n{line.replace('lazy', 'idle')}\n{line.upper()}"), (3, None), (4, "")])
     found = {r.doc_id: r.repeated for r in lines.repeated_lines(docs).collect()}
-    assert found == {1: [], 2: [1, 2]}
-    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}[2] == "short"
+    assert found == {1: [], 2: [0, 1, 2]}
+    assert {r.doc_id for r in lines.drop_repeated_lines(docs).collect()} == {1}
+
+
+def test_short_lines_repeat_too(spark):
+    text = "Menu\n---\nOK\n\n是\nPage one of two"
+    docs = frame(spark, [(1, text), (2, text), (3, "ok\n---\nOh\nmenu\nPage one of ten"), (4, "no"), (5, "---")])
+    found = {r.doc_id: (r.n_lines, r.repeated) for r in lines.repeated_lines(docs).collect()}
+    assert found == {1: (4, []), 2: (4, [0, 2, 4, 5]), 3: (4, [0, 3]), 4: (1, [])}
+    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()} == {
+        1: text, 3: "---\nOh\nPage one of ten", 4: "no"}
 
 
 def test_repeated_lines_match_all_pairs(spark, monkeypatch):
