@@ -9,6 +9,8 @@ by a rule for one of its parts.  DataFrame functions only.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,8 +80,11 @@ RULES = [
     ("Proprietary", ["rights-reserved"]),
 ]
 
-# Any text that holds a known sentence holds one of these.
-_HINT = r"(?i)licen[sc]e|all rights reserved|permission (is|to)|redistribution|free software|unencumbered|gpl|mpl"
+# Any text that holds a known sentence holds one of these: "under" or "identifier" if it
+# grants a licence by name (see _GRANT), or else the sentence's longest word.
+_HINT = "(?iu)" + "|".join(sorted({"under", "identifier"} | {
+    max(re.findall("[a-z]+", sentence), key=len).replace("license", "licen[sc]e")
+    for sentence in SENTENCES if not sentence.startswith("granted under ")}))
 
 # Ways to say that something is under a licence.
 _GRANT = (r"^(((this|the) )?(\w+ ){0,2}(is |are )?(licensed|released|distributed|published|available|provided)"

@@ -192,6 +192,20 @@ def test_licences_by_their_sentences(spark):
         1: ["MIT"], 2: ["Apache-2.0"], 4: ["GPL-3.0", "Proprietary"]}
 
 
+def test_short_grants_name_their_licence(spark):
+    docs = frame(spark, [(1, "Released under Apache 2.0."), (2, "Distributed under MIT."),
+                         (3, "This work is available under CC BY 4.0.")])
+    assert {r.doc_id: r.licenses for r in licenses.find_licenses(docs).collect()} == {
+        1: ["Apache-2.0"], 2: ["MIT"], 3: ["CC-BY-4.0"]}
+
+
+def test_every_known_sentence_is_found(spark):
+    known = list(licenses.SENTENCES)
+    docs = frame(spark, enumerate(sentence.replace("granted under", "Released under") for sentence in known))
+    found = {r.doc_id: r.sentences for r in licenses.find_licenses(docs).collect()}
+    assert found == {k: [licenses.SENTENCES[sentence]] for k, sentence in enumerate(known)}
+
+
 def test_quality_counts_and_verdicts(spark):
     good = "\n".join(f"{made_text(k, 12)}." for k in range(5))
     menu = " | ".join(WORDS * 3)
