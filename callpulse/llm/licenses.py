@@ -61,6 +61,11 @@ SENTENCES = {
     "this program is free software you can redistribute it and/or modify it under the terms of the gnu general public "
     "license as published by the free software foundation either version 3 of the license or at your option any "
     "later version": "gpl3-notice",
+    # With semicolons, as the GPL prints it for version 2, the notice is three sentences.
+    "you can redistribute it and/or modify it under the terms of the gnu general public license as published by the "
+    "free software foundation": "gpl-terms",
+    "either version 2 of the license or at your option any later version": "version-2-or-later",
+    "either version 3 of the license or at your option any later version": "version-3-or-later",
     "this is free and unencumbered software released into the public domain": "unlicense-grant",
     "all rights reserved": "rights-reserved",
 } | {f"granted under {name}": f"grant:{license}" for license, names in NAMES.items() for name in names}
@@ -75,6 +80,8 @@ RULES = [
     ("ISC", ["isc-grant"]),
     ("GPL-2.0-or-later", ["gpl2-notice"]),
     ("GPL-3.0-or-later", ["gpl3-notice"]),
+    ("GPL-2.0-or-later", ["gpl-terms", "version-2-or-later"]),
+    ("GPL-3.0-or-later", ["gpl-terms", "version-3-or-later"]),
     ("Unlicense", ["unlicense-grant"]),
     *[(license, [f"grant:{license}"]) for license in NAMES],
     ("Proprietary", ["rights-reserved"]),
@@ -93,6 +100,8 @@ _GRANT = (r"^(((this|the) )?(\w+ ){0,2}(is |are )?(licensed|released|distributed
 
 def _normalised(sentence: Column) -> Column:
     text = F.regexp_replace(F.lower(sentence), "licence", "license")
+    # A notice may add a short name for the licence: Apache License, Version 2.0 (the "License").
+    text = F.regexp_replace(text, r"\(the \W*license\W*\)\W*$", "")
     text = F.regexp_replace(text, r"[^a-z0-9./]+|\.(?!\d)|(?<!\w)/|/(?!\w)", " ")
     text = F.regexp_replace(F.trim(F.regexp_replace(text, " +", " ")), r"^\d\.? (?=redist|neither)", "")
     return F.regexp_replace(text, _GRANT, "granted under ")

@@ -206,6 +206,28 @@ def test_every_known_sentence_is_found(spark):
     assert found == {k: [licenses.SENTENCES[sentence]] for k, sentence in enumerate(known)}
 
 
+def test_official_notices(spark):
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+    gpl2 = """    This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version 2 of the License, or
+    (at your option) any later version.
+"""
+    gpl3 = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+"""
+    docs = frame(spark, [(1, apache), (2, gpl2), (3, gpl3), (4, "# " + apache.replace("\n", "\n# "))])
+    assert {r.doc_id: r.licenses for r in licenses.find_licenses(docs).collect()} == {
+        1: ["Apache-2.0"], 2: ["GPL-2.0-or-later"], 3: ["GPL-3.0-or-later"], 4: ["Apache-2.0"]}
+
+
 def test_quality_counts_and_verdicts(spark):
     good = "\n".join(f"{made_text(k, 12)}." for k in range(5))
     menu = " | ".join(WORDS * 3)
