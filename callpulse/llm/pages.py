@@ -1,8 +1,8 @@
 """Main text of web pages, without what their sites repeat on every page.
 
 Every element of a page is hashed with all it contains.  Spark counts in how
-many different pages of a host each subtree occurs; subtrees that recur are the
-site's template and go.  Elements whose tag, class or role says that they are
+many different pages of a host each subtree occurs; subtrees that a large share
+of them have are the site's template and go.  Elements whose tag, class or role says that they are
 no part of an article go as well, so rare hosts are cleaned too.  Paragraphs of
 an article itself always stay: texts that a site publishes twice recur as well.
 """
@@ -46,7 +46,7 @@ LABELS = frozenset(
 class Element:
     """A block element: its tag, and what it holds in page order."""
 
-    __slots__ = ("tag", "aside", "parts", "tree")
+    __slots__ = ("tag", "aside", "parts", "tree", "size")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag = tag
@@ -56,6 +56,7 @@ class Element:
             self.aside |= bool(LABELS.intersection(re.split(r"[\s_-]+", labels)) or _HIDDEN.search(attributes))
         self.parts: list[Element | str] = []
         self.tree = 0
+        self.size = 0
 
 
 def parse(html: str) -> Element:
@@ -105,7 +106,7 @@ def parse(html: str) -> Element:
 
 
 def hash_trees(root: Element) -> None:
-    """Give every element the hash of its tag and of all it holds."""
+    """Give every element the hash of its tag and of all it holds, and the length of its text outside asides."""
     order = [root]
     for element in order:
         order.extend(part for part in element.parts if isinstance(part, Element))
@@ -114,19 +115,27 @@ def hash_trees(root: Element) -> None:
         for part in element.parts:
             digest.update(part if isinstance(part, str) else part.tree.to_bytes(8, "little"))
             digest.update(b"\0")
+            element.size += len(part) if isinstance(part, str) else 0 if part.aside else part.size
         element.tree = digest.intdigest()
 
 
 def template_candidates(root: Element) -> set[int]:
-    """Subtrees that may be template: all but an article, what holds it, and its own text blocks."""
-    found = set()
-    waiting = [(root, False)]
+    """Subtrees that may be template: all but an article, its own text blocks, and what holds it or most of its text."""
+    found, largest, holders = set(), 0, ()
+    waiting = [(root, None, ())]
     while waiting:
-        element, inside = waiting.pop()
-        inside |= element.tag in ("article", "main")
-        if element.tag not in BODY and (element.tag in CONTAINERS or not inside):
+        element, article, above = waiting.pop()
+        if element.tag in ("article", "main"):
+            article = element.size
+            if article > largest:
+                largest, holders = article, above
+        if element.tag not in BODY and (article is None or element.tag in CONTAINERS and 2 * element.size < article):
             found.add(element.tree)
-        waiting.extend((part, inside) for part in element.parts if isinstance(part, Element))
+        above = (element.tree, above)
+        waiting.extend((part, article, above) for part in element.parts if isinstance(part, Element))
+    while holders:
+        tree, holders = holders
+        found.discard(tree)
     return found
 
 
@@ -148,12 +157,12 @@ def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
     return "\n\n".join(block for block, inside in blocks if inside or not articles)
 
 
-def extract_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
+def extract_text(pages: DataFrame, min_pages: int = 3, percent: int = 50) -> DataFrame:
     """Main text of every page.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``.  A subtree found in at
-    least ``min_pages`` different pages of a host is template.  Returns one row
-    per input row: ``page_id``, ``url``, ``text`` and ``n_chars``, its length in
+    least ``percent`` per cent of the different pages of a host, and in
+    ``min_pages`` or more, is template.  Returns one row per input row: ``page_id``, ``url``, ``text`` and ``n_chars``, its length in
     characters.  A null or empty page, and one without text, gives an empty
     text.  Pages without a host are cleaned by their own marks only; repeated
     rows count once.  Other columns are ignored.
@@ -175,8 +184,10 @@ def extract_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
 
     trees = saved(pages.select(host.alias("host"), "version", "html").where("host is not null and html is not null")
                   .mapInArrow(hashes, "host string, version long, trees array<long>")
-                  .select("host", "version", F.explode("trees").alias("tree")).distinct(), "trees")
-    template = trees.groupBy("host", "tree").count().where(F.col("count") >= min_pages).drop("count")
+                  .select("host", "version", F.explode_outer("trees").alias("tree")).distinct(), "trees")
+    sizes = trees.groupBy("host").agg(F.count_distinct("version").alias("pages")).where(F.col("pages") >= min_pages)
+    often = trees.where("tree is not null").groupBy("host", "tree").count().where(F.col("count") >= min_pages)
+    template = often.join(sizes, "host").where(100 * F.col("count") >= percent * F.col("pages")).select("host", "tree")
     cut = trees.join(template, ["host", "tree"]).groupBy("version").agg(F.collect_set("tree").alias("cut"))
     schema_out = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
 

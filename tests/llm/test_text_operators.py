@@ -171,6 +171,21 @@ def test_article_text_without_template(spark):
     assert found == {k: f"Story {k} <b> goes on\n\nnext {k}" for k in range(12)} | {50: "A\n\nB", 51: "", 52: ""}
 
 
+def test_template_is_what_most_pages_of_a_host_share(spark):
+    def page(k, middle):
+        return f"https://{middle[0]}.example/{k}", f"<body><div>All our offers</div>{middle[1]}</body>"
+
+    made = [page(k, ("large", f"<h2>{'Summary' if k < 12 else f'Part {k}'}</h2><p>Text {k}</p>")) for k in range(40)]
+    made += [page(k, ("small", f"<p>Text {k}</p>")) for k in range(4)]
+    story = "<div><article><div><p>One story in many places</p></div><div>Read on</div></article></div>"
+    made += [page(k, ("again", f"<p>Place {k}</p>{story}")) for k in range(12)]
+    table = spark.createDataFrame([(k, *row) for k, row in enumerate(made)], "page_id long, url string, html string")
+    found = [r.text for r in pages.extract_text(table).orderBy("page_id").collect()]
+    assert found[:40] == [f"{'Summary' if k < 12 else f'Part {k}'}\n\nText {k}" for k in range(40)]
+    assert found[40:44] == [f"Text {k}" for k in range(4)]
+    assert found[44:] == ["One story in many places"] * 12
+
+
 def test_languages_of_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     model = language.train(docs.where(~language.in_test_fold()))
