@@ -43,6 +43,24 @@ LABELS = frozenset(
     "comments disqus respond replies reply search pagination pager skip".split())
 
 
+# Words that say where or how large such a part is, not what it is, as in "sidebar-left".
+PLACES = frozenset(
+    "wrapper wrap container box block area section list item items links posts buttons bar slot unit widget inner outer "
+    "left right top bottom main primary secondary".split())
+# With these, a class tells what stands elsewhere on the page, as in "no-sidebar".
+RELATIONS = frozenset("no not has with without".split())
+
+
+def is_label(name: str) -> bool:
+    """Whether a class, id or role as a whole, or by its last part that is no place, is one of LABELS."""
+    parts = [part for part in re.split(r"[_-]+", name) if part]
+    if RELATIONS.intersection(parts):
+        return False
+    while len(parts) > 1 and (parts[-1] in PLACES or parts[-1].isdigit()):
+        parts.pop()
+    return bool(parts) and parts[-1] in LABELS
+
+
 class Element:
     """A block element: its tag, and what it holds in page order."""
 
@@ -53,7 +71,7 @@ class Element:
         self.aside = tag in ASIDE
         if attributes and tag not in BODY:
             labels = " ".join("".join(found) for found in _LABELS.findall(attributes)).lower()
-            self.aside |= bool(LABELS.intersection(re.split(r"[\s_-]+", labels)) or _HIDDEN.search(attributes))
+            self.aside |= bool(any(map(is_label, labels.split())) or _HIDDEN.search(attributes))
         self.parts: list[Element | str] = []
         self.tree = 0
         self.size = 0
@@ -102,9 +120,28 @@ def parse(html: str) -> Element:
                     stack.append(element)
     text.append(html[at:])
     flush()
+    keep_article(root)
     return root
 
 
+def keep_article(root: Element) -> None:
+    """What holds the main element of a page, or else its only article, is no aside."""
+    above: dict[str, list[tuple]] = {"main": [], "article": []}
+    waiting: list[tuple[Element, tuple]] = [(root, ())]
+    while waiting:
+        element, asides = waiting.pop()
+        if element.tag in above:
+            above[element.tag].append(asides)
+        if element.aside:
+            asides = (element, asides)
+        waiting.extend((part, asides) for part in element.parts if isinstance(part, Element))
+    found = above["main"] or above["article"]
+    asides = found[0] if len(found) == 1 else ()
+    while asides:
+        element, asides = asides
+        element.aside = False
+
+
 def hash_trees(root: Element) -> None:
     """Give every element the hash of its tag and of all it holds, and the length of its text outside asides."""
     order = [root]

@@ -186,6 +186,15 @@ def test_template_is_what_most_pages_of_a_host_share(spark):
     assert found[44:] == ["One story in many places"] * 12
 
 
+def test_labels_drop_asides_only():
+    for name in ("content no-sidebar", "page has-banner", "layout--with-comments", "search-page"):
+        assert pages.main_text(pages.parse(f"<div class='{name}'><p>Text</p></div>")) == "Text"
+    for name in ("x sidebar", "cookie-banner", "sidebar-left", "related_posts", "ad-slot-3"):
+        assert pages.main_text(pages.parse(f"<div class='{name}'><p>Aside</p></div><p>Text</p>")) == "Text"
+    assert pages.main_text(pages.parse("<form><div class='menu'><main><p>Text</p></main></div></form>")) == "Text"
+    assert pages.main_text(pages.parse("<div class='banner'><article><p>Text</p></article></div><p>More</p>")) == "Text"
+
+
 def test_languages_of_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     model = language.train(docs.where(~language.in_test_fold()))
