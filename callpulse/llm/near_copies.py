@@ -1,14 +1,11 @@
 """Groups of documents whose word n-gram sets are nearly equal.
 
-An n-gram Jaccard join with adaptive multi-match prefixes.  In the order of
-their hashes, two sets that overlap enough must share one of the first
-``p = n - need + 1`` n-grams, or ``m`` of the first ``p + m - 1``.  Each
-document lengthens its prefix by one for every n-gram in it that would bring
-many candidates, and must share correspondingly more of it; then its cheap
-n-grams alone are enough to find every partner.
+An n-gram Jaccard join with prefixes.  With all n-grams in one order, from rare
+to common, two sets that overlap enough must share one of their first
+``p = n - need + 1`` n-grams, so these alone are enough to find every partner.
 
 1. A count sketch of fixed size estimates how common each n-gram is.
-2. Every document is looked up under its ``p`` cheapest n-grams.
+2. Every document is looked up under its ``p`` rarest n-grams.
 3. Documents that meet under an n-gram and may be similar form a group; sets of
    one group are compared exactly, large groups in blocks.  A group returns
    links that join its similar members, never all of its pairs.
