@@ -69,18 +69,18 @@ def _same_form(text: Column, digest: Column) -> Column:
     return F.array_join(F.transform(characters, change), "")
 
 
-def _family_name(name: Column, digest: Column) -> Column:
+def _made_name(name: Column, digest: Column) -> Column:
     made = {script: F.initcap(F.concat(*[_pick(syllables, _number(digest, k)) for k in range(5)]))
             for script, syllables in SYLLABLES.items()}
     return F.when(name.rlike(r"\p{IsCyrillic}"), made["cyrillic"]).otherwise(made["latin"])
 
 
 def _first_name(kind: Column, name: Column, digest: Column) -> Column:
-    script = F.when(name.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    """A name of the list of its kind; those that find none free in two attempts get one made of syllables."""
     choice = F.lit(None).cast("string")
-    for (gender, letters), names in FIRST_NAMES.items():
-        choice = F.when((kind == gender) & (script == letters), _pick(names, _number(digest, 7))).otherwise(choice)
-    return choice
+    for group, names in FIRST_NAMES.items():
+        choice = F.when(kind == " ".join(group), _pick(names, _number(digest, 7))).otherwise(choice)
+    return F.when(F.col("attempt") < 2, choice).otherwise(_made_name(name, digest))
 
 
 def _surrogate(key: str) -> Column:
@@ -91,7 +91,8 @@ def _surrogate(key: str) -> Column:
     return (F.when(kind == "email", F.concat(_same_form(F.substring_index(entity, "@", 1), digest), F.lit("@"),
                                              _same_form(F.lit("aaaaaa"), F.reverse(digest)), F.lit(".example")))
             .when(kind == "ip", F.concat_ws(".", F.lit("10"), *[_number(digest, k) % 256 for k in (0, 2, 4)]))
-            .when(kind == "family", _family_name(entity, digest)).otherwise(form))
+            .when(kind == "family", _made_name(entity, digest))
+            .when(kind.isin(*map(" ".join, FIRST_NAMES)), _first_name(kind, entity, digest)).otherwise(form))
 
 
 def _entities(text: Column) -> Column:
@@ -159,18 +160,20 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         "entity": F.when(person, F.substring_index("value", " ", -1)).when(F.col("kind") == "email", F.lower("value"))
                    .when(F.col("kind").isin("phone", "card"), F.regexp_replace("value", r"\D", "")).otherwise(F.col("value")),
     }), "parsed")
-    chosen = _distinct_surrogates(parsed.select("kind", "entity").distinct(), key)
+    # First names are entities of their own, by gender and script.
+    script = F.when(F.col("first").rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    firsts = parsed.where("first is not null").select(
+        "found", F.concat_ws(" ", "person", script).alias("kind"), F.col("first").alias("entity"))
+    chosen = _distinct_surrogates(parsed.select("kind", "entity").union(firsts.select("kind", "entity")).distinct(), key)
+    firsts = firsts.join(chosen, ["kind", "entity"]).select("found", F.col("surrogate").alias("first_surrogate"))
 
     # Phone and card numbers were compared as bare digits; put them back into the form they had.
     spread = F.array_join(F.transform(
         F.split("value", ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substr(
             "surrogate", F.length(F.regexp_replace(F.substr("value", F.lit(1), i + 1), r"\D", "")), F.lit(1)))
         .otherwise(c)), "")
-    digest = F.sha2(F.concat_ws("|", F.lit(key), "person", "first"), 256)
-    named = F.concat_ws(" ", _first_name(F.col("person"), F.col("first"), digest), "surrogate")
-    written = (F.when(F.col("kind").isin("phone", "card"), spread).when(F.col("first").isNotNull(), named)
-               .otherwise(F.col("surrogate")))
-    pairs = parsed.join(chosen, ["kind", "entity"]).select("found", F.concat("lead", written).alias("written"))
+    written = F.when(F.col("kind").isin("phone", "card"), spread).otherwise(F.concat_ws(" ", "first_surrogate", "surrogate"))
+    pairs = parsed.join(chosen, ["kind", "entity"]).join(firsts, "found", "left").select("found", F.concat("lead", written).alias("written"))
     maps = (each.join(pairs, "found").groupBy("version")
             .agg(F.map_from_entries(F.collect_set(F.struct("found", "written"))).alias("changes")))
 

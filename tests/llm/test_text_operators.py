@@ -277,6 +277,16 @@ def test_surrogates_keep_form_and_identity(spark):
     assert len(set(replaced)) == 3000
 
 
+def test_first_names_stay_distinct(spark):
+    # All persons are made up for the test.
+    names = [a + b + c for a in ("Ka", "Lo", "Mi", "Ter") for b in "bdr" for c in ("an", "el", "o")] + ["Adam", "Paul"]
+    rows = [(k, f"Mr {name} Smith") for k, name in enumerate(names)] + [(90, "Herr Adam Jones"), (91, "Mrs Adam Smith")]
+    found = {r.doc_id: r.text.split() for r in surrogates.replace_personal_data(frame(spark, rows), "key").collect()}
+    firsts = [found[k][1] for k in range(len(names))]
+    assert len(set(firsts)) == len(names) and not set(firsts) & set(names)
+    assert found[90][1] == found[names.index("Adam")][1]
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     ranks = {bytes((k,)): k for k in range(256)}
