@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from callpulse.llm import (bpe, cleaning, components, decontaminate, language, licenses, lines, near_copies, pages,
                            repeats, surrogates)
 
@@ -287,6 +288,25 @@ def test_first_names_stay_distinct(spark):
     assert found[90][1] == found[names.index("Adam")][1]
 
 
+def test_stages_judge_each_text_of_an_id(spark, tmp_path):
+    # Documents loaded twice, without an id, or with an id that two texts share; all made up.
+    one, two, three, item = (made_text(200 + k, 60) for k in range(4))
+    near = one.replace(one.split()[30], "changed", 1)
+    docs = frame(spark, [(1, one), (1, one), (2, near), (1, two), (None, three), (None, three), (None, two)])
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, one), (1, two), (0, three)])
+
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = frame(spark, [(None, item), (5, item), (5, one), (None, two)])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(5, one), (None, two)}
+
+    known = [(k, made_text(300 + k, 40), "en") for k in range(30)]
+    docs = spark.createDataFrame(known + [(None, "12 !?", None), (3, "", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert {(r.doc_id, r.text) for r in kept} == {row[:2] for row in known}
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     ranks = {bytes((k,)): k for k in range(256)}
