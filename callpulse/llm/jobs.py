@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, cleaning, decontaminate, language, licenses, lines, near_copies, pages, repeats, surrogates
+from . import (bpe, cleaning, decontaminate, language, licenses, lines, mixing, near_copies, pages, repeats,
+               surrogates)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +73,9 @@ def run_replace_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     without it uses a key that is known, which is good for trials only.
     """
     return surrogates.replace_personal_data(_table(spark, folder, "documents"), os.environ.get("SURROGATE_KEY", "trial"))
+
+
+def run_mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources takes of every document; every first source in three weighs most."""
+    found = mixing.mix_sources(_table(spark, folder, "documents"), weights=(5, 2, 1))
+    return found.select("doc_id", "size", "source_size", "target", "taken", "source")
