@@ -31,8 +31,12 @@ def run_find_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_cut_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the 400-byte strings that occur more than once."""
-    return repeats.cut_repeats(_table(spark, folder, "documents"), length=400).drop("kept")
+    """Documents without the 400-byte strings that occur more than once.
+
+    A cut can part a character; what is left of it shows as a replacement character in ``text``.
+    """
+    found = repeats.cut_repeats(_table(spark, folder, "documents"), length=400)
+    return found.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 def run_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

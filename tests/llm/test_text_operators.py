@@ -315,3 +315,46 @@ def test_empty_tables(spark):
                   surrogates.replace_personal_data(none, "key"), language.predict_language(none, language.train(
                       spark.createDataFrame([], "doc_id long, text string, lang string")))):
         assert found.count() == 0
+
+
+def test_persons_are_replaced_wherever_they_are_named(spark):
+    """Made-up persons and numbers."""
+    texts = {1: "Mr. John Smith called. Later Smith said that John would pay. Call (555) 010-4477 or 555-010-4478.",
+             2: "Mr. Jean-Paul Martin met Mr. O'Neil and Dr. Maria Lopez.", 3: "The Smith family has no title here.",
+             4: "Pay to DE89 3704 0044 0532 0130 00, that is DE89370400440532013000."}
+    found = surrogates.replace_personal_data(frame(spark, texts.items()), "a key made up for the test").collect()
+    found = {r.doc_id: r for r in found}
+    for name in ("John", "Smith", "4477", "4478"):
+        assert name not in found[1].text
+    first, family = re.match(r"Mr\. (\w+) (\w+) called", found[1].text).groups()
+    assert f"Later {family} said that {first} would pay" in found[1].text
+    assert re.search(r"Call \(\d{3}\) \d{3}-\d{4} or \d{3}-\d{3}-\d{4}\.$", found[1].text)
+    assert not re.search("Jean|Paul|Martin|Neil|Maria|Lopez", found[2].text)
+    assert found[3].text == texts[3] and found[3].n_entities == 0
+    spaced, plain = re.match(r"Pay to (DE[\d ]+), that is (DE\d+)\.", found[4].text).groups()
+    assert spaced.replace(" ", "") == plain != "DE89370400440532013000"
+
+
+def test_long_entities_are_replaced(spark):
+    """Made up: an address with 5,000 domain labels and a secret of 300,000 characters."""
+    texts = [(1, "a@b" + ".c" * 5000), (2, "password=" + "aB3" * 100_000)]
+    found = {r.doc_id: r.text for r in surrogates.replace_personal_data(frame(spark, texts), "made up").collect()}
+    assert re.fullmatch(r"[a-z]@[a-z]+\.example", found[1])
+    assert re.fullmatch(r"password=([a-z][A-Z]\d){100000}", found[2]) and found[2] != texts[1][1]
+
+
+def test_small_groups_link_like_large_ones():
+    chooser = random.Random(9)
+    base = "the quick brown fox jumps over the lazy dog again and again"
+    rows = ["".join(chooser.choice("xyz") if chooser.random() < 0.02 else c for c in base) for _ in range(12)]
+    sets = [np.unique(lines._shingles(lines._codes(row))) for row in rows]
+
+    def groups(links):
+        label = list(range(12))
+        for a, b in links:
+            label = [label[a] if x == label[b] else x for x in label]
+        return {frozenset(k for k in range(12) if label[k] == x) for x in label}
+
+    few = lines.few_links(list(range(12)), rows, 80)
+    many = lines.similar_links(np.arange(12), sets, np.zeros(12, bool), 80)
+    assert 1 < len(groups(few)) < 12 and groups(few) == groups(many)
