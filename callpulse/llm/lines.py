@@ -36,6 +36,7 @@ MAX_SIGN_BITS = 16
 # Characters hashed at once, so that the working arrays stay in the processor's cache.
 CHUNK_CHARS = 1 << 16
 GROUP_BLOCK = 1000
+SMALL_GROUP = 12
 
 _EMPTY = np.uint32(2**32 - 1)
 _WORD = re.compile(r"[^\W_]")
@@ -91,10 +92,10 @@ def _chunks(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
         yield first, kept
 
 
-def _read_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Lines with words of the texts of a batch (``doc_id``, ``version``, ``text``), with band keys and parities.
+def _read_lines(batch: pa.RecordBatch, signed_too: bool) -> pa.RecordBatch:
+    """Lines with words of the texts of a batch (``doc_id``, ``version``, ``text``).
 
-    A line without a whole shingle has no keys.
+    ``signed_too`` adds band keys and parities; a line without a whole shingle has no keys.
     """
     texts, numbers, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], []
     keys, parities, counts = [np.zeros((0, BANDS), np.int64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int32)]
@@ -112,6 +113,8 @@ def _read_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
         numbers.append((chosen - lines_before[owner]).astype(np.int32))
         starts, ends = starts[chosen], ends[chosen]
         hashes.extend(line_hash(joined[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
+        if not signed_too:
+            continue
         whole = ends - starts >= SHINGLE
         key, parity = signatures(codes, starts[whole], ends[whole])
         keys.append(key)
@@ -119,11 +122,15 @@ def _read_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
         parities[-1][whole] = parity
         counts.append(whole * np.int32(BANDS))
     owners = pa.array(np.concatenate(texts))
-    offsets = pa.array(np.cumsum(np.concatenate(counts), dtype=np.int32))
-    return pa.RecordBatch.from_arrays(
-        [batch.column(0).take(owners), batch.column(1).take(owners), pa.array(np.concatenate(numbers)),
-         pa.array(hashes, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys).reshape(-1))),
-         pa.array(np.concatenate(parities))], names=["doc_id", "version", "number", "line", "keys", "sign"])
+    columns = [batch.column(0).take(owners), batch.column(1).take(owners), pa.array(np.concatenate(numbers)),
+               pa.array(hashes, pa.int64())]
+    names = ["doc_id", "version", "number", "line"]
+    if signed_too:
+        offsets = pa.array(np.cumsum(np.concatenate(counts), dtype=np.int32))
+        columns += [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys).reshape(-1))),
+                    pa.array(np.concatenate(parities))]
+        names += ["keys", "sign"]
+    return pa.RecordBatch.from_arrays(columns, names=names)
 
 
 def line_hash(line: str) -> int:
@@ -149,6 +156,21 @@ def _line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.select("text", "lines").mapInArrow(pick, "node long, line_text string").dropDuplicates(["node"])
 
 
+def few_links(nodes: list[int], lines: list[str], percent: int) -> list[tuple[int, int]]:
+    """Links that join the similar lines of a small group, for which plain sets are faster than arrays."""
+    sets = [{line[k : k + SHINGLE] for k in range(len(line) - SHINGLE + 1)} for line in lines]
+    links = []
+    group = list(range(len(nodes)))
+    for b, other in enumerate(sets):
+        for a in range(b):
+            if group[a] != group[b]:
+                both = len(sets[a] & other)
+                if 100 * both >= percent * (len(sets[a]) + len(other) - both):
+                    links.append((nodes[a], nodes[b]))
+                    group = [group[a] if g == group[b] else g for g in group]
+    return links
+
+
 def _links(texts: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     """Links that join all similar lines: candidates by bands, then exact comparison within their groups."""
     groups = candidate_groups(
@@ -167,6 +189,8 @@ def _links(texts: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
 
     def links_of(group: pa.StructArray) -> list[tuple[int, int]]:
         nodes, half, lines = group.flatten()
+        if len(lines) <= SMALL_GROUP:
+            return few_links(nodes.to_pylist(), lines.to_pylist(), percent)
         sets = [np.unique(_shingles(_codes(line))) for line in lines.to_pylist()]
         return similar_links(nodes.to_numpy(), sets, half.to_numpy(zero_copy_only=False), percent)
 
@@ -190,11 +214,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
     texts = texts.where("text is not null")
-    lines = saved(texts.mapInArrow(
-        lambda batches: (_read_lines(batch) for batch in batches),
-        "doc_id long, version long, number int, line long, keys array<long>, sign long"), "lines")
+    columns = "doc_id long, version long, number int, line long"
+    lines = saved(texts.mapInArrow(lambda batches: (_read_lines(batch, False) for batch in batches), columns), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "version", "number")
-    distinct = saved(lines.groupBy("line").agg(
+    # Signatures are ten times as large as the rest, so they are kept once for each distinct line.
+    signatures = texts.mapInArrow(lambda batches: (_read_lines(batch, True) for batch in batches),
+                                  columns + ", keys array<long>, sign long")
+    distinct = saved(signatures.groupBy("line").agg(
         F.min(place).alias("first"), F.first("keys").alias("keys"), F.first("sign").alias("sign"),
         F.count("*").alias("times")), "distinct")
     roots = connected_components(_links(texts, distinct, percent)).withColumnRenamed("node", "line")

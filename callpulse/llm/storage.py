@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ..session import job_dir
 
@@ -16,3 +16,8 @@ def saved(rows: DataFrame, name: str = "step") -> DataFrame:
     path = job_dir(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send texts to Python workers in small batches, whose memory they keep after the job."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
