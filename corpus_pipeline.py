@@ -8,13 +8,25 @@ itself: ids may be missing or stand for several texts.
 
 from __future__ import annotations
 
+import functools
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callpulse.llm import bpe, decontaminate, language, lines, near_copies
-from callpulse.llm.storage import saved
+from callpulse.llm.storage import saved, short_batches
+
+
+def _stage(function: Callable) -> Callable:
+    """A stage sends its texts to Python in small batches, so that workers stay small from stage to stage."""
+    @functools.wraps(function)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        short_batches(spark)
+        return function(spark, docs, sf_dir)
+
+    return run_stage
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -33,6 +45,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return _numbered(docs).join(rows, "_row", "left_anti").select(*docs.columns)
 
 
+@_stage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: null, empty and letterless texts."""
     model = language.train(docs.where(~language.in_test_fold()))
@@ -40,11 +53,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _without(docs, rejected)
 
 
+@_stage
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of nearly equal lines; documents without any line left go."""
     return lines.drop_repeated_lines(docs)
 
 
+@_stage
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and one row of exact repeats."""
     groups = near_copies.near_copies(_by_row(docs)).select(F.col("doc_id").alias("_row"), "component_id")
@@ -54,6 +69,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return _numbered(docs).join(kept, "_row").dropDuplicates(["_row"]).select(*docs.columns)
 
 
+@_stage
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
@@ -61,6 +77,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _without(docs, leaks)
 
 
+@_stage
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, by the multilingual vocabulary of TOKENIZER_DIR."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
