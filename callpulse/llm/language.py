@@ -8,6 +8,7 @@ alone.
 
 from __future__ import annotations
 
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -129,11 +130,14 @@ def train(docs: DataFrame, sample_per_language: int = 600) -> LanguageModel:
     schema = pa.schema([("lang", pa.string()), ("vector", pa.binary())])
 
     def vector(language, text):
-        return language, frequencies(triples(text)).astype(np.float16).tobytes() if text else None
+        # Most cells are empty, so that little of a vector travels.
+        return language, zlib.compress(frequencies(triples(text)).astype(np.float16).tobytes()) if text else None
 
     found = _rows(sample, "lang", vector, schema, "lang string, vector binary").where("vector is not null")
     found = found.orderBy("lang", "vector").collect()
-    rows = np.array([np.frombuffer(r.vector, np.float16) for r in found], np.float32).reshape(-1, CELLS)
+    rows = np.zeros((len(found), CELLS), np.float32)
+    for row, one in zip(rows, found):
+        row[:] = np.frombuffer(zlib.decompress(one.vector), np.float16)
     return LanguageModel(rows, [r.lang for r in found])
 
 
