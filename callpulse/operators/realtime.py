@@ -167,7 +167,11 @@ def _occupancy_columns(in_call: Column, wrap_up: Column, total_agents: int) -> l
 
 def agent_occupancy(events: DataFrame, as_of: str | datetime, time_scale: float = TIME_SCALE,
                     total_agents: int = TOTAL_AGENTS) -> DataFrame:
-    states = agent_states(events, as_of, time_scale)
+    return occupancy_record(agent_states(events, as_of, time_scale), total_agents)
+
+
+def occupancy_record(states: DataFrame, total_agents: int = TOTAL_AGENTS) -> DataFrame:
+    """One row with the number of agents in each ``state``."""
     agg = states.agg(F.count(F.when(F.col("state") == "in_call", 1)).alias("c"),
                      F.count(F.when(F.col("state") == "wrap_up", 1)).alias("w"))
     return agg.select(*_occupancy_columns(F.col("c"), F.col("w"), total_agents))

@@ -28,15 +28,41 @@ def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
     return found
 
 
-def read_version(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete version of a table, or None if there is none."""
-    complete = [number for number, done in _versions(spark, path).items() if done]
+def read_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete version of a table (below ``before``), or None if there is none."""
+    complete = [number for number, done in _versions(spark, path).items() if done and (before is None or number < before)]
     return spark.read.parquet(f"{path}/version={max(complete)}") if complete else None
 
 
-def write_version(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new version of a table and read it back."""
+def write_version(rows: DataFrame, path: str, number: int | None = None) -> DataFrame:
+    """Write a new version of a table and read it back.
+
+    With a ``number``, such as that of a micro-batch, what an earlier attempt
+    at the same version has left is replaced.
+    """
     spark = rows.sparkSession
-    number = max(_versions(spark, path), default=0) + 1
-    rows.write.parquet(f"{path}/version={number}")
+    mode = "error" if number is None else "overwrite"
+    if number is None:
+        number = max(_versions(spark, path), default=0) + 1
+    rows.write.mode(mode).parquet(f"{path}/version={number}")
     return spark.read.parquet(f"{path}/version={number}")
+
+
+class RecentVersions:
+    """Writes versions of a table that changes all the time, and removes its own old ones.
+
+    Only versions that this object wrote are ever removed, and not before
+    ``keep`` newer ones are complete, so that readers can finish.
+    """
+
+    def __init__(self, path: str, keep: int = 30):
+        self.path, self.keep, self.written = path, keep, []
+
+    def write(self, rows: DataFrame, number: int) -> DataFrame:
+        table = write_version(rows, self.path, number)
+        self.written = [n for n in self.written if n != number] + [number]
+        spark = rows.sparkSession
+        while len(self.written) > self.keep:
+            old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/version={self.written.pop(0)}")
+            old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        return table

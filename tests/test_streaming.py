@@ -1,18 +1,23 @@
 """Stream equals batch: the streaming jobs over several micro-batches and a restart."""
 
+import json
 import os
 import tempfile
+import time
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from callpulse.functions.timeutil import epoch_micros
 from callpulse.operators import ingest, realtime, series
 from callpulse.schemas import CALL_SCHEMA, MESSAGE_SCHEMA
 from callpulse.sources.store import read_metric_store
 from callpulse.sources.tables import read_table
 from callpulse.sources.streams import table_stream
-from callpulse.streaming import history, kpi_stream, landing, realtime_job
+from callpulse.sources.versions import read_version
+from callpulse.streaming import agent_stream, history, kpi_stream, landing, realtime_job
 from tests.helpers import data_dir, row_order, rows_of_spark
 
 
@@ -79,7 +84,7 @@ def test_realtime_stream_equals_series(spark, split_dir):
     out = tempfile.mkdtemp(prefix="callpulse-rt-")
     _run_in_two_legs(lambda s, t: realtime_job.realtime_stream(spark, s, out, f"{out}/ck", t),
                      spark, split_dir, "call_messages", MESSAGE_SCHEMA)
-    log = spark.read.parquet(f"{out}/log").drop("batch_id")
+    log = realtime_job.read_log(spark, out)
     series_rows = realtime.realtime_snapshot_series(
         realtime.realtime_events(read_table(spark, split_dir, "call_messages")))
     assert sorted(rows_of_spark(log), key=row_order) == sorted(
@@ -99,14 +104,70 @@ def test_kpi_stream_equals_restated(spark, split_dir):
         assert a[0] == b[0] and a[2:] == b[2:] and abs(a[1] - b[1]) < 1e-6
 
 
-def test_ticker_refreshes_the_current_record(spark, split_dir):
-    out = tempfile.mkdtemp(prefix="callpulse-tick-")
-    source = table_stream(spark, split_dir, "call_messages", MESSAGE_SCHEMA)
-    realtime_job.realtime_stream(spark, source, out, f"{out}/ck").awaitTermination()
-    ticker = realtime_job.realtime_ticker(spark, out, f"{out}/tick-ck")
+def test_publisher_carries_only_what_it_needs(spark, split_dir):
+    out = tempfile.mkdtemp(prefix="callpulse-rt-")
+    _run_in_two_legs(lambda s, t: realtime_job.realtime_stream(spark, s, out, f"{out}/ck", t),
+                     spark, split_dir, "call_messages", MESSAGE_SCHEMA)
+    events = realtime.realtime_events(read_table(spark, split_dir, "call_messages"))
+    latest = events.agg(F.max("arrived_at")).first()[0]
+    needed = events.filter(F.col("arrived_at") > latest - timedelta(seconds=realtime.BUFFER_SECONDS)).select("seq").union(
+        realtime.agent_last_event(events, "2100-01-01T00:00:00Z").select("seq")).distinct()
+    kept = read_version(spark, f"{out}/context")
+    assert sorted(r.seq for r in kept.collect()) == sorted(r.seq for r in needed.collect())
+
+
+def test_agent_changes_give_the_states_at_any_time(spark, split_dir):
+    """Over two starts of the stream, the last change of each agent by T is its state at T."""
+    out = tempfile.mkdtemp(prefix="callpulse-agents-")
+
+    def run_until(files):
+        """Timers keep this stream going for ever, so it is stopped after the given number of files."""
+        query = start(table_stream(spark, split_dir, "call_messages", MESSAGE_SCHEMA, max_files_per_trigger=1))
+        until = time.time() + 120
+        while f'"logOffset":{files - 1}}}' not in str(query.lastProgress and query.lastProgress.json).replace(" ", ""):
+            assert query.exception() is None and time.time() < until
+            time.sleep(0.2)
+        query.stop()
+
+    def start(source):
+        changes = agent_stream.agent_state_changes(realtime.realtime_events(source))
+        return (changes.writeStream.outputMode("update").trigger(processingTime="0 seconds")
+                .option("checkpointLocation", f"{out}/ck")
+                .foreachBatch(lambda rows, k: rows.write.mode("overwrite").parquet(f"{out}/changes/batch={k}")).start())
+
+    run_until(2)
+    run_until(3)
+    changes = spark.read.schema(agent_stream.CHANGES).parquet(f"{out}/changes").persist()
+    events = realtime.realtime_events(read_table(spark, split_dir, "call_messages")).persist()
+    arrivals = [r[0] for r in events.select("arrived_at").orderBy("arrived_at").collect()]
+    for at in [arrivals[0], arrivals[len(arrivals) // 3] + timedelta(seconds=7), arrivals[-1] + timedelta(seconds=4)]:
+        by_then = changes.filter(F.col("changed_us") <= epoch_micros(at))
+        got = {(r.agent_id, r.state) for r in agent_stream.latest_states(by_then).collect()}
+        assert got == {(r.agent_id, r.state) for r in realtime.agent_states(events, at).collect()}
+
+
+def test_live_view_moves_on_without_events(spark):
+    """One made-up call: its agent goes from the call to wrap-up to free while nothing else arrives."""
+    folder, out = tempfile.mkdtemp(prefix="callpulse-live-"), tempfile.mkdtemp(prefix="callpulse-live-out-")
+    payload = json.dumps({"call_id": "made-up", "agent_id": "agent-1", "status": "completed", "talk_seconds": 12,
+                          "wrap_up_seconds": 12})
+    source = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{folder}/[m]essages")
+    view = realtime_job.live_view(spark, source, out, f"{out}/ck", time_scale=1)
+    seen = []
     try:
-        ticker.awaitTermination(8)
+        now = datetime.now(timezone.utc) + timedelta(seconds=3)
+        rows = [(1, "made-up", payload, now, 0)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/messages")
+        until = time.time() + 60
+        while time.time() < until and seen[-1:] != [(0, 0, 20)] or len(seen) < 3:
+            assert view.exception() is None and time.time() < until + 5
+            for r in realtime_job.read_current(spark, out).collect():
+                state = (r.agents_in_call, r.agents_wrap_up, r.agents_available)
+                if seen[-1:] != [state] and (seen or state != (0, 0, 20)):
+                    seen.append(state)
+            time.sleep(0.3)
     finally:
-        ticker.stop()
-    current = spark.read.parquet(f"{out}/current/tick").collect()
-    assert len(current) == 1 and current[0].agents_available == 20
+        view.stop()
+    assert seen == [(1, 0, 19), (0, 1, 19), (0, 0, 20)]
+    later = datetime.now(timezone.utc) + timedelta(seconds=31)
+    assert realtime_job.read_current(spark, out, later).collect() == []
