@@ -28,9 +28,14 @@ def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
     return found
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the complete versions of a table."""
+    return sorted(number for number, done in _versions(spark, path).items() if done)
+
+
 def read_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """The newest complete version of a table (below ``before``), or None if there is none."""
-    complete = [number for number, done in _versions(spark, path).items() if done and (before is None or number < before)]
+    complete = [number for number in complete_versions(spark, path) if before is None or number < before]
     return spark.read.parquet(f"{path}/version={max(complete)}") if complete else None
 
 

@@ -6,11 +6,11 @@ first passing copy of each call id that is not stored yet, appends those
 calls to the history table, keeps every refused message with its stage and
 reason in a quarantine table, and records ingest counts.
 
-Restarts resume from the checkpoint.  A retried micro-batch cannot store a
-call twice: new calls are checked against everything stored by earlier batches,
-except that batch's own earlier attempt, and every output row of a batch
-(calls, quarantine, counts) goes to that batch's own partition, which a retry
-replaces whole.
+Restarts resume from the checkpoint.  A message sent again, in the same batch or
+a later one, counts once, by its ``seq``.  What earlier batches have seen and
+stored is looked up in an index (:mod:`callpulse.sources.seen`), so a batch
+doesn't read the whole history.  Every output of a batch has a partition or
+version of its own, which a retry replaces whole.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from ..functions.sizing import BROADCAST_ROW_LIMIT
 from ..operators import ingest
 from ..schemas import CALL_COLUMNS, CALL_SCHEMA, MESSAGE_SCHEMA
 from ..session import job_dir
+from ..sources.seen import SeenKeys, range_bucket
 from ..sources.streams import table_stream
 from ..sources.tables import read_table, read_written
 
@@ -29,16 +30,15 @@ from ..sources.tables import read_table, read_written
 def _ingest_batch(spark: SparkSession, folder: str, out: str):
     agents = read_table(spark, folder, "agents")
     queues = read_table(spark, folder, "queues")
-    base_history = read_table(spark, folder, "call_history").select("call_id")
+    messages = SeenKeys(spark, f"{out}/seen_messages", "seq", "long", range_bucket)
+    calls = SeenKeys(spark, f"{out}/stored_calls", "call_id", "string")
+    calls.start_with(read_table(spark, folder, "call_history"))
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = ingest.classify_messages(batch, agents, queues).persist()
+        new = batch.dropDuplicates(["seq"]).join(messages.known(batch, batch_id), "seq", "left_anti")
+        classified = ingest.classify_messages(new, agents, queues).persist()
         try:
-            # Calls stored by earlier batches; this batch's own earlier attempt
-            # (if any) is excluded, and its partition is replaced below.
-            appended = read_written(spark, f"{out}/calls", "call_id string, batch_id long")
-            stored = base_history.unionByName(
-                appended.filter(F.col("batch_id") < batch_id).select("call_id"))
+            stored = calls.known(classified.where("passing"), batch_id)
             small = classified.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
             chosen = ingest.new_calls(classified, stored, batch_fits_broadcast=small).persist()
             tag = F.lit(batch_id).cast("long").alias("batch_id")
@@ -51,6 +51,8 @@ def _ingest_batch(spark: SparkSession, folder: str, out: str):
             (ingest.ingest_counts(classified, chosen).select(tag, "*")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(f"{out}/counts"))
+            calls.add(chosen, batch_id)
+            messages.add(classified, batch_id)
             chosen.unpersist()
         finally:
             classified.unpersist()

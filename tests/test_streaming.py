@@ -16,7 +16,8 @@ from callpulse.schemas import CALL_SCHEMA, MESSAGE_SCHEMA
 from callpulse.sources.store import read_metric_store
 from callpulse.sources.tables import read_table
 from callpulse.sources.streams import table_stream
-from callpulse.sources.versions import read_version
+from callpulse.sources.seen import hash_bucket
+from callpulse.sources.versions import complete_versions, read_version
 from callpulse.streaming import agent_stream, history, kpi_stream, landing, realtime_job
 from tests.helpers import data_dir, row_order, rows_of_spark
 
@@ -71,6 +72,37 @@ def test_ingest_stream_equals_batch(spark, split_dir):
     assert counts[1] == streamed.count()
 
 
+def test_replayed_messages_count_once(spark, split_dir, monkeypatch):
+    """A made-up message in each of four batches, beside new ones; the index is folded every second batch."""
+    monkeypatch.setattr(history.SeenKeys.__init__, "__defaults__", (hash_bucket, 2))
+    folder, out = tempfile.mkdtemp(prefix="callpulse-replay-"), tempfile.mkdtemp(prefix="callpulse-replay-out-")
+    for name in ("agents", "queues", "call_history"):
+        read_table(spark, split_dir, name).write.parquet(f"{folder}/{name}.parquet")
+    queue = read_table(spark, folder, "queues").first().queue_id
+    stored = read_table(spark, folder, "call_history").first().call_id
+    now = datetime(2026, 11, 5, 12, tzinfo=timezone.utc)
+
+    def message(seq, call_id):
+        return seq, call_id, json.dumps({
+            "call_id": call_id, "queue": queue, "call_type": "inbound", "status": "completed",
+            "started_at": "2026-11-05T11:00:00Z", "ended_at": "2026-11-05T11:05:00Z"}), now, 0
+
+    for k in range(4):
+        rows = [message(7, "made-up-7"), message(7, "made-up-7"), message(100 + k, f"made-up-{k}"),
+                message(200 + k, "made-up-7"), message(300 + k, stored), (400 + k, "x", "no JSON", now, 0)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/call_messages.parquet")
+        source = table_stream(spark, folder, "call_messages", MESSAGE_SCHEMA)
+        history.ingest_call_stream(spark, folder, source, out, f"{out}/ck").awaitTermination()
+    calls = [r.call_id for r in spark.read.parquet(f"{out}/calls").collect()]
+    assert sorted(calls) == ["made-up-0", "made-up-1", "made-up-2", "made-up-3", "made-up-7"]
+    refused = sorted((r.seq, r.stage) for r in spark.read.parquet(f"{out}/quarantine").collect())
+    assert refused == ([(200 + k, "duplicate") for k in range(4)] + [(300 + k, "duplicate") for k in range(4)]
+                       + [(400 + k, "decode") for k in range(4)])
+    counts = spark.read.parquet(f"{out}/counts").agg(F.sum("received"), F.sum("stored")).first()
+    assert tuple(counts) == (17, 5)
+    assert len(complete_versions(spark, f"{out}/stored_calls/runs")) == 3
+
+
 def test_landing_once_per_seq(spark, split_dir):
     out = tempfile.mkdtemp(prefix="callpulse-land-")
     _run_in_two_legs(lambda s, t: landing.land_call_stream(spark, s, f"{out}/t", f"{out}/ck", t),
