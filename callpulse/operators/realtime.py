@@ -239,7 +239,7 @@ def _buffer_figures_per_arrival(ev: DataFrame, buffer_seconds: int) -> DataFrame
     return figures.filter("_own").drop("_own")
 
 
-def _next_arrival_per_agent(ev: DataFrame, bucket_seconds: int) -> DataFrame:
+def next_arrival_per_agent(ev: DataFrame, bucket_seconds: int) -> DataFrame:
     """Adds ``next_us``: the arrival of the same agent's next event (NULL if none).
 
     Events are ordered per agent by (arrival, seq).  The lead is taken inside
@@ -267,7 +267,7 @@ def _ceil_second(us: Column) -> Column:
 def _state_deltas(ev: DataFrame, time_scale: float, bucket_seconds: int) -> DataFrame:
     """(second, d_call, d_wrap): +1/-1 where agents enter and leave each state."""
     # Any later event ends a state, also one that leaves the agent free.
-    agents = _next_arrival_per_agent(ev.filter(F.col("agent_id") != ""), bucket_seconds).filter(
+    agents = next_arrival_per_agent(ev.filter(F.col("agent_id") != ""), bucket_seconds).filter(
         ~F.col("status").isin(FREE_STATUSES))
     start = F.col("a_us").cast("double")
     talk_end = start + F.col("talk_seconds").cast("double") * F.lit(_US / float(time_scale))
