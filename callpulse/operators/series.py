@@ -34,6 +34,9 @@ LAST_TICK = "2026-11-09T00:00:00Z"
 SERIES_WINDOWS = (2, 10)
 DETAIL_WINDOW = 10
 _US = 1_000_000
+CALL_COLUMNS = ["ended_at", "queue_id", "status", "agent_id", "wait_seconds", "talk_seconds", "hold_seconds",
+                "wrap_up_seconds", "sla_met", "is_first_call_resolution", "customer_rating", "sentiment_score"]
+EDGE_KEYS = ["mode", "time_window", "level", "key", "idx"]
 
 
 def tick_count(first_tick: str | datetime, last_tick: str | datetime, tick_seconds: int) -> int:
@@ -55,9 +58,11 @@ def _last_at_or_before(us: Column, first_us: int, step: int) -> Column:
 
 
 def _edges(calls: DataFrame, modes: tuple[str, ...], first_us: int, n_ticks: int, step: int,
-           windows: tuple[int, ...], detail_window: int) -> DataFrame:
+           windows: tuple[int, ...], detail_window: int, also_by: tuple[str, ...] = ()) -> DataFrame:
     """Summed +/- partials per (mode, time_window, level, key, idx) where calls enter and leave.
 
+    ``also_by`` names further columns of ``calls`` to sum by.
+
     Each call emits, in one generator pass, an entry edge at the first tick it
     counts at and an exit edge after the last, for every grouping it belongs
     to; partials are signed and reduced map-side.
@@ -94,10 +99,10 @@ def _edges(calls: DataFrame, modes: tuple[str, ...], first_us: int, n_ticks: int
                                     F.lit(sign).alias("sign"))
                 edges.append(F.when(keep & (start <= stop), edge(start, 1)))
                 edges.append(F.when(keep & (start <= stop) & (stop < n_ticks - 1), edge(stop + 1, -1)))
-    tagged = calls.select(F.explode(F.array_compact(F.array(*edges))).alias("g"), *row_partials())
-    signed = tagged.select("g.mode", "g.time_window", "g.level", "g.key", "g.idx",
+    tagged = calls.select(F.explode(F.array_compact(F.array(*edges))).alias("g"), *also_by, *row_partials())
+    signed = tagged.select("g.mode", "g.time_window", "g.level", "g.key", "g.idx", *also_by,
                            *[(F.col(p) * F.col("g.sign")).alias(p) for p in PARTIALS])
-    return signed.groupBy("mode", "time_window", "level", "key", "idx").agg(
+    return signed.groupBy(*EDGE_KEYS, *also_by).agg(
         *[F.sum(p).alias(p) for p in PARTIALS])
 
 
@@ -137,15 +142,41 @@ def series_by_mode(calls: DataFrame, modes: tuple[str, ...] = ("restated",),
     for mode in modes:
         if mode not in ("restated", "as_seen"):
             raise ValueError(f"unknown series mode {mode!r}")
-    spark = calls.sparkSession
     first_us = epoch_micros(first_tick)
     step = tick_seconds * _US
     n_ticks = tick_count(first_tick, last_tick, tick_seconds)
-    cols = ["ended_at", "queue_id", "status", "agent_id", "wait_seconds", "talk_seconds",
-            "hold_seconds", "wrap_up_seconds", "sla_met", "is_first_call_resolution",
-            "customer_rating", "sentiment_score"] + (["created_at"] if "as_seen" in modes else [])
+    cols = CALL_COLUMNS + (["created_at"] if "as_seen" in modes else [])
     edges = checkpoint(_edges(calls.select(*cols), tuple(modes), first_us, n_ticks, step, windows,
                               detail_window))
+    return _series_of_edges(edges, modes, first_us, n_ticks, step, windows, block_ticks)
+
+
+def daily_edges(calls: DataFrame, first_tick: str | datetime = FIRST_TICK, last_tick: str | datetime = LAST_TICK,
+                tick_seconds: int = TICK_SECONDS) -> DataFrame:
+    """What calls add to the restated series, per ``ended_day``: sums that add up over batches of calls."""
+    dated = calls.select(*CALL_COLUMNS, F.to_date("ended_at").alias("ended_day"))
+    return _edges(dated, ("restated",), epoch_micros(first_tick), tick_count(first_tick, last_tick, tick_seconds),
+                  tick_seconds * _US, SERIES_WINDOWS, DETAIL_WINDOW, ("ended_day",))
+
+
+def series_of_daily_edges(edges: DataFrame, first_tick: str | datetime, tick_seconds: int, start: int, ticks: int,
+                          block_ticks: int = 720) -> DataFrame:
+    """Rows of the restated series at ``ticks`` ticks from number ``start`` on.
+
+    ``edges`` are those of :func:`daily_edges`, of all days whose calls can
+    count at these ticks.  What happened before the first tick is folded into it.
+    """
+    moved = edges.withColumn("idx", F.greatest(F.col("idx") - start, F.lit(0).cast("long"))).where(F.col("idx") < ticks)
+    summed = moved.groupBy(*EDGE_KEYS).agg(*[F.sum(p).alias(p) for p in PARTIALS])
+    step = tick_seconds * _US
+    return _series_of_edges(summed, ("restated",), epoch_micros(first_tick) + start * step, ticks, step,
+                            SERIES_WINDOWS, block_ticks).drop("mode")
+
+
+def _series_of_edges(edges: DataFrame, modes: tuple[str, ...], first_us: int, n_ticks: int, step: int,
+                     windows: tuple[int, ...], block_ticks: int) -> DataFrame:
+    """Running totals of summed edges, as snapshot rows at every tick."""
+    spark = edges.sparkSession
     keys = ["mode", "time_window", "level", "key"]
 
     # Centre: every tick of every window and mode, from a spine.

@@ -1,14 +1,15 @@
 """The restated KPI series kept current while calls are appended to the history.
 
-The history is read as a stream in storage order.  Each micro-batch lands its
-calls, works out which ticks its calls count in (a call counts at the ticks
-of the next 10 minutes after it ended, however late it is stored), and
-recomputes the series for the whole days holding those ticks from every call
-landed so far that can reach them.  The store is partitioned by day and the
-recomputed days replace their partitions, so late calls revise the rows they
-belong to, and a retried batch rewrites the same days with the same rows.
-The first batch writes every tick of the series, so idle ticks keep their
-twenty centre-wide rows.
+The history is read as a stream in storage order.  A call changes the series by
+edges: sums that are added where it starts to count and taken away where it
+stops.  Each micro-batch stores the edges of its own calls, by the day the calls
+ended, and then writes anew only the days of the series that these reach, from
+the stored edges.  Calls of earlier batches are never read again, and a call
+stored very late costs the one or two days it belongs to.
+
+The store is partitioned by day, and days written anew replace their partitions,
+so a retried batch ends up with the same rows.  The first batch writes every
+tick of the series, so idle ticks keep their twenty centre-wide rows.
 """
 
 from __future__ import annotations
@@ -18,67 +19,64 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timeutil import UTC, epoch_micros, instant, ts_lit
+from ..functions.timeutil import UTC, instant
 from ..operators import series
 from ..schemas import CALL_SCHEMA
 from ..session import checkpointer, job_dir
 from ..sources.store import read_metric_store, write_metric_store
 from ..sources.streams import table_stream
 
-EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_DAY = timedelta(days=1)
 
-SERIES_CALL_COLUMNS = ["call_id", "ended_at", "created_at", "queue_id", "status", "agent_id",
-                       "wait_seconds", "talk_seconds", "hold_seconds", "wrap_up_seconds", "sla_met",
-                       "is_first_call_resolution", "customer_rating", "sentiment_score"]
 
-
-def _day_start(us: int) -> datetime:
-    moment = EPOCH + timedelta(microseconds=us)
-    return datetime(moment.year, moment.month, moment.day, tzinfo=UTC)
-
-
-def _first_tick_from(moment: datetime, first: datetime, step: timedelta) -> datetime:
-    offset = (moment - first) % step
-    return moment + (step - offset) if offset else moment
-
-
-def _last_tick_to(moment: datetime, first: datetime, step: timedelta) -> datetime:
-    return moment - ((moment - first) % step)
+def _runs(days: list) -> list[tuple]:
+    """First and last of each run of days that follow one another."""
+    runs = []
+    for day in sorted(days):
+        if runs and day - runs[-1][1] == _DAY:
+            runs[-1] = (runs[-1][0], day)
+        else:
+            runs.append((day, day))
+    return runs
 
 
 def _series_batch(spark: SparkSession, out: str, first_tick: str, last_tick: str, tick_seconds: int):
     first, last = instant(first_tick), instant(last_tick)
     step = timedelta(seconds=tick_seconds)
+    count = series.tick_count(first, last, tick_seconds)
+    longest = 60 * max(series.SERIES_WINDOWS) // tick_seconds
     save = checkpointer(spark)
-    longest = timedelta(minutes=max(series.SERIES_WINDOWS))
+
+    def ticks_of(first_day, last_day) -> tuple[int, int]:
+        """Number of the first tick in these days, and how many there are."""
+        start = datetime(first_day.year, first_day.month, first_day.day, tzinfo=UTC)
+        end = datetime(last_day.year, last_day.month, last_day.day, tzinfo=UTC) + _DAY
+        low = max(0, -((first - start) // step))
+        high = min(count, -((first - end) // step))
+        return low, high - low
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        tag = F.lit(batch_id).cast("long").alias("batch_id")
-        (batch.select(tag, *SERIES_CALL_COLUMNS)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{out}/calls"))
-        calls = spark.read.parquet(f"{out}/calls").filter(F.col("batch_id") <= batch_id)
+        edges = series.daily_edges(batch, first, last, tick_seconds)
+        (edges.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("ended_day", "batch_id").parquet(f"{out}/edges"))
+        stored = spark.read.schema(f"{edges.drop('ended_day')._jdf.schema().toDDL()}, ended_day date, batch_id long").parquet(
+            f"{out}/edges").where(F.col("batch_id") <= batch_id)
         if batch_id == 0:
-            write_metric_store(series.kpi_series(calls, "restated", first, last, tick_seconds,
-                                                 checkpoint=save), f"{out}/store")
-            return
-        span = batch.agg(F.min(F.unix_micros("ended_at")), F.max(F.unix_micros("ended_at"))).first()
-        if span[0] is None:
-            return
-        # Ticks the batch's calls count at, widened to whole days of the store.
-        lo = max(span[0], epoch_micros(first - step))
-        hi = min(span[1] + int(longest.total_seconds()) * 1_000_000, epoch_micros(last))
-        if lo > hi:
-            return
-        day_lo = _day_start(lo)
-        day_hi = _day_start(hi) + timedelta(days=1)
-        t0 = _first_tick_from(max(first, day_lo), first, step)
-        t1 = min(last, day_hi - timedelta(microseconds=1))
-        if t0 > t1:
-            return
-        reach = calls.filter((F.col("ended_at") >= ts_lit(t0 - longest)) & (F.col("ended_at") < ts_lit(t1)))
-        write_metric_store(series.kpi_series(reach, "restated", t0, _last_tick_to(t1, first, step),
-                                             tick_seconds, checkpoint=save), f"{out}/store")
+            runs = [(first.date(), last.date())]
+        else:
+            # Calls that still count at the last tick have no edge after it.
+            ticks = F.array_compact(F.array("idx", F.when(F.col("idx") + longest >= count, count - 1)))
+            time = F.timestamp_seconds(F.lit(int(first.timestamp())) + F.col("tick") * tick_seconds)
+            reached = (stored.where(F.col("batch_id") == batch_id).select(F.explode(ticks).alias("tick"))
+                       .select(F.to_date(time).alias("day")).distinct())
+            runs = _runs([row.day for row in reached.collect()])
+        for first_day, last_day in runs:
+            start, ticks = ticks_of(first_day, last_day)
+            if ticks > 0:
+                # Calls of the day before can still count after midnight.
+                near = stored.where(F.col("ended_day").between(first_day - _DAY, last_day))
+                rows = series.series_of_daily_edges(save(near), first, tick_seconds, start, ticks)
+                write_metric_store(rows, f"{out}/store")
 
     return update
 

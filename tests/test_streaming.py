@@ -136,6 +136,28 @@ def test_kpi_stream_equals_restated(spark, split_dir):
         assert a[0] == b[0] and a[2:] == b[2:] and abs(a[1] - b[1]) < 1e-6
 
 
+def test_a_late_call_rewrites_its_own_days_only(spark, split_dir):
+    """The last file holds one call, made up from another, that ended days before the rest was stored."""
+    folder, out = tempfile.mkdtemp(prefix="callpulse-late-"), tempfile.mkdtemp(prefix="callpulse-late-out-")
+    calls = read_table(spark, split_dir, "call_history")
+    late = calls.where("ended_at between '2026-11-04 00:00:00' and '2026-11-04 12:00:00'").limit(1).withColumn(
+        "ended_at", F.lit("2026-11-03 23:55:00").cast("timestamp")).withColumn("call_id", F.lit("made-up-late"))
+    written = []
+    for rows in (calls, late):
+        rows.coalesce(1).write.mode("append").parquet(f"{folder}/call_history.parquet")
+        source = table_stream(spark, folder, "call_history", CALL_SCHEMA)
+        kpi_stream.kpi_series_stream(spark, source, out, f"{out}/ck").awaitTermination()
+        written.append({day: sorted(os.listdir(f"{out}/store/{day}")) for day in os.listdir(f"{out}/store") if "=" in day})
+    changed = {day for day in written[1] if written[0].get(day) != written[1][day]}
+    assert changed == {"calculated_date=2026-11-03", "calculated_date=2026-11-04"}
+    want = series.kpi_series(read_table(spark, folder, "call_history"), "restated")
+    got = read_metric_store(spark, f"{out}/store")
+    key = ["calculated_at", "time_window", "name", F.coalesce("queue_id", F.lit("-")).alias("queue")]
+    both = got.select(*key, "value").join(want.select(*key, F.col("value").alias("other")),
+                                          ["calculated_at", "time_window", "name", "queue"], "full_outer")
+    assert both.where("value is null or other is null or abs(value - other) > 1e-6").count() == 0
+
+
 def test_publisher_carries_only_what_it_needs(spark, split_dir):
     out = tempfile.mkdtemp(prefix="callpulse-rt-")
     _run_in_two_legs(lambda s, t: realtime_job.realtime_stream(spark, s, out, f"{out}/ck", t),
