@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import encode, ingest
+from ..operators import audit, encode, ingest
 from ..schemas import EVENT_COLUMNS
 from ..session import checkpointer, job_dir
 from ..sources.streams import write_call_events
@@ -174,3 +174,8 @@ def run_history_from_batches(spark: SparkSession, folder: str, out: str | None =
     ingest.rejected_bodies(decoded).write.mode("append").parquet(f"{out}/rejected_bodies")
     return stored.select("call_id", "agent_id", "queue_id", "status", "ended_at", "wait_seconds",
                          "talk_seconds", "sla_met", "created_at")
+
+
+def run_stream_history_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """After an outage: calls on the event stream that the history lacks or holds with other values."""
+    return audit.history_audit(_classified(spark, folder), read_table(spark, folder, "call_history"))
