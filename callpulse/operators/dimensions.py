@@ -111,10 +111,19 @@ def _prepared(updates: DataFrame) -> DataFrame:
     return updates.withColumn("key", _order_key(F.col("received_at"), F.col("update_id")))
 
 
-def agent_update_rejects(agents: DataFrame, updates: DataFrame, checkpoint=lambda df: df) -> DataFrame:
-    """(update_id, agent_id, reason, owner) for every refused update."""
+def settled_updates(agents: DataFrame, updates: DataFrame, checkpoint=lambda df: df) -> DataFrame:
+    """Every update that has an ``is_active`` flag, with the ``owner`` of its email if another agent has it."""
+    return _settle(agents, _prepared(updates), checkpoint)
+
+
+def agent_update_rejects(agents: DataFrame, updates: DataFrame, checkpoint=lambda df: df,
+                         settled: DataFrame | None = None) -> DataFrame:
+    """(update_id, agent_id, reason, owner) for every refused update.
+
+    ``settled`` may hold what :func:`settled_updates` gave for the same tables.
+    """
     prepared = _prepared(updates)
-    decided = _settle(agents, prepared, checkpoint)
+    decided = settled_updates(agents, updates, checkpoint) if settled is None else settled
     null_active = prepared.filter(F.col("is_active").isNull()).select(
         "update_id", "agent_id", F.lit("null_active").alias("reason"), F.lit(None).cast("string").alias("owner"))
     taken = decided.filter(F.col("owner").isNotNull()).select(
@@ -123,10 +132,13 @@ def agent_update_rejects(agents: DataFrame, updates: DataFrame, checkpoint=lambd
 
 
 def upsert_agents(agents: DataFrame, updates: DataFrame, run_time: Column | None = None,
-                  checkpoint=lambda df: df) -> DataFrame:
-    """The agent directory after applying every accepted update, in order."""
+                  checkpoint=lambda df: df, settled: DataFrame | None = None) -> DataFrame:
+    """The agent directory after applying every accepted update, in order.
+
+    ``settled`` may hold what :func:`settled_updates` gave for the same tables.
+    """
     now = run_time if run_time is not None else F.current_timestamp()
-    decided = _settle(agents, _prepared(updates), checkpoint)
+    decided = settled_updates(agents, updates, checkpoint) if settled is None else settled
     accepted = decided.filter(F.col("owner").isNull())
     per_agent = accepted.groupBy("agent_id").agg(
         F.max_by(F.struct("full_name", "email", "primary_queue", "skills", "is_active"), "key").alias("last"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.kpi import kpi_value_columns, row_partials, sum_partials
+from ..functions.percentiles import exact_percentiles
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -28,20 +29,19 @@ def ingest_latency(calls: DataFrame, arrivals: DataFrame) -> DataFrame:
     of the call to its arrival, ``storage`` from there to the history, in
     seconds.  Calls whose end is unknown (year 1) have no delivery time.
     """
-    def seconds(start: Column, end: Column) -> Column:
-        return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
+    def micros(start: Column, end: Column) -> Column:
+        return F.unix_micros(end) - F.unix_micros(start)
 
     arrived = arrivals.groupBy("call_id").agg(F.min("arrived_at").alias("arrived_at"))
     ended = F.when(F.year("ended_at") > 1, F.col("ended_at"))
     delays = calls.join(arrived, "call_id").select(
         F.date_trunc("hour", "arrived_at").alias("hour"),
-        seconds(ended, F.col("arrived_at")).alias("delivery"),
-        seconds(F.col("arrived_at"), F.col("created_at")).alias("storage"))
-    spread = [column for delay in ("delivery", "storage") for column in (
-        F.min(delay).alias(f"{delay}_min"),
-        *[F.percentile(delay, part).alias(f"{delay}_{name}") for name, part in PERCENTILES.items()],
-        F.max(delay).alias(f"{delay}_max"))]
-    return delays.groupBy("hour").agg(F.count("*").alias("calls"), *spread)
+        micros(ended, F.col("arrived_at")).alias("delivery"),
+        micros(F.col("arrived_at"), F.col("created_at")).alias("storage"))
+    spread = exact_percentiles(delays.unpivot("hour", ["delivery", "storage"], "delay", "value"), ["hour", "delay"], PERCENTILES)
+    return spread.groupBy("hour").agg(F.max("rows").alias("calls"), *[
+        (F.max(F.when(F.col("delay") == delay, F.col(name))) / 1e6).alias(f"{delay}_{name}")
+        for delay in ("delivery", "storage") for name in ("min", *PERCENTILES, "max")])
 
 
 def daily_service_report(calls: DataFrame) -> DataFrame:

@@ -250,24 +250,25 @@ def duplicate_calls_report(classified: DataFrame, stored_calls: DataFrame) -> Da
 
 # ---------------------------------------------------------------- batches
 
-def decode_batches(batches: DataFrame) -> DataFrame:
+def decode_batches(batches: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of each readable array body, or one body row.
 
     Columns: batch_id, received_at, position, element_ok, body_ok and the 21
-    event fields (NULL unless the element decodes).  A body that is not a
+    event fields (NULL unless the element decodes), and columns of ``batches``
+    named in ``carried``.  A body that is not a
     readable JSON array yields one row with position NULL; an empty array
     yields none.  Each body is decoded once, in one generator pass.
     """
-    parsed = batches.select("batch_id", "received_at", decode_body_raw(F.col("body")).alias("b"))
+    parsed = batches.select("batch_id", "received_at", *carried, decode_body_raw(F.col("body")).alias("b"))
     is_array = F.coalesce(F.col("b.is_array"), F.lit(False))
     body_ok = is_array & F.forall(F.coalesce(F.col("b.elements"), F.array()), lambda e: e["decoded"])
     positioned = F.transform(F.col("b.elements"),
                              lambda e, i: F.struct(i.alias("position"), e.alias("e")))
     body_row = F.array(F.struct(F.lit(None).cast("int").alias("position"),
                                 F.lit(None).cast(RAW_EVENT_TYPE).alias("e")))
-    rows = parsed.select("batch_id", "received_at", body_ok.alias("body_ok"),
+    rows = parsed.select("batch_id", "received_at", *carried, body_ok.alias("body_ok"),
                          F.explode(F.when(is_array, positioned).otherwise(body_row)).alias("x"))
-    return rows.select("batch_id", "received_at", F.col("x.position").cast("int").alias("position"),
+    return rows.select("batch_id", "received_at", *carried, F.col("x.position").cast("int").alias("position"),
                        F.col("x.e.decoded").alias("element_ok"), "body_ok",
                        *typed_fields(F.col("x.e")))
 

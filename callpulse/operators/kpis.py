@@ -14,7 +14,7 @@ pre-aggregate of the windowed calls.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +29,8 @@ from ..functions.kpi import (
     sum_partials,
     to_long,
 )
-from ..functions.literals import constant_rows
 from ..functions.sizing import broadcast_if_small
-from ..functions.timeutil import instant, minutes, ts_lit, window_label
+from ..functions.timeutil import epoch_micros, floor_div, instant, minutes, ts_lit, window_label
 
 SNAPSHOT_WINDOWS = (2, 10)
 STATUS_PREFIX = "status_"
@@ -134,34 +133,59 @@ def long_rows(level: Column, key: Column) -> Column:
                 F.concat(F.lit(AGENT_PREFIX), key).alias("name"), r["value"].alias("value")))))
 
 
+def _snapshots(seen: DataFrame, instants: DataFrame, windows: tuple[int, ...], detail_window: int) -> DataFrame:
+    """Snapshot rows of calls that are paired with instants in ``calculated_at``.
+
+    Every pair is tagged with each grouping it counts in and reduced map-side,
+    so a single shuffle carries one row per (instant, window, grouping, key) and
+    partition.  Zero rows for the centre of every window and each of the
+    ``instants`` are added before a second, tiny reduction, so empty windows
+    still report their ten KPIs.
+    """
+    labels = [(window_label(w), F.col("ended_at") >= F.col("calculated_at") - F.lit(minutes(w))) for w in windows]
+    groups = ["calculated_at", "time_window", "level", "key"]
+    tagged = seen.select("calculated_at", F.explode(level_keys(labels, window_label(detail_window))).alias("g"),
+                         *row_partials()).select("calculated_at", "g.*", *PARTIALS)
+    grouped = tagged.groupBy(*groups).agg(*sum_partials())
+    zeros = instants.select("calculated_at", F.explode(F.array(*[F.lit(window_label(w)) for w in windows])).alias("time_window"),
+                            F.lit("centre").alias("level"), F.lit(None).cast("string").alias("key"),
+                            *[F.lit(0).cast("long").alias(p) for p in PARTIALS])
+    complete = grouped.unionByName(zeros).groupBy(*groups).agg(*sum_partials())
+    rows = complete.select(*groups, F.explode(long_rows(F.col("level"), F.col("key"))).alias("r"))
+    return rows.select(
+        F.col("r.name").alias("name"), F.col("r.value").cast("double").alias("value"), "time_window",
+        F.when(F.col("level") == "queue", F.col("key")).cast("string").alias("queue_id"), "calculated_at")
+
+
 def metrics_snapshot(calls: DataFrame, as_of: str | datetime,
                      windows: tuple[int, ...] = SNAPSHOT_WINDOWS, detail_window: int = 10) -> DataFrame:
     """One KPI snapshot at T: centre and queue KPIs for each window, status and
     agent counts for the detail (10-minute) window, stamped ``calculated_at = T``.
 
-    One scan of the calls of the longest window: every call is tagged with
-    each grouping it counts in and reduced map-side, so a single shuffle
-    carries one row per (window, grouping, key) and partition.  Zero rows for
-    the centre of every window are added before a second, tiny reduction, so
-    empty windows still report their ten KPIs.
+    One scan of the calls of the longest window.
     """
-    t = instant(as_of)
-    scoped = calls_in_window(calls, t, max(windows))
-    labels = [(window_label(w), F.col("ended_at") >= ts_lit(t - minutes(w))) for w in windows]
-    tagged = scoped.select(F.explode(level_keys(labels, window_label(detail_window))).alias("g"),
-                           *row_partials()).select("g.*", *PARTIALS)
-    grouped = tagged.groupBy("time_window", "level", "key").agg(*sum_partials())
-    spark = calls.sparkSession
-    zeros = constant_rows(spark, [
-        [F.lit(window_label(w)).alias("time_window"), F.lit("centre").alias("level"),
-         F.lit(None).cast("string").alias("key"), *[F.lit(0).cast("long").alias(p) for p in PARTIALS]]
-        for w in windows])
-    complete = grouped.unionByName(zeros).groupBy("time_window", "level", "key").agg(*sum_partials())
-    rows = complete.select("time_window", "level", "key", F.explode(long_rows(F.col("level"), F.col("key"))).alias("r"))
-    return rows.select(
-        F.col("r.name").alias("name"), F.col("r.value").cast("double").alias("value"), "time_window",
-        F.when(F.col("level") == "queue", F.col("key")).cast("string").alias("queue_id"),
-        ts_lit(as_of).alias("calculated_at"))
+    scoped = calls_in_window(calls, as_of, max(windows)).withColumn("calculated_at", ts_lit(as_of))
+    return _snapshots(scoped, calls.sparkSession.range(1).select(ts_lit(as_of).alias("calculated_at")), windows, detail_window)
+
+
+def scheduled_snapshots(calls: DataFrame, first: str | datetime, last: str | datetime, every: timedelta,
+                        windows: tuple[int, ...] = SNAPSHOT_WINDOWS, detail_window: int = 10) -> DataFrame:
+    """The snapshots of a whole schedule, each over the calls stored by then (``created_at <= T``).
+
+    All of them come from one scan.  A call is paired only with the instants
+    between its storage and the end of its longest window, most often five.
+    """
+    start, step = epoch_micros(first), every // timedelta(microseconds=1)
+    count = (epoch_micros(last) - start) // step + 1
+    longest = minutes(max(windows))
+    from_tick = F.greatest(-floor_div(start - F.unix_micros("created_at"), step), F.lit(0))
+    to_tick = F.least(floor_div(F.unix_micros("ended_at") + longest // timedelta(microseconds=1) - start, step), F.lit(count - 1))
+    seen = (calls.filter((F.col("ended_at") >= ts_lit(instant(first) - longest)) & (F.col("created_at") <= ts_lit(last)))
+            .withColumns({"_from": from_tick, "_to": to_tick}).filter("_from <= _to")
+            .withColumn("_tick", F.explode(F.sequence("_from", "_to")))
+            .withColumn("calculated_at", F.timestamp_micros(F.col("_tick") * step + start)))
+    instants = calls.sparkSession.range(count).select(F.timestamp_micros(F.col("id") * step + start).alias("calculated_at"))
+    return _snapshots(seen, instants, windows, detail_window)
 
 
 def derive_sla_met(calls: DataFrame, threshold=20) -> DataFrame:

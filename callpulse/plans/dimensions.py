@@ -17,14 +17,19 @@ def run_seed_queues(spark: SparkSession, folder: str, out: str | None = None) ->
     return write_version(seeded, out or job_dir(spark, "queues"))
 
 
-def run_upsert_agents(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Apply the agent updates, check that emails stay unique, write the directory."""
-    result = dimensions.upsert_agents(read_table(spark, folder, "agents"),
-                                      read_table(spark, folder, "agent_updates"),
-                                      checkpoint=checkpointer(spark))
-    result = checkpointer(spark)(result)
+def run_upsert_agents(spark: SparkSession, folder: str, out: str | None = None,
+                      report: str | None = None) -> DataFrame:
+    """Apply the agent updates, check that emails stay unique, write the directory.
+
+    Refused updates go to ``<report>/rejected_updates`` with their reasons.
+    """
+    agents, updates = read_table(spark, folder, "agents"), read_table(spark, folder, "agent_updates")
+    settled = dimensions.settled_updates(agents, updates, checkpointer(spark))
+    result = checkpointer(spark)(dimensions.upsert_agents(agents, updates, settled=settled))
     if not dimensions.duplicate_emails(result).isEmpty():
         raise ValueError("agent directory would hold an email twice after the upsert")
+    rejects = dimensions.agent_update_rejects(agents, updates, settled=settled)
+    rejects.write.mode("append").parquet(f"{report or job_dir(spark, 'agents-report')}/rejected_updates")
     return write_version(result, out or job_dir(spark, "agents"))
 
 

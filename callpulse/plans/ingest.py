@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import audit, encode, ingest
+from ..operators import audit, delivery, encode, ingest
 from ..schemas import EVENT_COLUMNS
 from ..session import checkpointer, job_dir
 from ..sources.streams import write_call_events
@@ -129,8 +129,8 @@ def run_publish_event_batches(spark: SparkSession, folder: str, out: str | None
     published to a folder standing in for the event topic; returns what was published.
 
     Refused bodies go to ``<report>/rejected_bodies`` with their reasons, the
-    numbers of bodies received and refused and of events published to
-    ``<report>/counts``; all other bodies were accepted.
+    numbers of bodies received, accepted and refused and of events published to
+    ``<report>/counts``.
     """
     report = report or job_dir(spark, "publish-report")
     decoded = checkpointer(spark)(ingest.decode_batches(read_table(spark, folder, "event_batches")))
@@ -141,7 +141,8 @@ def run_publish_event_batches(spark: SparkSession, folder: str, out: str | None
     refused = ingest.rejected_bodies(decoded)
     refused.write.mode("append").parquet(f"{report}/rejected_bodies")
     received = read_table(spark, folder, "event_batches").select("batch_id", "received_at").distinct()
-    _write_counts(report, received=received, refused=refused, published=published)
+    accepted = received.join(refused.select("batch_id"), "batch_id", "left_anti")
+    _write_counts(report, received=received, accepted=accepted, refused=refused, published=published)
     return published
 
 
@@ -150,6 +151,14 @@ def run_rejected_bodies(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.rejected_bodies(ingest.decode_batches(read_table(spark, folder, "event_batches")))
 
 
+def _judged_events(spark: SparkSession, folder: str, decoded: DataFrame) -> DataFrame:
+    """Events of accepted bodies with the outcome of every check."""
+    events = ingest.accepted_batch_events(decoded).withColumn("decoded", F.lit(True))
+    checked = ingest.check_references(ingest.validate_calls(ingest.normalize_calls(events)),
+                                      read_table(spark, folder, "agents"), read_table(spark, folder, "queues"))
+    return checked.withColumns({"decoded": F.lit(True), "passing": F.col("valid") & F.col("queue_ok") & F.col("agent_ok")})
+
+
 def run_history_from_batches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Calls the batch endpoint's accepted bodies add to the history.
 
@@ -159,10 +168,7 @@ def run_history_from_batches(spark: SparkSession, folder: str, out: str | None =
     """
     out = out or job_dir(spark, "history-from-batches")
     decoded = checkpointer(spark)(ingest.decode_batches(read_table(spark, folder, "event_batches")))
-    events = ingest.accepted_batch_events(decoded).withColumn("decoded", F.lit(True))
-    checked = ingest.check_references(ingest.validate_calls(ingest.normalize_calls(events)),
-                                      read_table(spark, folder, "agents"), read_table(spark, folder, "queues"))
-    judged = checked.withColumns({"decoded": F.lit(True), "passing": F.col("valid") & F.col("queue_ok") & F.col("agent_ok")})
+    judged = _judged_events(spark, folder, decoded)
     keys = ("batch_id", "position")
     known = read_table(spark, folder, "call_history").select("call_id").union(
         read_written(spark, f"{out}/calls", "call_id string"))
@@ -176,6 +182,15 @@ def run_history_from_batches(spark: SparkSession, folder: str, out: str | None =
                          "talk_seconds", "sla_met", "created_at")
 
 
+def run_client_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each client of the batch endpoint sent per day, and what came of it."""
+    bodies = read_table(spark, folder, "event_batches")
+    decoded = checkpointer(spark)(ingest.decode_batches(bodies, ("client_id",)))
+    stored = ingest.dedupe_calls(_judged_events(spark, folder, decoded), read_table(spark, folder, "call_history"),
+                                 ["batch_id", "position"], ["client_id", "received_at"])
+    return delivery.client_delivery_report(bodies, decoded, stored)
+
+
 def run_stream_history_audit(spark: SparkSession, folder: str) -> DataFrame:
     """After an outage: calls on the event stream that the history lacks or holds with other values."""
     return audit.history_audit(_classified(spark, folder), read_table(spark, folder, "call_history"))

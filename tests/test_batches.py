@@ -61,7 +61,8 @@ def test_jobs_report_what_they_publish_and_store(spark, small_dir, tmp_path):
 
     published = jobs.run_publish_event_batches(spark, small_dir, f"{tmp_path}/a", f"{tmp_path}/b")
     counts = spark.read.parquet(f"{tmp_path}/b/counts").first()
-    assert counts.asDict() == {"received": received, "refused": len(refused), "published": published.count()}
+    assert counts.asDict() == {"received": received, "accepted": received - len(refused), "refused": len(refused),
+                               "published": published.count()}
     assert {r.batch_id for r in spark.read.parquet(f"{tmp_path}/b/rejected_bodies").collect()} == refused
     assert spark.read.parquet(f"{tmp_path}/a").count() == counts.published == ingest.accepted_batch_events(bodies).count()
 

@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 from callpulse.operators import dimensions
+from callpulse.plans import dimensions as jobs
 from callpulse.sources.tables import read_table
 from tests.helpers import data_dir
 
@@ -61,3 +62,11 @@ def test_seed_queues(spark, scale):
         assert row.sla_threshold_seconds == (20 if pd.isna(f.sla_threshold_seconds) else f.sla_threshold_seconds)
         assert row.priority == (1 if pd.isna(f.priority) else f.priority)
         assert row.is_active == (True if f.is_active is None or pd.isna(f.is_active) else bool(f.is_active))
+
+
+def test_upsert_job_reports_what_it_refuses(spark, small_dir, tmp_path):
+    directory = jobs.run_upsert_agents(spark, small_dir, f"{tmp_path}/agents", f"{tmp_path}/report")
+    refused = spark.read.parquet(f"{tmp_path}/report/rejected_updates")
+    want = jobs.run_agent_update_rejects(spark, small_dir)
+    assert sorted(map(tuple, refused.collect())) == sorted(map(tuple, want.collect()))
+    assert refused.count() > 0 and directory.count() == directory.select("agent_id").distinct().count()
