@@ -216,27 +216,31 @@ def realtime_snapshot(events: DataFrame, as_of: str | datetime, time_scale: floa
 
 # ------------------------------------------------------------- per second
 
-def _buffer_figures_per_arrival(ev: DataFrame, buffer_seconds: int) -> DataFrame:
-    """Buffer aggregates at each arrival instant ``a_us``: over (a - buffer, a].
-
-    Rows are partitioned into blocks one buffer wide, and every block also
-    receives a copy of the previous block (its halo), so each frame is
-    complete inside one partition: a range window with bounded work per task
-    instead of one ordered pass over the whole stream.
+def _buffer_figures_per_second(ev: DataFrame, buffer_seconds: int) -> DataFrame:
+    """Buffer aggregates at the latest arrival ``a_us`` of each second that has one: over (a - buffer, a].
+
+    The buffer holds the events of ``buffer_seconds`` whole seconds and, of the
+    second before these, the ones after the buffer's start.  Both parts are
+    reduced map-side to one row for each second, so a burst of events is spread
+    over all tasks.  Frames then cover these rows only, in blocks one
+    buffer wide that also receive a copy of the block before (its halo).
     """
-    width = buffer_seconds * _US
-    own = ev.withColumn("_part", floor_div(F.col("a_us"), width)).withColumn("_own", F.lit(True))
+    timed = ev.select(_ceil_second(F.col("a_us")).alias("second"), "a_us", "wait_seconds", "sla_met", "status")
+    whole = timed.groupBy("second").agg(F.max("a_us").alias("a_us"), *_buffer_aggregates())
+    ends = whole.select((F.col("second") - buffer_seconds).alias("second"), F.col("a_us").alias("_end"))
+    edge = (timed.join(ends, "second").filter(F.col("a_us") > F.col("_end") - buffer_seconds * _US)
+            .groupBy((F.col("second") + buffer_seconds).alias("second")).agg(*_buffer_aggregates()))
+    own = whole.withColumn("_part", floor_div(F.col("second"), buffer_seconds)).withColumn("_own", F.lit(True))
     halo = own.withColumn("_part", F.col("_part") + 1).withColumn("_own", F.lit(False))
-    frame = (Window.partitionBy("_part").orderBy("a_us")
-             .rangeBetween(-(width - 1), Window.currentRow))
-    figures = own.unionByName(halo).select(
-        "a_us", "_own",
-        F.count(F.lit(1)).over(frame).alias("n"),
-        _exact_sum(F.col("wait_seconds")).over(frame).alias("sum_wait"),
-        F.max("wait_seconds").over(frame).alias("max_wait"),
-        F.count(F.when(F.col("sla_met"), 1)).over(frame).alias("n_sla"),
-        F.count(F.when(F.col("status") == "abandoned", 1)).over(frame).alias("n_abandoned"))
-    return figures.filter("_own").drop("_own")
+    frame = Window.partitionBy("_part").orderBy("second").rangeBetween(1 - buffer_seconds, Window.currentRow)
+    sums = ["n", "sum_wait", "n_sla", "n_abandoned"]
+    framed = own.unionByName(halo).select(
+        "second", "a_us", "_own", F.max("max_wait").over(frame).alias("max_wait"),
+        *[F.sum(name).over(frame).alias(name) for name in sums]).filter("_own")
+    before = edge.select("second", *[F.col(name).alias(f"_{name}") for name in [*sums, "max_wait"]])
+    return framed.join(before, "second", "left").select(
+        "second", "a_us", F.greatest("max_wait", "_max_wait").alias("max_wait"),
+        *[(F.col(name) + F.coalesce(f"_{name}", F.lit(0))).alias(name) for name in sums])
 
 
 def next_arrival_per_agent(ev: DataFrame, bucket_seconds: int) -> DataFrame:
@@ -322,8 +326,8 @@ def realtime_snapshot_series(events: DataFrame, time_scale: float = TIME_SCALE,
     # Anything before the first second of the series is folded into it: the
     # latest buffer figures so far, and the net of all earlier state edges.
     first = F.lit(lo)
-    figures = _buffer_figures_per_arrival(ev, buffer_seconds)
-    per_second = (figures.withColumn("second", F.greatest(_ceil_second(F.col("a_us")), first))
+    figures = _buffer_figures_per_second(ev, buffer_seconds)
+    per_second = (figures.withColumn("second", F.greatest(F.col("second"), first))
                   .groupBy("second").agg(F.max_by(F.struct("n", "sum_wait", "max_wait", "n_sla",
                                                            "n_abandoned"), F.col("a_us")).alias("f"))
                   .select("second", "f.*"))

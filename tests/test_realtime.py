@@ -53,3 +53,14 @@ def test_buffer_reaches_back_over_undecodable_messages(spark):
     everything = realtime.recent_calls(realtime.realtime_events(messages), as_of).select("seq").collect()
     found = realtime.recent_calls(realtime.buffer_events(messages, as_of), as_of).select("seq").collect()
     assert sorted(found) == sorted(everything) and len(found) == 2
+
+
+def test_buffer_starts_between_two_events_of_a_second(spark):
+    # Made-up bursts 300 seconds apart: the buffer's start parts the events of one second.
+    events = spark.range(40).selectExpr(
+        "id as seq", "timestamp_micros(1793880000000000 + (id div 10) * 150000000 + (id % 10) * 130000 + id * 7) as arrived_at",
+        "'' as agent_id", "if(id % 3 = 0, 'abandoned', 'completed') as status", "100 - id as wait_seconds",
+        "0L as talk_seconds", "0L as wrap_up_seconds", "id % 2 = 0 as sla_met")
+    for row in realtime.realtime_snapshot_series(events).filter("second(updated_at) in (0, 1, 2, 30, 31, 32)").collect():
+        point = realtime.realtime_snapshot(events, row.updated_at.replace(tzinfo=timezone.utc)).first()
+        assert point.asDict() == row.asDict()
