@@ -22,8 +22,8 @@ from .storage import saved
 from .text import list_batches
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.DOTALL)
-_LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_UNSEEN = re.compile(r"display\s*:\s*none")
 
 # Elements whose content is no markup and no text to read.
 RAW = frozenset("script style noscript template iframe svg math object textarea select".split())
@@ -39,39 +39,55 @@ SPACED = frozenset("br td th".split())
 LABELS = frozenset(
     "ad ads advert adverts advertisement advertising sponsored sponsor promo promotion banner nav navbar navigation "
     "menu breadcrumb breadcrumbs sidebar complementary footer contentinfo masthead cookie cookies consent gdpr notice "
-    "alert popup modal overlay newsletter subscribe signup login share sharing social related recommended comment "
-    "comments disqus respond replies reply search pagination pager skip".split())
-
+    "alert popup modal overlay newsletter subscribe signup login share sharing social related recommended search "
+    "pagination pager skip".split())
+# The same for what readers wrote.
+COMMENTS = frozenset("comment comments commentlist disqus respond replies reply".split())
+# Of LABELS, those that the frame of a whole page may carry to tell its layout, as in "layout sidebar-right".
+LAYOUT = frozenset("sidebar banner nav navbar menu navigation footer".split())
 
 # Words that say where or how large such a part is, not what it is, as in "sidebar-left".
 PLACES = frozenset(
     "wrapper wrap container box block area section list item items links posts buttons bar slot unit widget inner outer "
-    "left right top bottom main primary secondary".split())
+    "left right top bottom main primary secondary thread form body".split())
 # With these, a class tells what stands elsewhere on the page, as in "no-sidebar".
 RELATIONS = frozenset("no not has with without".split())
 
 
-def is_label(name: str) -> bool:
-    """Whether a class, id or role as a whole, or by its last part that is no place, is one of LABELS."""
+def label(name: str) -> str | None:
+    """The word of LABELS or COMMENTS that a class, id or role is as a whole, or by its last part that is no place."""
     parts = [part for part in re.split(r"[_-]+", name) if part]
     if RELATIONS.intersection(parts):
-        return False
+        return None
     while len(parts) > 1 and (parts[-1] in PLACES or parts[-1].isdigit()):
         parts.pop()
-    return bool(parts) and parts[-1] in LABELS
+    return parts[-1] if parts and (parts[-1] in LABELS or parts[-1] in COMMENTS) else None
 
 
 class Element:
-    """A block element: its tag, and what it holds in page order."""
+    """A block element: its tag, what it holds in page order, and whether it is aside from the article.
+
+    ``comment`` marks what readers wrote, ``layout`` an aside that may be the
+    frame of the whole page.
+    """
 
-    __slots__ = ("tag", "aside", "parts", "tree", "size")
+    __slots__ = ("tag", "aside", "comment", "layout", "parts", "tree", "size")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag = tag
         self.aside = tag in ASIDE
-        if attributes and tag not in BODY:
-            labels = " ".join("".join(found) for found in _LABELS.findall(attributes)).lower()
-            self.aside |= bool(any(map(is_label, labels.split())) or _HIDDEN.search(attributes))
+        self.comment = self.layout = False
+        if attributes and (tag not in BODY or tag == "article"):
+            values = {name.lower(): "".join(value).lower() for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
+            names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+            labels = {found for found in map(label, names) if found}
+            self.comment = not labels.isdisjoint(COMMENTS)
+            if tag == "article":
+                self.aside = self.comment
+            else:
+                unseen = "hidden" in values or bool(_UNSEEN.search(values.get("style", "")))
+                self.layout = bool(labels) and labels <= LAYOUT and not self.aside and not unseen
+                self.aside |= bool(labels) or unseen
         self.parts: list[Element | str] = []
         self.tree = 0
         self.size = 0
@@ -125,21 +141,35 @@ def parse(html: str) -> Element:
 
 
 def keep_article(root: Element) -> None:
-    """What holds the main element of a page, or else its only article, is no aside."""
+    """What holds the main element of a page, or else its only article, is no aside.
+
+    Neither is a frame with more than four fifths of the page's text.  Comments are no articles.
+    """
     above: dict[str, list[tuple]] = {"main": [], "article": []}
-    waiting: list[tuple[Element, tuple]] = [(root, ())]
+    order: list[Element] = []
+    waiting: list[tuple[Element, tuple, bool]] = [(root, (), False)]
     while waiting:
-        element, asides = waiting.pop()
-        if element.tag in above:
+        element, asides, comment = waiting.pop()
+        order.append(element)
+        comment |= element.comment
+        if element.tag == "main" or element.tag == "article" and not comment:
             above[element.tag].append(asides)
         if element.aside:
             asides = (element, asides)
-        waiting.extend((part, asides) for part in element.parts if isinstance(part, Element))
+        waiting.extend((part, asides, comment) for part in element.parts if isinstance(part, Element))
     found = above["main"] or above["article"]
     asides = found[0] if len(found) == 1 else ()
     while asides:
         element, asides = asides
         element.aside = False
+    if not found and any(element.layout for element in order):
+        for element in reversed(order):
+            element.size = sum(len(part) if isinstance(part, str) else part.size if part.layout or not part.aside else 0
+                               for part in element.parts)
+        whole = root.size
+        for element in order:
+            element.aside &= not (element.layout and 5 * element.size > 4 * whole)
+            element.size = 0
 
 
 def hash_trees(root: Element) -> None:
@@ -162,7 +192,7 @@ def template_candidates(root: Element) -> set[int]:
     waiting = [(root, None, ())]
     while waiting:
         element, article, above = waiting.pop()
-        if element.tag in ("article", "main"):
+        if element.tag in ("article", "main") and not element.aside:
             article = element.size
             if article > largest:
                 largest, holders = article, above
