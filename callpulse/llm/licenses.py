@@ -66,6 +66,17 @@ SENTENCES = {
     "free software foundation": "gpl-terms",
     "either version 2 of the license or at your option any later version": "version-2-or-later",
     "either version 3 of the license or at your option any later version": "version-3-or-later",
+    "this program is free software you can redistribute it and/or modify it under the terms of the gnu lesser general "
+    "public license as published by the free software foundation either version 3 of the license or at your option any "
+    "later version": "lgpl3-notice",
+    "this program is free software you can redistribute it and/or modify it under the terms of the gnu affero general "
+    "public license as published by the free software foundation either version 3 of the license or at your option any "
+    "later version": "agpl3-notice",
+    "you can redistribute it and/or modify it under the terms of the gnu lesser general public license as published by "
+    "the free software foundation": "lgpl-terms",
+    "either version 2.1 of the license or at your option any later version": "version-2.1-or-later",
+    "this source code form is subject to the terms of the mozilla public license v": "mpl-terms",
+    "if a copy of the mpl was not distributed with this file you can obtain one at": "mpl-copy",
     "this is free and unencumbered software released into the public domain": "unlicense-grant",
     "all rights reserved": "rights-reserved",
 } | {f"granted under {name}": f"grant:{license}" for license, names in NAMES.items() for name in names}
@@ -82,6 +93,10 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl3-notice"]),
     ("GPL-2.0-or-later", ["gpl-terms", "version-2-or-later"]),
     ("GPL-3.0-or-later", ["gpl-terms", "version-3-or-later"]),
+    ("LGPL-3.0-or-later", ["lgpl3-notice"]),
+    ("AGPL-3.0-or-later", ["agpl3-notice"]),
+    ("LGPL-2.1-or-later", ["lgpl-terms", "version-2.1-or-later"]),
+    ("MPL-2.0", ["mpl-terms", "mpl-copy"]),
     ("Unlicense", ["unlicense-grant"]),
     *[(license, [f"grant:{license}"]) for license in NAMES],
     ("Proprietary", ["rights-reserved"]),
@@ -97,6 +112,17 @@ _HINT = "(?iu)" + "|".join(sorted({"under", "identifier"} | {
 _GRANT = (r"^(((this|the) )?(\w+ ){0,2}(is |are )?(licensed|released|distributed|published|available|provided)"
           r"( to you)? under( the)?( terms of)?( the)?( a)?|spdx license identifier) ")
 
+# Known sentences with a gap, where every notice has words of its own: how they read, and what SENTENCES has there.
+_GAPS = [
+    (r"^neither the names? of .{1,200}? nor the names of (its|their|any) contributors ",
+     "neither the name of the copyright holder nor the names of its contributors "),
+    (r"^.{1,80}? is free software you can ", "this program is free software you can "),
+    (r"^(if a copy of the mpl .{1,80} you can obtain one at) .*", "$1"),
+    # A licence's name ends before the first word that cannot belong to it.
+    (f"^(granted under ({'|'.join(re.escape(name) for name in sorted(sum(NAMES.values(), []), key=len, reverse=True))}))"
+     " (see|as|which|and|or|with|in|for|unless|you|copyright|the|at) .*", "$1"),
+]
+
 
 def _normalised(sentence: Column) -> Column:
     text = F.regexp_replace(F.lower(sentence), "licence", "license")
@@ -104,7 +130,10 @@ def _normalised(sentence: Column) -> Column:
     text = F.regexp_replace(text, r"\(the \W*license\W*\)\W*$", "")
     text = F.regexp_replace(text, r"[^a-z0-9./]+|\.(?!\d)|(?<!\w)/|/(?!\w)", " ")
     text = F.regexp_replace(F.trim(F.regexp_replace(text, " +", " ")), r"^\d\.? (?=redist|neither)", "")
-    return F.regexp_replace(text, _GRANT, "granted under ")
+    text = F.regexp_replace(text, _GRANT, "granted under ")
+    for pattern, known in _GAPS:
+        text = F.regexp_replace(text, pattern, known)
+    return text
 
 
 def _identifiers(text: Column) -> Column:
@@ -113,6 +142,9 @@ def _identifiers(text: Column) -> Column:
     # Licence texts are wrapped: a long line without an end goes on in the next, unless that starts a notice.
     joined = F.regexp_replace(
         text, r"(?<=[^\n]{50}[\w,])[ \t]*\r?\n[ \t/*#;]*(?=[\w(\"])(?!This|Licensed|Released|Distributed|SPDX|All rights)", " ")
+    # A choice of two licences is two grants.
+    joined = F.regexp_replace(joined, r"(?i)\bunder either (?:of )?(?:the )?([^\n;]{3,60}?),? or (?:the )?",
+                              "under $1\nLicensed under ")
     sentences = F.split(joined, r"[\r\n]+|(?<=[.!?;])\s+|(?<=(?:conditions|met):)\s+")
     return F.filter(F.transform(sentences, lambda s: F.try_element_at(known, _normalised(s))), lambda s: s.isNotNull())
 

@@ -112,6 +112,50 @@ def test_leaks_are_found_when_sentences_move(spark):
     assert {(r.doc_id, r.item_id, r.covered_words, r.tiles) for r in found} == {(0, 0, 30, 1), (1, 1, 30, 2)}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # Made-up items; the longer Chinese one has other punctuation and order in the document.
+    items = [(0, "Paris is big"), (1, "今天天气很好，我们一起去公园散步吧。"), (2, "ภาษาไทยไม่เว้นวรรค"), (3, "水"), (4, "...")]
+    docs = frame(spark, [(0, "They say: paris is big."), (1, "他说：我们一起去公园散步吧！今天天气很好"), (2, "(ภาษาไทยไม่เว้นวรรค)"), (3, "冰水"),
+                         (4, "Paris was big, is it?"), (5, "我们今天不去公园"), (6, "..."), (7, "Paris is")])
+    found = decontaminate.leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2), (3, 3)}
+
+
+def test_leaks_match_tiling_by_definition(spark):
+    def tiling(doc, item, least):
+        """Marks the longest common run of unmarked words again and again, trying every pair of places."""
+        doc, item, covered = list(doc), list(item), 0
+        while True:
+            best = (0, 0, 0)
+            for i in range(len(doc)):
+                for j in range(len(item)):
+                    n = 0
+                    while i + n < len(doc) and j + n < len(item) and doc[i + n] is not None and doc[i + n] == item[j + n]:
+                        n += 1
+                    best = max(best, (n, -i, -j))
+            n, i, j = best[0], -best[1], -best[2]
+            if n < least:
+                return covered
+            doc[i : i + n], item[j : j + n] = [None] * n, [False] * n
+            covered += n
+
+    rng = random.Random(8)
+    items = [[rng.choice("abcdefghijkl") for _ in range(rng.randint(1, 24))] for _ in range(12)]
+    docs = []
+    for _ in range(40):
+        parts = []
+        for _ in range(4):
+            item = rng.choice(items)
+            cut = rng.randint(0, len(item))
+            parts += [item[cut:], item[:cut], [rng.choice("abcxyz")]]
+        docs.append(sum(parts, []))
+    found = decontaminate.leaked_items(frame(spark, [(k, " ".join(words)) for k, words in enumerate(docs)]), spark.createDataFrame(
+        [(k, " ".join(words)) for k, words in enumerate(items)], "item_id long, text string")).collect()
+    want = {(d, k, n) for d, doc in enumerate(docs) for k, item in enumerate(items)
+            if 100 * (n := tiling(doc, item, min(5, len(item)))) >= 80 * len(item)}
+    assert {(r.doc_id, r.item_id, r.covered_words) for r in found} == want
+
+
 def test_repeated_lines_keep_the_first(spark):
     line = "The quick brown fox jumps over the lazy dog near the old river bank every morning."
     docs = frame(spark, [(1, f"{line}\nshort\nAnother line that nothing else in here resembles."),
@@ -196,6 +240,15 @@ def test_labels_drop_asides_only():
     assert pages.main_text(pages.parse("<div class='banner'><article><p>Text</p></article></div><p>More</p>")) == "Text"
 
 
+def test_frames_and_comments_of_pages():
+    for frame_tag in ("<div data-title='The hidden truth'>", "<div class='layout sidebar-right'>"):
+        assert pages.main_text(pages.parse(f"{frame_tag}<p>Text</p></div>")) == "Text"
+    for aside in ("<article class='comment'>Aside</article>", "<ol class='commentlist'><li>Aside</ol>", "<div hidden>Aside</div>",
+                  "<div id='disqus_thread'><article>Aside</article></div>", "<p style='DISPLAY : none'>Aside</p>",
+                  "<div class='sidebar'>Aside</div>"):
+        assert pages.main_text(pages.parse(f"<div><p>A text that is much longer than the aside</p></div>{aside}")) == "A text that is much longer than the aside"
+
+
 def test_languages_of_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     model = language.train(docs.where(~language.in_test_fold()))
@@ -253,6 +306,26 @@ You may obtain a copy of the License at
         1: ["Apache-2.0"], 2: ["GPL-2.0-or-later"], 3: ["GPL-3.0-or-later"], 4: ["Apache-2.0"]}
 
 
+def test_notices_with_words_of_their_own(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+           "the following conditions are met:\n1. Redistributions of source code must retain the above copyright notice, this "
+           "list of conditions and the following disclaimer.\n2. Redistributions in binary form must reproduce the above "
+           "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+           "materials provided with the distribution.\n3. Neither the name of Example Labs nor the names of its contributors "
+           "may be used to endorse or promote products derived from this software without specific prior written permission.")
+    lgpl = ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General "
+            "Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) "
+            "any later version.")
+    mpl = ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not "
+           "distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.")
+    texts = {bsd: ["BSD-3-Clause"], lgpl: ["LGPL-2.1-or-later"], mpl: ["MPL-2.0"],
+             "This project is licensed under the MIT License - see the LICENSE file for details": ["MIT"],
+             "Licensed under either of Apache License, Version 2.0 or MIT license": ["Apache-2.0", "MIT"],
+             "The book was published under MIT Press rules.": None}
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(frame(spark, list(enumerate(texts)))).collect()}
+    assert [found.get(k) and sorted(found[k]) for k in range(len(texts))] == list(texts.values())
+
+
 def test_quality_counts_and_verdicts(spark):
     good = "\n".join(f"{made_text(k, 12)}." for k in range(5))
     menu = " | ".join(WORDS * 3)
