@@ -16,7 +16,7 @@ def _bin(value: Column) -> Column:
 def exact_percentiles(values: DataFrame, keys: list[str], parts: dict[str, float]) -> DataFrame:
     """Per ``keys``: ``rows``, and of the whole numbers in ``value`` the ``min``, the ``max`` and the percentiles ``parts``.
 
-    Percentiles lie between neighbouring values in proportion.  NULL values
+    Keys are never NULL.  Percentiles lie between neighbouring values in proportion.  NULL values
     count as rows only.  A histogram tells which bins hold the wanted ranks;
     only the values of these bins are put in order, each bin on its own.
     """
