@@ -47,7 +47,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ones, until every tree is a star; the number of rounds grows with the
     logarithm of the longest path.  Each round is saved in the shared folder.
     """
-    links = saved(links.select("a", "b").where("a != b").mapInPandas(_join, "a long, b long"), "links")
+    # Saved first, so that no task needs the Python workers of two steps at once.
+    links = saved(links.select("a", "b").where("a != b"), "found")
+    links = saved(links.mapInPandas(_join, "a long, b long"), "links")
     before = None
     while True:
         now = links.agg(F.count("*").alias("links"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

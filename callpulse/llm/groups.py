@@ -59,7 +59,7 @@ def similar_links(nodes: np.ndarray, sets: list[np.ndarray], half: np.ndarray, p
     rows, columns = rows[keep], numbers[columns[keep]]
     overlap = np.zeros((len(sets), len(sets)), np.float32)
     width = int(often.sum())
-    step = min(width, max(1, (1 << 24) // len(sets))) or 1
+    step = min(width, max(1, (1 << 22) // len(sets))) or 1
     for low in range(0, width, step):
         table = np.zeros((len(sets), step), np.float32)
         part = (columns >= low) & (columns < low + step)

@@ -205,6 +205,16 @@ def test_repeated_lines_match_all_pairs(spark, monkeypatch):
         assert sorted(r.n_repeated for r in found if r.doc_id is None) == [0, 1]
 
 
+def test_unlike_lines_with_one_key_are_no_candidates():
+    chooser = np.random.default_rng(5)
+    for count in (20, 2 * lines.SHORT_RUN):
+        signs = chooser.integers(-(2**63), 2**63 - 1, (2, count))
+        signs[:, 7] = signs[:, 3]
+        signs[:, 9] = signs[:, 3] ^ 0b1011
+        leaders, nodes = lines.candidates(np.zeros(count, np.int32), np.arange(count) * 10, *signs)
+        assert list(zip(leaders.tolist(), nodes.tolist())) == [(30, 30), (30, 70), (30, 90)]
+
+
 def test_article_text_without_template(spark):
     shell = ("<html><head><title>t</title></head><body><nav>menu</nav><div class='x1'>Site-wide offer &amp; more</div>{}"
              "<footer>end</footer></body></html>")
