@@ -41,7 +41,8 @@ def _by_row(docs: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Documents but those whose number is a ``doc_id`` of ``rejected``."""
-    rows = rejected.select(F.col("doc_id").alias("_row")).distinct()
+    # Saved first: with a known, small size they go to the texts, and the texts are not shuffled.
+    rows = saved(rejected.select(F.col("doc_id").alias("_row")).distinct(), "rejected")
     return _numbered(docs).join(rows, "_row", "left_anti").select(*docs.columns)
 
 

@@ -215,6 +215,13 @@ def test_unlike_lines_with_one_key_are_no_candidates():
         assert list(zip(leaders.tolist(), nodes.tolist())) == [(30, 30), (30, 70), (30, 90)]
 
 
+def test_few_rejected_documents_shuffle_no_texts(spark):
+    docs = frame(spark, [(k, f"text {k}") for k in range(5)])
+    kept = corpus_pipeline._without(docs, corpus_pipeline._by_row(docs.where("doc_id > 2")))
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+
+
 def test_article_text_without_template(spark):
     shell = ("<html><head><title>t</title></head><body><nav>menu</nav><div class='x1'>Site-wide offer &amp; more</div>{}"
              "<footer>end</footer></body></html>")
