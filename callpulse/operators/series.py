@@ -63,9 +63,10 @@ def _edges(calls: DataFrame, modes: tuple[str, ...], first_us: int, n_ticks: int
 
     ``also_by`` names further columns of ``calls`` to sum by.
 
-    Each call emits, in one generator pass, an entry edge at the first tick it
-    counts at and an exit edge after the last, for every grouping it belongs
-    to; partials are signed and reduced map-side.
+    Calls of the same queue, status and ticks are summed first; each such sum
+    emits, for every grouping it belongs to, an entry edge at the first tick it
+    counts at and an exit edge after the last.  Agents have their calls counted
+    only, so their other partials are 0.
     """
     ended = F.unix_micros("ended_at")
     detail = window_label(detail_window)
@@ -80,30 +81,38 @@ def _edges(calls: DataFrame, modes: tuple[str, ...], first_us: int, n_ticks: int
             stop = _last_at_or_before(ended + F.lit(w * 60 * _US), first_us, step)
             bounds += [F.greatest(start, F.lit(0)).alias(f"_s_{mode}_{w}"),
                        F.least(stop, F.lit(n_ticks - 1)).alias(f"_e_{mode}_{w}")]
+    ranges = [b for mode in modes for w in windows for b in (f"_s_{mode}_{w}", f"_e_{mode}_{w}")]
     calls = calls.select("*", F.when(F.col("status").isin(HANDLED_STATUSES), F.col("agent_id"))
                          .alias("_agent"), *bounds)
-    edges = []
+    edges, agent_edges = [], []
     for mode in modes:
         for w in windows:
             label = window_label(w)
             start, stop = F.col(f"_s_{mode}_{w}"), F.col(f"_e_{mode}_{w}")
-            levels = [("centre", F.lit(None).cast("string"), F.lit(True)),
-                      ("queue", F.col("queue_id"), F.lit(True))]
+            levels = [("centre", F.lit(None).cast("string"), edges), ("queue", F.col("queue_id"), edges)]
             if label == detail:
-                levels += [("status", F.col("status"), F.lit(True)),
-                           ("agent", F.col("_agent"), F.col("_agent").isNotNull())]
-            for level, key, keep in levels:
+                levels += [("status", F.col("status"), edges), ("agent", F.col("_agent"), agent_edges)]
+            for level, key, found in levels:
                 def edge(idx: Column, sign: int) -> Column:
                     return F.struct(F.lit(mode).alias("mode"), F.lit(label).alias("time_window"),
                                     F.lit(level).alias("level"), key.alias("key"), idx.alias("idx"),
                                     F.lit(sign).alias("sign"))
-                edges.append(F.when(keep & (start <= stop), edge(start, 1)))
-                edges.append(F.when(keep & (start <= stop) & (stop < n_ticks - 1), edge(stop + 1, -1)))
-    tagged = calls.select(F.explode(F.array_compact(F.array(*edges))).alias("g"), *also_by, *row_partials())
-    signed = tagged.select("g.mode", "g.time_window", "g.level", "g.key", "g.idx", *also_by,
-                           *[(F.col(p) * F.col("g.sign")).alias(p) for p in PARTIALS])
-    return signed.groupBy(*EDGE_KEYS, *also_by).agg(
-        *[F.sum(p).alias(p) for p in PARTIALS])
+                found.append(F.when(start <= stop, edge(start, 1)))
+                found.append(F.when((start <= stop) & (stop < n_ticks - 1), edge(stop + 1, -1)))
+
+    def summed(rows: DataFrame, found: list[Column], partials: list[str]) -> DataFrame:
+        tagged = rows.select(F.explode(F.array_compact(F.array(*found))).alias("g"), *also_by, *partials)
+        return tagged.groupBy(*[F.col(f"g.{k}").alias(k) for k in EDGE_KEYS], *also_by).agg(
+            *[F.sum(F.col(p) * F.col("g.sign")).alias(p) for p in partials])
+
+    alike = calls.select(*ranges, "queue_id", "status", *also_by, *row_partials()).groupBy(
+        *ranges, "queue_id", "status", *also_by).agg(*[F.sum(p).alias(p) for p in PARTIALS])
+    edges = summed(alike, edges, PARTIALS)
+    if not agent_edges:
+        return edges
+    handled = calls.where(F.col("_agent").isNotNull()).withColumn("n", F.lit(1).cast("long"))
+    return edges.unionByName(summed(handled, agent_edges, ["n"]).withColumns(
+        {p: F.lit(0).cast("long") for p in PARTIALS if p != "n"}))
 
 
 def _expand(totals: DataFrame, keys: list[str], n_ticks: int) -> DataFrame:
@@ -202,11 +211,49 @@ def _series_of_edges(edges: DataFrame, modes: tuple[str, ...], first_us: int, n_
         "mode")
 
 
-def revisions_of_calls(calls: DataFrame, checkpoint=lambda df: df, **series_args) -> DataFrame:
-    """:func:`kpi_revisions` of the two series of ``calls``, from one scan of the calls."""
-    both = series_by_mode(calls, ("as_seen", "restated"), checkpoint=checkpoint, **series_args)
-    return kpi_revisions(both.filter(F.col("mode") == "as_seen").drop("mode"),
-                         both.filter(F.col("mode") == "restated").drop("mode"))
+def revisions_of_calls(calls: DataFrame, first_tick: str | datetime = FIRST_TICK, last_tick: str | datetime = LAST_TICK,
+                       tick_seconds: int = TICK_SECONDS, windows: tuple[int, ...] = SERIES_WINDOWS,
+                       detail_window: int = DETAIL_WINDOW, block_ticks: int = 720, tolerance: float = 1e-9,
+                       checkpoint=lambda df: df) -> DataFrame:
+    """:func:`kpi_revisions` of the two series of ``calls``, without spelling out either.
+
+    Both series change at edges only, so they are compared once for each run of
+    ticks between two edges, and only runs where they differ become rows.
+    """
+    first_us, step = epoch_micros(first_tick), tick_seconds * _US
+    n_ticks = tick_count(first_tick, last_tick, tick_seconds)
+    modes = ("as_seen", "restated")
+    edges = checkpoint(_edges(calls.select(*CALL_COLUMNS, "created_at"), modes, first_us, n_ticks, step, windows,
+                              detail_window))
+
+    def compared(rows: DataFrame, keys: list[str], partials: list[str]) -> DataFrame:
+        sides = {f"{mode}_{p}": F.coalesce(F.sum(F.when(F.col("mode") == mode, F.col(p))), F.lit(0))
+                 for mode in modes for p in partials}
+        merged = rows.groupBy(*keys, "idx").agg(*[total.alias(name) for name, total in sides.items()])
+        totals = running_totals(merged, "idx", list(sides), block_ticks, keys)
+        after = F.lead("idx").over(Window.partitionBy(*keys).orderBy("idx"))
+        spans = totals.withColumn("_next", F.coalesce(after, F.lit(n_ticks)))
+        if "level" not in keys:
+            spans = spans.withColumns({"level": F.lit("centre"), "key": F.lit(None).cast("string")})
+        for mode in modes:
+            # The centre has rows at every tick, others only where they have calls.
+            shown = (F.col("level") == "centre") | (F.col("n") > 0)
+            spans = spans.withColumns({p: F.col(f"{mode}_{p}_total") if p in partials else F.lit(0) for p in PARTIALS})
+            spans = spans.withColumn(mode, F.transform(long_rows(F.col("level"), F.col("key")), lambda r: F.struct(
+                r["name"].alias("name"), F.when(shown, r["value"]).alias("value"))))
+        return spans.select("time_window", "level", "key", "idx", "_next", F.explode(F.arrays_zip(*modes)).alias("r"))
+
+    level = F.col("level")
+    found = compared(edges.where(level == "centre"), ["time_window"], PARTIALS)
+    found = found.unionByName(compared(edges.where(level == "queue"), ["time_window", "level", "key"], PARTIALS))
+    found = found.unionByName(compared(edges.where(level.isin("status", "agent")), ["time_window", "level", "key"], ["n"]))
+    seen, restated = F.col("r.as_seen.value"), F.col("r.restated.value")
+    found = found.where((seen.isNull() != restated.isNull()) | (F.abs(restated - seen) > tolerance))
+    found = found.withColumn("idx", F.explode(F.sequence(F.col("idx"), F.col("_next") - 1)))
+    return found.select(
+        F.timestamp_micros(F.lit(first_us) + F.col("idx") * F.lit(step)).alias("calculated_at"), "time_window",
+        F.when(level == "queue", F.col("key")).cast("string").alias("queue_id"), F.col("r.as_seen.name").alias("name"),
+        seen.alias("as_seen"), restated.alias("restated"), (restated - seen).alias("delta"))
 
 
 def kpi_revisions(as_seen: DataFrame, restated: DataFrame, tolerance: float = 1e-9) -> DataFrame:

@@ -46,3 +46,18 @@ def test_realtime_time_filter_is_pushed_to_the_scan(spark, small_dir):
     from callpulse.plans import realtime
     plan = _plan(realtime.run_agent_states(spark, small_dir))
     assert "LessThanOrEqual(arrived_at" in plan
+
+
+def test_revisions_join_no_series(spark):
+    from callpulse.operators import series
+    # Made-up calls, every fifth stored late.
+    calls = spark.range(400).selectExpr(
+        "timestamp_seconds(1793664000 + id * 37) ended_at", "timestamp_seconds(1793664005 + id * 37 + if(id % 5 = 0, 400, 0)) created_at",
+        "concat('q', id % 3) queue_id", "if(id % 4 = 0, 'abandoned', 'completed') status", "concat('a', id % 7) agent_id",
+        "int(id % 50) wait_seconds", "100 talk_seconds", "5 hold_seconds", "9 wrap_up_seconds", "id % 3 = 0 sla_met",
+        "id % 2 = 0 is_first_call_resolution", "int(id % 5) customer_rating", "id / 400 sentiment_score").localCheckpoint()
+    args = {"first_tick": "2026-11-03T00:00:00Z", "last_tick": "2026-11-03T06:00:00Z"}
+    found = series.revisions_of_calls(calls, **args)
+    assert "FullOuter" not in found._jdf.queryExecution().optimizedPlan().toString()
+    expected = series.kpi_revisions(series.kpi_series(calls, "as_seen", **args), series.kpi_series(calls, "restated", **args))
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect())) != []
