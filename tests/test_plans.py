@@ -34,6 +34,7 @@ def test_series_has_no_python(spark, small_dir):
 def test_messages_are_decoded_once(spark, small_dir):
     from callpulse.operators import ingest
     from callpulse.sources.tables import read_table
+    spark.catalog.clearCache()  # what other tests have cached would show in the plans
     messages, agents, queues = (read_table(spark, small_dir, name) for name in ("call_messages", "agents", "queues"))
     decoded = ingest.decode_messages(messages)
     batches = ingest.decode_batches(read_table(spark, small_dir, "event_batches"))
